@@ -35,8 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return value or None
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def workspace(spark: SparkSession, *parts: str, root: str | None = None) -> str:
