@@ -1,0 +1,66 @@
+"""Which events a watermarked stream drops, worked out in batch.
+
+A micro-batch engine advances one watermark per query: after each batch it
+becomes the minimum over the input streams of (newest event time seen so
+far minus the stream's delay); a stream that has sent nothing yet does not
+hold it back. A windowed aggregate then drops any row whose window already
+ended at or before the watermark in force when the row arrives, with no
+grace period and no side output.
+
+Here micro-batches are modelled as consecutive slices of ``trigger_ms`` of
+broker arrival time. Per slice only the newest event time is kept, so the
+running watermark is computed over slices (one row per stream and slice,
+bounded by the time span, not the data volume) and joined back to the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickpulse.contracts import WINDOW_MS, TopicContract
+from clickpulse.functions.time import window_start
+from clickpulse.operators.quality import union_all
+
+
+def _timed(rows: DataFrame, contract: TopicContract, trigger_ms: int, size_ms: int) -> DataFrame:
+    t = F.col(contract.time_field)
+    arrived = F.unix_micros("arrived_at")
+    return rows.select(
+        F.lit(contract.name).alias("source"),
+        window_start(t, size_ms).alias("window_start"),
+        t.alias("event_ms"),
+        F.floor(arrived / F.lit(trigger_ms * 1000)).alias("slice"),
+    )
+
+
+def watermark_by_slice(timed: DataFrame, contracts: list[TopicContract]) -> DataFrame:
+    """slice -> watermark (epoch ms) in force while that slice is processed."""
+    newest = timed.groupBy("source", "slice").agg(F.max("event_ms").alias("newest"))
+    slices = newest.select("slice").distinct()
+    # Every stream's running maximum is needed at every slice of the query.
+    timeline = union_all(
+        [slices.select(F.lit(c.name).alias("source"), "slice", F.lit(c.delay_ms).alias("delay_ms")) for c in contracts]
+    ).join(newest, ["source", "slice"], "left")
+    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_source = timeline.withColumn("wm", F.max("newest").over(before) - F.col("delay_ms"))
+    return per_source.groupBy("slice").agg(F.min("wm").alias("watermark"))
+
+
+def late_event_drops(
+    streams: list[tuple[TopicContract, DataFrame]], trigger_ms: int = 1000, size_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Per source and window: rows, rows dropped as late, rows kept.
+
+    ``streams`` are the valid rows of the streams that share one query.
+    """
+    timed = union_all([_timed(rows, c, trigger_ms, size_ms) for c, rows in streams])
+    marks = watermark_by_slice(timed, [c for c, _ in streams])
+    judged = timed.join(marks, "slice", "left").withColumn(
+        "dropped", F.coalesce(F.col("window_start") + F.lit(size_ms) <= F.col("watermark"), F.lit(False))
+    )
+    return (
+        judged.groupBy("source", "window_start")
+        .agg(F.count(F.lit(1)).alias("rows_in_window"), F.count(F.when(F.col("dropped"), 1)).alias("dropped_rows"))
+        .withColumn("kept_rows", F.col("rows_in_window") - F.col("dropped_rows"))
+    )

@@ -14,6 +14,7 @@ from clickpulse.operators import panels, serving, windowed
 from clickpulse.operators.enrich import enrich
 from clickpulse.operators.publish import enriched_json
 from clickpulse.plans.common import job_dir, valid_inputs, write_quarantine
+from clickpulse.session import path_exists
 from clickpulse.sources.landed import read_landed
 
 
@@ -89,7 +90,7 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
     """
     fresh = serving.with_partition(_in_range(enriched, from_ms, to_ms))
     merged = fresh
-    if _exists(spark, table):
+    if path_exists(spark, table):
         old = serving.read_serving(spark, table)
         hours = fresh.select(serving.PARTITION).distinct()
         outside = ~F.col("window_start").between(
@@ -103,12 +104,6 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
     return _in_range(serving.read_serving(spark, table), from_ms, to_ms).select(*ENRICHED_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def backfill_serving_table(
     spark: SparkSession,
     root: str,

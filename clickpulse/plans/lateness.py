@@ -1,0 +1,20 @@
+"""Late-event accounting for the continuous enrichment."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
+from clickpulse.operators.lateness import late_event_drops as drops
+from clickpulse.plans.common import valid_inputs
+
+
+def late_event_drops(spark: SparkSession, root: str, trigger_ms: int = 1000) -> DataFrame:
+    """Per source and window: rows the enrichment stream counts and rows it drops as late.
+
+    Replays the landed topics in broker-arrival order as micro-batches of
+    ``trigger_ms`` and applies the query's global watermark (5 s clicks and
+    payments, 10 s readings) to every row.
+    """
+    clicks, payments, readings = valid_inputs(spark, root)
+    return drops([(CLICKS, clicks), (PAYMENTS, payments), (READINGS, readings)], trigger_ms)

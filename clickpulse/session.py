@@ -56,3 +56,10 @@ def workspace(spark: SparkSession, *parts: str, root: str | None = None) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a landed table below a data root."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

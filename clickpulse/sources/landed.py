@@ -36,14 +36,29 @@ def read_landed(spark: SparkSession, root: str, contract: TopicContract) -> Data
     return spark.read.schema(contract.landed_schema).parquet(table_path(root, contract.name))
 
 
+def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> DataFrame:
+    """File stream over a table folder, or over one table file in its folder.
+
+    A table stored as a folder of files is streamed as it is: files added
+    later become later micro-batches. A table stored as a single file is
+    streamed by watching its parent folder for that file name only.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
 def stream_landed(
     spark: SparkSession, root: str, contract: TopicContract, max_files: int | None = None
 ) -> DataFrame:
     """Streaming scan of the same table: new files become new micro-batches."""
-    reader = spark.readStream.schema(contract.landed_schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, contract.name))
+    return _stream(spark, contract.landed_schema, table_path(root, contract.name), max_files)
 
 
 def read_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +79,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(_SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    """Streaming scan of the encoded topics or the enriched topic."""
+    return _stream(spark, _SCHEMAS[name], table_path(root, name), max_files)
