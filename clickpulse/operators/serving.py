@@ -62,18 +62,22 @@ def with_partition(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PARTITION, hour_of("window_start"))
 
 
-def write_serving(rows: DataFrame, path: str) -> None:
-    """Write rows into the hour-partitioned table, replacing the hours they cover.
-
-    Dynamic partition overwrite makes a retried write idempotent: the same
-    input replaces the same hours with the same rows. Rows are clustered by
-    hour before the write so each task writes few files per hour.
+def write_serving(rows: DataFrame, path: str, whole: bool = False) -> None:
+    """Write rows into the hour-partitioned table.
+
+    ``whole=True`` replaces the table (a load of the entire input); otherwise
+    only the hours the rows cover are replaced (dynamic partition
+    overwrite). Either way a retried write with the same input leaves the
+    same table. Rows are range
+    partitioned on ``window_start`` before the write, so each task holds a
+    contiguous, similarly sized stretch of time and writes one or two hour
+    folders, instead of every task writing a small file into every hour.
     """
     parted = rows if PARTITION in rows.columns else with_partition(rows)
     (
-        parted.repartition(PARTITION)
+        parted.repartitionByRange(PARTITION, "window_start")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )

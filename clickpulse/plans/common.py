@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS, TopicContract
-from clickpulse.functions.validation import only_valid, reject_reason
+from clickpulse.functions.validation import is_valid, only_valid, reject_reason
 from clickpulse.session import workspace
 from clickpulse.sources.landed import read_landed
 
@@ -18,21 +19,31 @@ def valid_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     return tuple(only_valid(read_landed(spark, root, c), c) for c in (CLICKS, PAYMENTS, READINGS))
 
 
-def job_dir(spark: SparkSession, job: str, out: str | None) -> str:
-    """Output folder of one job below ``out`` or the shared checkpoint folder."""
-    return workspace(spark, job, root=out)
+def job_dir(spark: SparkSession, job: str, out: str | None, source: str) -> str:
+    """Output folder of one job over one input, below ``out`` or the checkpoint folder.
+
+    The folder is keyed by the input's location, so a job's tables and
+    stream checkpoints are never shared between different inputs, while
+    rerunning the job over the same input finds (and replaces or resumes)
+    its own earlier output.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return workspace(spark, job, key, root=out)
 
 
 def write_quarantine(spark: SparkSession, root: str, folder: str, contracts=(CLICKS, PAYMENTS, READINGS)) -> None:
     """Write each table's rejected rows, with their reason, below ``folder``."""
     for c in contracts:
         rows = read_landed(spark, root, c)
-        rejected = rows.withColumn("reject_reason", reject_reason(c)).where(F.col("reject_reason").isNotNull())
+        # "Some payload field is null" as a plain OR of IsNull: pushed into the
+        # Parquet reader, whose null counts skip row groups without rejects.
+        rejected = rows.where(~is_valid(c)).withColumn("reject_reason", reject_reason(c))
         rejected.write.mode("overwrite").parquet(os.path.join(folder, c.name))
 
 
 def split_write(rows: DataFrame, contract: TopicContract, clean_path: str, quarantine_path: str) -> None:
     """Write valid rows to a clean table and rejected rows to a quarantine table."""
-    tagged = rows.withColumn("reject_reason", reject_reason(contract))
-    tagged.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    only_valid(rows, contract).write.mode("overwrite").parquet(clean_path)
+    rows.where(~is_valid(contract)).withColumn("reject_reason", reject_reason(contract)).write.mode(
+        "overwrite"
+    ).parquet(quarantine_path)

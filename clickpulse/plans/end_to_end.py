@@ -37,7 +37,7 @@ def end_to_end_dashboard(
     JSON topic, the hour-partitioned serving table loaded from that topic,
     and one small table per panel. Returns the serving table's rows.
     """
-    folder = job_dir(spark, "end_to_end_dashboard", out)
+    folder = job_dir(spark, "end_to_end_dashboard", out, root)
     decoded = stage_decoded(spark, root, folder)
     write_topic_tables(decoded, folder)
     inputs = [only_valid(typed_rows(decoded, c), c) for c in (CLICKS, PAYMENTS, READINGS)]
@@ -45,7 +45,7 @@ def end_to_end_dashboard(
     enriched_json(enrich(*inputs)).write.mode("overwrite").parquet(topic)
     messages = spark.read.parquet(topic)
     table = os.path.join(folder, "serving")
-    serving.write_serving(serving.serving_rows(messages), table)
+    serving.write_serving(serving.serving_rows(messages), table, whole=True)
     stored = serving.read_serving(spark, table)
     for name, panel in dashboard(stored, from_ms).items():
         panel.write.mode("overwrite").parquet(os.path.join(folder, "panels", name))

@@ -39,10 +39,10 @@ def enrich_events(spark: SparkSession, root: str, out: str | None = None) -> Dat
     table; publish each row as a JSON message read back from that table.
     Returns the enriched rows as stored.
     """
-    folder = job_dir(spark, "enrich_events", out)
+    folder = job_dir(spark, "enrich_events", out, root)
     write_quarantine(spark, root, os.path.join(folder, "quarantine"))
     table = os.path.join(folder, "serving")
-    serving.write_serving(enriched_from_logs(spark, root), table)
+    serving.write_serving(enriched_from_logs(spark, root), table, whole=True)
     stored = serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
     publish_enriched(stored, os.path.join(folder, "enriched_topic"))
     return stored
@@ -65,7 +65,7 @@ def windowed_server_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def write_enriched_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the enriched rows as JSON messages; returns what was published."""
-    path = os.path.join(job_dir(spark, "write_enriched_json", out), "enriched_topic")
+    path = os.path.join(job_dir(spark, "write_enriched_json", out, root), "enriched_topic")
     publish_enriched(enriched_from_logs(spark, root), path)
     return spark.read.parquet(path)
 
@@ -86,11 +86,13 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
     The recomputed rows are merged with the rows of the same hours that lie
     outside the range, staged, then written over those hours with dynamic
     partition overwrite; other hours are untouched, and rerunning with the
-    same input leaves the table as it was. Returns the recomputed rows.
+    same input leaves the table as it was. With both ends open the whole
+    table is replaced. Returns the rows of the range as stored.
     """
     fresh = serving.with_partition(_in_range(enriched, from_ms, to_ms))
     merged = fresh
-    if path_exists(spark, table):
+    whole = from_ms is None and to_ms is None
+    if path_exists(spark, table) and not whole:
         old = serving.read_serving(spark, table)
         hours = fresh.select(serving.PARTITION).distinct()
         outside = ~F.col("window_start").between(
@@ -100,7 +102,7 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
         kept = old.join(hours, serving.PARTITION, "left_semi").where(outside)
         merged = fresh.unionByName(kept.select(*fresh.columns))
     merged.write.mode("overwrite").parquet(staging)
-    serving.write_serving(spark.read.parquet(staging), table)
+    serving.write_serving(spark.read.parquet(staging), table, whole=whole)
     return _in_range(serving.read_serving(spark, table), from_ms, to_ms).select(*ENRICHED_COLUMNS)
 
 
@@ -117,7 +119,7 @@ def backfill_serving_table(
     ``None`` leaves that side of the range open. Uses every input row
     whatever its arrival time, so late and replayed messages are included.
     """
-    folder = job_dir(spark, "backfill_serving_table", out)
+    folder = job_dir(spark, "backfill_serving_table", out, root)
     target = table or os.path.join(folder, "serving")
     staging = os.path.join(folder, "staging")
     return backfill(spark, enriched_from_logs(spark, root), target, staging, from_ms, to_ms)

@@ -15,7 +15,7 @@ from clickpulse.sources.landed import read_landed
 
 def _validate(spark: SparkSession, root: str, contract: TopicContract, out: str | None) -> DataFrame:
     rows = read_landed(spark, root, contract)
-    folder = job_dir(spark, f"validate_{contract.name}", out)
+    folder = job_dir(spark, f"validate_{contract.name}", out, root)
     split_write(rows, contract, os.path.join(folder, "clean"), os.path.join(folder, "quarantine"))
     return quality.validation_report(rows, contract)
 

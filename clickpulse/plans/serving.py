@@ -37,13 +37,13 @@ def load_serving(spark: SparkSession, root: str, folder: str) -> str:
     msgs = messages(spark, root)
     serving.quarantined_messages(msgs).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     table = os.path.join(folder, "serving")
-    serving.write_serving(serving.serving_rows(msgs), table)
+    serving.write_serving(serving.serving_rows(msgs), table, whole=True)
     return table
 
 
 def append_serving_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the enriched topic into the hour-partitioned table; returns the table."""
-    table = load_serving(spark, root, job_dir(spark, "append_serving_table", out))
+    table = load_serving(spark, root, job_dir(spark, "append_serving_table", out, root))
     return serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
 
 
@@ -95,7 +95,7 @@ def apply_serving_retention(
     that remain at or after the cutoff. ``as_of_ms=None`` means the newest
     window start in the table.
     """
-    table = load_serving(spark, root, job_dir(spark, "apply_serving_retention", out))
+    table = load_serving(spark, root, job_dir(spark, "apply_serving_retention", out, root))
     if as_of_ms is None:
         newest = serving.read_serving(spark, table).agg(F.max("window_start")).first()[0]
         as_of_ms = int(newest) if newest is not None else 0
@@ -127,9 +127,10 @@ def merge_serving(spark: SparkSession, table: str, incoming: DataFrame, staging:
 
 def upsert_serving_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per window and user, the most recently arrived message's values."""
-    folder = job_dir(spark, "upsert_serving_rows", out)
+    folder = job_dir(spark, "upsert_serving_rows", out, root)
     table = os.path.join(folder, "serving")
-    merge_serving(spark, table, rows_from_topic(spark, root, keep_arrival=True), os.path.join(folder, "staging"))
+    latest = serving.latest_per_key(rows_from_topic(spark, root, keep_arrival=True))
+    serving.write_serving(latest, table, whole=True)
     return serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
 
 

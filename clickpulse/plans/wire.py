@@ -80,7 +80,7 @@ def decode_topic_messages(spark: SparkSession, root: str, out: str | None = None
 
     Writes a typed table per topic and a quarantine table along the way.
     """
-    folder = job_dir(spark, "decode_topic_messages", out)
+    folder = job_dir(spark, "decode_topic_messages", out, root)
     decoded = stage_decoded(spark, root, folder)
     write_topic_tables(decoded, folder)
     return decoded.select(*POSITION, "schema_id", "reject_reason")
@@ -97,7 +97,7 @@ def rejected_message_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_topic(spark: SparkSession, root: str, contract: TopicContract, out: str | None) -> DataFrame:
-    folder = job_dir(spark, f"read_{contract.name}_topic", out)
+    folder = job_dir(spark, f"read_{contract.name}_topic", out, root)
     registry = Registry.load(spark, root)
     envelopes = read_table(spark, root, TOPIC_RECORDS)
     path = os.path.join(folder, "decoded")
@@ -137,7 +137,7 @@ def encode_messages(rows: DataFrame, contract: TopicContract, schema_id: int) ->
 
 
 def _encode(spark: SparkSession, root: str, contract: TopicContract, schema_id: int | None, out: str | None):
-    folder = job_dir(spark, f"encode_{contract.name}", out)
+    folder = job_dir(spark, f"encode_{contract.name}", out, root)
     sid = schema_id if schema_id is not None else Registry.load(spark, root).latest_id(contract.subject)
     encoded, rejected = encode_messages(read_landed(spark, root, contract), contract, sid)
     rejected.write.mode("overwrite").parquet(os.path.join(folder, "rejected"))
@@ -163,7 +163,7 @@ def encode_server_metric_messages(
 
 def key_topic_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Message key of every landed row with a key; written per topic."""
-    folder = job_dir(spark, "key_topic_messages", out)
+    folder = job_dir(spark, "key_topic_messages", out, root)
     keyed = union_all([keyed_messages(read_landed(spark, root, c), c) for c in TOPICS])
     path = os.path.join(folder, "keyed")
     keyed.write.mode("overwrite").partitionBy("topic").parquet(path)

@@ -59,7 +59,7 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict
 
 def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFrame], job: str, out, trigger):
     _stateful_settings(spark)
-    folder = job_dir(spark, job, out)
+    folder = job_dir(spark, job, out, root)
     sink = os.path.join(folder, "sink")
     append_parquet(view(watermarked(spark, root, contract)), sink, os.path.join(folder, "checkpoint"), trigger)
     return spark.read.parquet(sink)
@@ -102,7 +102,7 @@ def enrich_events_stream(
     and its state dropped. Returns the sink's rows.
     """
     _stateful_settings(spark)
-    folder = job_dir(spark, "enrich_events_stream", out)
+    folder = job_dir(spark, "enrich_events_stream", out, root)
     sink = sink or os.path.join(folder, "sink")
     checkpoint = checkpoint or os.path.join(folder, "checkpoint")
     append_parquet(enrichment_stream(spark, root), sink, checkpoint, trigger)
@@ -119,7 +119,7 @@ def replay_enrichment(
     reads every retained message again into a fresh sink with a fresh
     checkpoint, leaving the earlier output untouched.
     """
-    folder = job_dir(spark, "replay_enrichment", out)
+    folder = job_dir(spark, "replay_enrichment", out, root)
     if mode == "resume":
         sink, checkpoint = os.path.join(folder, "sink"), os.path.join(folder, "checkpoint")
     elif mode == "replay":
@@ -151,7 +151,7 @@ def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] |
 
 
 def _topic_stream(spark: SparkSession, root: str, contract: TopicContract, out, trigger):
-    folder = job_dir(spark, f"read_{contract.name}_topic_stream", out)
+    folder = job_dir(spark, f"read_{contract.name}_topic_stream", out, root)
     registry = Registry.load(spark, root)
     table, quarantine = os.path.join(folder, "typed"), os.path.join(folder, "quarantine")
 
@@ -210,7 +210,7 @@ def serving_ingest_stream(spark: SparkSession, root: str, out: str | None = None
     partition overwrite, so a batch replayed after a failure replaces its
     own files and every message lands exactly once.
     """
-    folder = job_dir(spark, "serving_ingest_stream", out)
+    folder = job_dir(spark, "serving_ingest_stream", out, root)
     table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine")
     stream = stream_table(spark, root, ENRICHED_MESSAGES)
     _foreach_batch(stream, _ingest_batch(table, quarantine), os.path.join(folder, "checkpoint"), trigger)
@@ -234,7 +234,7 @@ def refresh_panels(
     """
     from clickpulse.plans.end_to_end import dashboard
 
-    folder = job_dir(spark, "refresh_panels", out)
+    folder = job_dir(spark, "refresh_panels", out, root)
     table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine")
     log = os.path.join(folder, "refresh_log")
 

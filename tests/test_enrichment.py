@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
 from clickpulse.operators.enrich import enrich
 from clickpulse.plans import enrichment, end_to_end, wire
+from clickpulse.plans.common import job_dir
 from tests.conftest import data_dir
 
 BASE = 1704067200000  # 2024-01-01 00:00 UTC
@@ -104,4 +105,4 @@ def test_end_to_end_equals_enrichment_of_decoded_topics(spark, scratch):
     assert e2e.count() == direct.count()
     assert e2e.exceptAll(direct).count() == 0
     for panel in ("clicks_by_device", "revenue_by_device", "active_users", "average_latency", "total_processed_spend", "latest_latency"):
-        assert os.path.isdir(os.path.join(scratch, "end_to_end_dashboard", "panels", panel))
+        assert os.path.isdir(os.path.join(job_dir(spark, "end_to_end_dashboard", scratch, root), "panels", panel))

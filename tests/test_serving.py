@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import panels, serving
 from clickpulse.plans import enrichment
+from clickpulse.plans.common import job_dir
 from clickpulse.plans import serving as jobs
 from tests.conftest import data_dir
 
@@ -18,9 +19,10 @@ def test_append_is_partitioned_and_retry_adds_nothing(spark, scratch):
     first = jobs.append_serving_table(spark, root, out=scratch).count()
     again = jobs.append_serving_table(spark, root, out=scratch).count()
     assert first == again
-    table = os.path.join(scratch, "append_serving_table", "serving")
+    folder = job_dir(spark, "append_serving_table", scratch, root)
+    table = os.path.join(folder, "serving")
     assert any(d.startswith("window_hour=") for d in os.listdir(table))
-    quarantine = spark.read.parquet(os.path.join(scratch, "append_serving_table", "quarantine"))
+    quarantine = spark.read.parquet(os.path.join(folder, "quarantine"))
     msgs = pd.read_parquet(os.path.join(root, "enriched_messages.parquet"))
     assert quarantine.count() + first == len(msgs)
 
@@ -33,7 +35,7 @@ def test_retention_drops_whole_expired_hours(spark, scratch):
     cutoff = newest - 86_400_000
     assert kept.where(F.col("window_start") < cutoff).count() == 0
     assert kept.count() == rows.where(F.col("window_start") >= cutoff).count()
-    table = os.path.join(scratch, "apply_serving_retention", "serving")
+    table = os.path.join(job_dir(spark, "apply_serving_retention", scratch, root), "serving")
     for d in os.listdir(table):
         if d.startswith("window_hour="):
             hour = int(d.split("=")[1])
