@@ -168,3 +168,9 @@ SCHEMA_REGISTRY_SCHEMA = T.StructType(
         T.StructField("schema_text", S, True),
     ]
 )
+
+# Device names the click producers emit; other strings are kept as sent.
+KNOWN_DEVICES = ("mobile", "desktop", "tablet")
+
+# latency_ms value that marks a failed health probe.
+FAILED_PROBE_LATENCY = -1.0

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.contracts import WINDOW_MS, TopicContract
+from clickpulse.contracts import FAILED_PROBE_LATENCY, KNOWN_DEVICES, WINDOW_MS, TopicContract
 from clickpulse.functions.time import window_start
 from clickpulse.functions.validation import reject_reason
 
@@ -128,3 +128,41 @@ def latency_coverage_gaps(
     return buyers.join(reporting, ["window_start", "server_id"], "left_anti").select(
         "window_start", "user_id", "server_id"
     )
+
+
+def failed_probe_report(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per window and server with failed probes: how they move the mean latency.
+
+    Enrichment averages every reading, so a failed probe (latency -1.0)
+    pulls the checkout latency down; ``avg_latency_ok`` is the mean without
+    them (null when every reading failed).
+    """
+    failed = F.col("latency_ms") == F.lit(FAILED_PROBE_LATENCY)
+    per_server = (
+        readings.withColumn("window_start", window_start("reading_ts", size_ms))
+        .groupBy("window_start", "server_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(failed, 1)).alias("failed_probes"),
+            F.avg("latency_ms").alias("avg_latency"),
+            F.avg(F.when(~failed, F.col("latency_ms"))).alias("avg_latency_ok"),
+        )
+    )
+    return per_server.where(F.col("failed_probes") > 0)
+
+
+def device_variant_report(clicks: DataFrame) -> DataFrame:
+    """Per raw device string: clicks, distinct users, and whether it is a case or
+    spacing variant of a known device name."""
+    normalized = F.lower(F.trim(F.col("device_type")))
+    per_user = clicks.groupBy("device_type", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+    per_device = per_user.groupBy("device_type").agg(
+        F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users")
+    )
+    return per_device.select(
+        "device_type",
+        normalized.alias("normalized"),
+        "clicks",
+        "users",
+        (normalized.isin(*KNOWN_DEVICES) & (normalized != F.col("device_type"))).alias("variant"),
+    )

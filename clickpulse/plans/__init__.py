@@ -1,7 +1,7 @@
 """Jobs: each reads the landed tables below a data root and returns a DataFrame.
 
 Every job takes ``(spark, root)`` first; other parameters have the
-reference dashboard's defaults. Jobs that must leave tables behind
+dashboard's defaults. Jobs that must leave tables behind
 (quarantine, published topics, the serving table) write them below
 ``out`` or, when it is not given, below the session's shared
 ``spark.checkpoint.dir``.

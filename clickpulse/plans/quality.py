@@ -67,3 +67,13 @@ def lost_buyer_windows(spark: SparkSession, root: str) -> DataFrame:
 def latency_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Clicking buyers whose checkout server sent no reading in the window."""
     return quality.latency_coverage_gaps(*valid_inputs(spark, root))
+
+
+def failed_probe_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per window and server: failed probes and the mean latency with and without them."""
+    return quality.failed_probe_report(only_valid(read_landed(spark, root, READINGS), READINGS))
+
+
+def device_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw device string: clicks, users and whether it is a variant of a known device."""
+    return quality.device_variant_report(only_valid(read_landed(spark, root, CLICKS), CLICKS))

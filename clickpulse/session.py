@@ -12,11 +12,16 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC instants, adaptive execution for
-# runtime broadcast decisions, partition coalescing and skewed-join splits.
+# Settings every job relies on: UTC instants, and adaptive execution for
+# partition coalescing and skewed-join splits. Joins are broadcast only on
+# the measured size of a finished shuffle stage (the adaptive threshold),
+# never on a planning-time estimate, which for compressed Parquet can be
+# far below the real in-memory size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -40,6 +40,8 @@ JOBS = {
     "spend_reconciliation": quality.spend_reconciliation,
     "lost_buyer_windows": quality.lost_buyer_windows,
     "latency_coverage_gaps": quality.latency_coverage_gaps,
+    "failed_probe_report": quality.failed_probe_report,
+    "device_variant_report": quality.device_variant_report,
     "key_topic_messages": wire.key_topic_messages,
 }
 
