@@ -1,57 +1,90 @@
 """Typing enriched JSON messages by the serving schema.
 
 Each message is parsed once into a VARIANT (inside the JVM). A message
-counts only when it is a JSON object. Fields are typed strictly by their
-JSON kind: the window bounds and the click count only when written as JSON
-integers, the user and device only when JSON strings, the two metrics when
-any JSON number. Anything else (absent, null, a number written as a string,
-a fraction where an integer is due) becomes null, and extra keys are
-ignored. Strings are kept exactly as sent.
+counts only when it is a JSON object: it parses, and its first
+non-blank character is ``{``. Fields are typed strictly by their JSON kind:
+the window bounds and the click count only when written as JSON integers,
+the user and device only when JSON strings, the two metrics when any JSON
+number. Anything else (absent, null, a number written as a string, a
+fraction where an integer is due) becomes null, and extra keys are ignored.
+Strings are kept exactly as sent.
+
+Evaluation is staged through single-row ``inline`` generators: a generator's
+output is computed once per row and filters on it are not pushed beneath
+it, so the parse and each field lookup run once per message instead of
+once per use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Serving fields by the JSON kind they are taken from.
-INTEGER_FIELDS = ("window_start", "window_end", "click_count")
-STRING_FIELDS = ("user_id", "device_type")
-NUMBER_FIELDS = ("total_spend", "avg_latency_ms")
-
-
-def parsed(text: str | Column) -> Column:
-    """The message as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
-
-
-def is_object(v: Column) -> Column:
-    """True when the parsed message is a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-
-
-def _kind(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
-def integer_field(v: Column, name: str) -> Column:
-    return F.when(_kind(v, name) == "BIGINT", F.variant_get(v, f"$.{name}", "bigint"))
-
-
-def string_field(v: Column, name: str) -> Column:
-    return F.when(_kind(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
-
-
-def number_field(v: Column, name: str) -> Column:
-    kind = _kind(v, name)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(v, f"$.{name}", "double"))
-
-
-def serving_fields(v: Column) -> list[Column]:
-    """The seven serving columns, in serving order, from a parsed object."""
-    typed = {n: integer_field(v, n) for n in INTEGER_FIELDS}
-    typed.update({n: string_field(v, n) for n in STRING_FIELDS})
-    typed.update({n: number_field(v, n) for n in NUMBER_FIELDS})
-    order = ("window_start", "window_end", "user_id", "device_type", "click_count", "total_spend", "avg_latency_ms")
-    return [typed[n].alias(n) for n in order]
+# Serving fields by the JSON kind they are taken from, in serving order.
+FIELD_KINDS = (
+    ("window_start", "integer"),
+    ("window_end", "integer"),
+    ("user_id", "string"),
+    ("device_type", "string"),
+    ("click_count", "integer"),
+    ("total_spend", "number"),
+    ("avg_latency_ms", "number"),
+)
+FIELDS = tuple(n for n, _ in FIELD_KINDS)
+
+OBJECT_FLAG = "is_object"
+
+
+def _once(df: DataFrame, keep: list[str], *cols: Column) -> DataFrame:
+    """Project ``cols`` next to ``keep``, computed exactly once per row."""
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))
+
+
+def _typed(name: str, kind: str) -> Column:
+    sub = F.col(name)
+    schema = F.schema_of_variant(sub)
+    if kind == "integer":
+        value = F.when(schema == "BIGINT", F.variant_get(sub, "$", "bigint"))
+    elif kind == "string":
+        value = F.when(schema == "STRING", F.variant_get(sub, "$", "string"))
+    else:
+        numeric = schema.isin("BIGINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL")
+        value = F.when(numeric, F.try_variant_get(sub, "$", "double"))
+    return value.alias(name)
+
+
+def typed_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the seven serving fields and ``is_object`` per message.
+
+    Fields are null for messages that are not JSON objects.
+    """
+    parsed = _once(
+        messages,
+        keep,
+        F.try_parse_json(F.col("msg_value")).alias("_v"),
+        F.regexp_like(F.col("msg_value"), F.lit(r"^\s*\{")).alias("_brace"),
+    )
+    flagged = parsed.select(
+        *keep, "_v", F.coalesce(F.col("_v").isNotNull() & F.col("_brace"), F.lit(False)).alias(OBJECT_FLAG)
+    )
+    subs = _once(
+        flagged,
+        keep + [OBJECT_FLAG],
+        *[F.when(F.col(OBJECT_FLAG), F.variant_get("_v", f"$.{n}", "variant")).alias(n) for n in FIELDS],
+    )
+    return subs.select(*keep, *[_typed(n, k) for n, k in FIELD_KINDS], OBJECT_FLAG)
+
+
+def object_flag(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``is_object`` only (one parse per message)."""
+    parsed = _once(
+        messages,
+        keep,
+        F.try_parse_json(F.col("msg_value")).alias("_v"),
+        F.regexp_like(F.col("msg_value"), F.lit(r"^\s*\{")).alias("_brace"),
+    )
+    return parsed.select(
+        *keep,
+        F.col("_v").isNotNull().alias("is_json"),
+        F.coalesce(F.col("_v").isNotNull() & F.col("_brace"), F.lit(False)).alias(OBJECT_FLAG),
+    )

@@ -26,35 +26,33 @@ def read_enriched_json(messages: DataFrame) -> DataFrame:
     ``corrupt_record`` keeps the text of messages that are not JSON objects
     (malformed, truncated, empty); their seven fields are null.
     """
-    typed = messages.where(F.col("msg_value").isNotNull()).select(
-        "topic_partition", "topic_offset", "msg_value", J.parsed("msg_value").alias("v")
-    )
-    obj = J.is_object(F.col("v"))
-    cols = J.serving_fields(F.col("v"))
+    present = messages.where(F.col("msg_value").isNotNull())
+    typed = J.typed_messages(present, ["topic_partition", "topic_offset", "msg_value"])
     return typed.select(
         "topic_partition",
         "topic_offset",
-        *[F.when(obj, c).alias(n) for c, n in zip(cols, ENRICHED_COLUMNS)],
-        F.when(~obj, F.col("msg_value")).alias("corrupt_record"),
+        *ENRICHED_COLUMNS,
+        F.when(~F.col(J.OBJECT_FLAG), F.col("msg_value")).alias("corrupt_record"),
     )
 
 
 def serving_rows(messages: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """One serving row per message that is a JSON object; others give none."""
     extra = list(ARRIVAL) if keep_arrival else []
-    typed = messages.select(*extra, J.parsed("msg_value").alias("v"))
-    return typed.where(J.is_object(F.col("v"))).select(*J.serving_fields(F.col("v")), *extra)
+    typed = J.typed_messages(messages, extra)
+    return typed.where(F.col(J.OBJECT_FLAG)).select(*ENRICHED_COLUMNS, *extra)
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages that give no serving row, with the reason."""
-    v = J.parsed("msg_value")
+    cols = messages.columns
+    flagged = J.object_flag(messages, cols)
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
-        .when(v.isNull(), F.lit("not_json"))
-        .when(~J.is_object(v), F.lit("not_object"))
+        .when(~F.col("is_json"), F.lit("not_json"))
+        .when(~F.col(J.OBJECT_FLAG), F.lit("not_object"))
     )
-    return messages.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    return flagged.select(*cols, reason.alias("reject_reason")).where(F.col("reject_reason").isNotNull())
 
 
 def with_partition(rows: DataFrame) -> DataFrame:
