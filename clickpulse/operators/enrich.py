@@ -8,11 +8,16 @@ window are absent, and missing spend or latency is reported as 0.0.
 Join order. Spend is joined to latency first, on (window, server), and the
 result to click activity on (window, user). Only buyers take part in the
 server join, so the clicking users who bought nothing (most rows, all with
-no server) never pile into one partition; and since spend is already
-partitioned by (window, user), the final left join reuses that layout. When
-the latency view is small, adaptive execution turns the server join into a
-broadcast at run time, measured on the actual shuffle output; a single busy
-server is split by adaptive skew-join handling otherwise.
+no server) never pile into one partition. When the latency view is small,
+adaptive execution turns the server join into a broadcast at run time,
+measured on the actual shuffle output.
+
+Skew. One checkout server can take a large share of all payments, so its
+(window, server) key would put all of its buyers into one partition. The
+latency view has one row per window and server, so it is copied to
+``salts`` sub-keys and each buyer picks one by a hash of the user: the
+busy server's buyers spread over ``salts`` partitions, in batch and in
+streaming state alike, and every buyer still meets exactly one copy.
 """
 
 from __future__ import annotations
@@ -33,10 +38,18 @@ def _wkey(df: DataFrame) -> str:
     return "window" if "window" in df.columns else "window_start"
 
 
-def spend_with_latency(spend: DataFrame, latency: DataFrame) -> DataFrame:
+# Sub-keys per (window, server) in the server join.
+LATENCY_SALTS = 8
+
+
+def spend_with_latency(spend: DataFrame, latency: DataFrame, salts: int = LATENCY_SALTS) -> DataFrame:
     """Each buyer's window spend with the mean latency of their checkout server."""
     w = _wkey(spend)
-    return spend.join(latency, [w, "server_id"], "left")
+    if salts <= 1:
+        return spend.join(latency, [w, "server_id"], "left")
+    salted_spend = spend.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)).cast("int"))
+    copies = latency.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_spend.join(copies, [w, "server_id", "salt"], "left").drop("salt")
 
 
 def join_activity(activity: DataFrame, spend_latency: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

@@ -92,7 +92,9 @@ def test_plan_has_no_python_and_few_exchanges(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 5
+    # Three aggregates, the buyer and latency sides of the salted server join,
+    # and the buyers re-keyed by user for the final join.
+    assert plan.count("Exchange hashpartitioning") <= 6
     assert "PushedFilters: [IsNotNull(event_id)" in plan
 
 
