@@ -66,14 +66,15 @@ def write_serving(rows: DataFrame, path: str, whole: bool = False) -> None:
     ``whole=True`` replaces the table (a load of the entire input); otherwise
     only the hours the rows cover are replaced (dynamic partition
     overwrite). Either way a retried write with the same input leaves the
-    same table. Rows are range
-    partitioned on ``window_start`` before the write, so each task holds a
-    contiguous, similarly sized stretch of time and writes one or two hour
-    folders, instead of every task writing a small file into every hour.
+    same table. Rows are rebalanced by hour before the write: adaptive
+    execution sends each hour to its own tasks, splitting a large hour into
+    several and merging small ones, so every task writes one hour folder
+    instead of a small file into every hour, and no sampling pass recomputes
+    the input as a range partitioning would.
     """
     parted = rows if PARTITION in rows.columns else with_partition(rows)
     (
-        parted.repartitionByRange(PARTITION, "window_start")
+        parted.hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(PARTITION)
