@@ -31,14 +31,32 @@ def job_dir(spark: SparkSession, job: str, out: str | None, source: str) -> str:
     return workspace(spark, job, key, root=out)
 
 
+def rejected_rows(rows: DataFrame, contract: TopicContract) -> DataFrame:
+    """Rows failing the contract in the shared quarantine layout.
+
+    ``source``, position, ``arrived_at``, ``reject_reason`` and the payload
+    as JSON text, so rows of every topic fit one table.
+    """
+    # "Some payload field is null" as a plain OR of IsNull: pushed into the
+    # Parquet reader, whose null counts let it skip row groups without rejects.
+    bad = rows.where(~is_valid(contract))
+    return bad.select(
+        F.lit(contract.name).alias("source"),
+        "topic_partition",
+        "topic_offset",
+        "arrived_at",
+        reject_reason(contract).alias("reject_reason"),
+        F.to_json(F.struct(*contract.field_names)).alias("payload"),
+    )
+
+
 def write_quarantine(spark: SparkSession, root: str, folder: str, contracts=(CLICKS, PAYMENTS, READINGS)) -> None:
-    """Write each table's rejected rows, with their reason, below ``folder``."""
-    for c in contracts:
-        rows = read_landed(spark, root, c)
-        # "Some payload field is null" as a plain OR of IsNull: pushed into the
-        # Parquet reader, whose null counts skip row groups without rejects.
-        rejected = rows.where(~is_valid(c)).withColumn("reject_reason", reject_reason(c))
-        rejected.write.mode("overwrite").parquet(os.path.join(folder, c.name))
+    """Write the rejected rows of all topics, with their reason, as one table by source."""
+    frames = [rejected_rows(read_landed(spark, root, c), c) for c in contracts]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    union.write.mode("overwrite").partitionBy("source").parquet(folder)
 
 
 def split_write(rows: DataFrame, contract: TopicContract, clean_path: str, quarantine_path: str) -> None:

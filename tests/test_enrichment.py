@@ -108,3 +108,27 @@ def test_end_to_end_equals_enrichment_of_decoded_topics(spark, scratch):
     assert e2e.exceptAll(direct).count() == 0
     for panel in ("clicks_by_device", "revenue_by_device", "active_users", "average_latency", "total_processed_spend", "latest_latency"):
         assert os.path.isdir(os.path.join(job_dir(spark, "end_to_end_dashboard", scratch, root), "panels", panel))
+
+
+def test_sql_over_views_equals_dataframe_job(spark):
+    from clickpulse.plans import views
+
+    root = data_dir("odd")
+    via_sql = views.enrich_events_sql(spark, root)
+    direct = enrichment.enriched_from_logs(spark, root)
+    assert via_sql.count() == direct.count()
+    assert via_sql.exceptAll(direct).count() == 0
+    assert set(views.VIEWS) <= {t.name for t in spark.catalog.listTables()}
+
+
+def test_enrich_job_quarantines_every_invalid_row(spark, scratch):
+    from clickpulse.plans import quality
+
+    root = data_dir("odd")
+    enrichment.enrich_events(spark, root, out=scratch)
+    folder = os.path.join(job_dir(spark, "enrich_events", scratch, root), "quarantine")
+    stored = spark.read.parquet(folder).groupBy("source", "reject_reason").count()
+    expected = quality.quarantine_summary(spark, root).withColumnRenamed("reason", "reject_reason")
+    got = {(r.source, r.reject_reason): r["count"] for r in stored.collect()}
+    want = {(r.source, r.reject_reason): r.rejected for r in expected.collect()}
+    assert got == want and got
