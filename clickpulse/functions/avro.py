@@ -32,7 +32,9 @@ def varint(v: Column) -> Column:
     groups = []
     for i in range(_VARINT_GROUPS):
         rest = F.shiftrightunsigned(v, 7 * i)
-        more = F.shiftrightunsigned(v, 7 * (i + 1)) != 0
+        # The tenth group holds the last bit; JVM shifts wrap at 64, so it
+        # must not look further.
+        more = F.lit(False) if i == _VARINT_GROUPS - 1 else F.shiftrightunsigned(v, 7 * (i + 1)) != 0
         byte = (rest.bitwiseAND(F.lit(0x7F))).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         emit = F.lit(True) if i == 0 else (rest != 0)
         groups.append(F.when(emit, _hex_byte(byte)).otherwise(F.lit("")))

@@ -164,3 +164,14 @@ def test_message_keys(spark, scratch):
     for r in empty.itertuples():
         row = mine[(mine.topic_partition == r.topic_partition) & (mine.topic_offset == r.topic_offset)]
         assert row.msg_key.isna().all()
+
+
+@pytest.mark.parametrize("value", [0, 1, -1, 63, 64, -65, 2**31, 2**62, -(2**62), 2**63 - 1, -(2**63)])
+def test_long_edges_round_trip(spark, value):
+    from clickpulse.functions.avro import encode_long
+    from clickpulse.operators.wire import _read_long
+
+    encoded = spark.range(1).select(F.hex(encode_long(F.lit(value))).alias("h")).first().h
+    raw = bytes.fromhex(encoded)
+    assert len(raw) <= 10
+    assert _read_long(raw, 0) == (value, len(raw))
