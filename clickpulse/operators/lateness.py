@@ -11,6 +11,11 @@ Here micro-batches are modelled as consecutive slices of ``trigger_ms`` of
 broker arrival time. Per slice only the newest event time is kept, so the
 running watermark is computed over slices (one row per stream and slice,
 bounded by the time span, not the data volume) and joined back to the rows.
+The running maximum is taken in two levels, so no task holds a whole
+stream's history: slices are grouped into blocks of ``block`` slices, a
+running maximum over block maxima (one row per block) carries the history,
+and a running maximum within each block, partitioned by block, adds the
+recent slices.
 """
 
 from __future__ import annotations
@@ -34,28 +39,45 @@ def _timed(rows: DataFrame, contract: TopicContract, trigger_ms: int, size_ms: i
     )
 
 
-def watermark_by_slice(timed: DataFrame, contracts: list[TopicContract]) -> DataFrame:
+# Slices per block of the two-level running maximum (an hour of 1 s slices).
+BLOCK_SLICES = 3600
+
+
+def watermark_by_slice(timed: DataFrame, contracts: list[TopicContract], block: int = BLOCK_SLICES) -> DataFrame:
     """slice -> watermark (epoch ms) in force while that slice is processed."""
     newest = timed.groupBy("source", "slice").agg(F.max("event_ms").alias("newest"))
     slices = newest.select("slice").distinct()
     # Every stream's running maximum is needed at every slice of the query.
-    timeline = union_all(
-        [slices.select(F.lit(c.name).alias("source"), "slice", F.lit(c.delay_ms).alias("delay_ms")) for c in contracts]
-    ).join(newest, ["source", "slice"], "left")
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_source = timeline.withColumn("wm", F.max("newest").over(before) - F.col("delay_ms"))
+    timeline = (
+        union_all(
+            [slices.select(F.lit(c.name).alias("source"), "slice", F.lit(c.delay_ms).alias("delay_ms")) for c in contracts]
+        )
+        .join(newest, ["source", "slice"], "left")
+        .withColumn("block", F.floor(F.col("slice") / F.lit(block)))
+    )
+    # History before each block: running maximum over one row per block.
+    blocks = timeline.groupBy("source", "block").agg(F.max("newest").alias("block_max"))
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    history = blocks.select("source", "block", F.max("block_max").over(earlier).alias("before_block"))
+    # Recent slices: running maximum inside the block, one task per block.
+    inside = Window.partitionBy("source", "block").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = timeline.withColumn("in_block", F.max("newest").over(inside)).join(history, ["source", "block"])
+    per_source = per_slice.withColumn("wm", F.greatest("before_block", "in_block") - F.col("delay_ms"))
     return per_source.groupBy("slice").agg(F.min("wm").alias("watermark"))
 
 
 def late_event_drops(
-    streams: list[tuple[TopicContract, DataFrame]], trigger_ms: int = 1000, size_ms: int = WINDOW_MS
+    streams: list[tuple[TopicContract, DataFrame]],
+    trigger_ms: int = 1000,
+    size_ms: int = WINDOW_MS,
+    block: int = BLOCK_SLICES,
 ) -> DataFrame:
     """Per source and window: rows, rows dropped as late, rows kept.
 
     ``streams`` are the valid rows of the streams that share one query.
     """
     timed = union_all([_timed(rows, c, trigger_ms, size_ms) for c, rows in streams])
-    marks = watermark_by_slice(timed, [c for c, _ in streams])
+    marks = watermark_by_slice(timed, [c for c, _ in streams], block)
     judged = timed.join(marks, "slice", "left").withColumn(
         "dropped", F.coalesce(F.col("window_start") + F.lit(size_ms) <= F.col("watermark"), F.lit(False))
     )

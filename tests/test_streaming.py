@@ -134,7 +134,8 @@ def test_late_event_drops_match_a_plain_replay(spark):
         frames.append((c, pdf))
         inputs.append((c, spark.createDataFrame(pdf, c.landed_schema)))
     total, dropped = _simulate_drops(frames)
-    got = late_event_drops(inputs).collect()
-    assert {(r.source, r.window_start): r.rows_in_window for r in got} == total
-    assert {(r.source, r.window_start): r.dropped_rows for r in got if r.dropped_rows} == dropped
+    for block in (3600, 7):  # small blocks exercise the carry across blocks
+        got = late_event_drops(inputs, block=block).collect()
+        assert {(r.source, r.window_start): r.rows_in_window for r in got} == total
+        assert {(r.source, r.window_start): r.dropped_rows for r in got if r.dropped_rows} == dropped
     assert sum(dropped.values()) > 0
