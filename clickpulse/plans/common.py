@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse import __version__
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS, TopicContract
 from clickpulse.functions.validation import is_valid, only_valid, reject_reason
 from clickpulse.session import workspace
@@ -22,12 +23,13 @@ def valid_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 def job_dir(spark: SparkSession, job: str, out: str | None, source: str) -> str:
     """Output folder of one job over one input, below ``out`` or the checkpoint folder.
 
-    The folder is keyed by the input's location, so a job's tables and
-    stream checkpoints are never shared between different inputs, while
-    rerunning the job over the same input finds (and replaces or resumes)
-    its own earlier output.
+    The folder is keyed by the input's location and the library version, so
+    a job's tables and stream checkpoints are never shared between
+    different inputs or incompatible releases, while rerunning the job over
+    the same input finds (and replaces or resumes) its own earlier output.
     """
-    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    ident = f"{source.rstrip('/')}|{__version__}"
+    key = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:12]
     return workspace(spark, job, key, root=out)
 
 
