@@ -175,3 +175,13 @@ def test_long_edges_round_trip(spark, value):
     raw = bytes.fromhex(encoded)
     assert len(raw) <= 10
     assert _read_long(raw, 0) == (value, len(raw))
+
+
+def test_kafka_reader_reports_a_missing_connector(spark):
+    from clickpulse.sources.kafka import ConnectorMissing, kafka_envelopes
+
+    try:
+        frame = kafka_envelopes(spark, "localhost:1", ["web.clicks"], streaming=False)
+    except ConnectorMissing:
+        return
+    assert frame.columns == ["topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "arrived_at"]
