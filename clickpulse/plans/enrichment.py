@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS
+from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, HOUR_MS, PAYMENTS, READINGS
 from clickpulse.functions.time import window_start
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving, windowed
@@ -70,6 +70,11 @@ def write_enriched_json(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(path)
 
 
+def hour_start(ms: int) -> int:
+    """Start of the hour holding ``ms`` (the serving partition value)."""
+    return int(ms) - int(ms) % HOUR_MS
+
+
 def _in_range(df: DataFrame, from_ms: int | None, to_ms: int | None) -> DataFrame:
     cond = F.col("window_start").isNotNull()
     if from_ms is not None:
@@ -83,8 +88,9 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
              from_ms: int | None = None, to_ms: int | None = None) -> DataFrame:
     """Replace ``[from_ms, to_ms)`` of the serving table with ``enriched`` rows.
 
-    The recomputed rows are merged with the rows of the same hours that lie
-    outside the range, staged, then written over those hours with dynamic
+    The recomputed rows are merged with the rows of the two boundary hours
+    that lie outside the range (read by partition pruning, not a scan of
+    the table), staged, then written over their hours with dynamic
     partition overwrite; other hours are untouched, and rerunning with the
     same input leaves the table as it was. With both ends open the whole
     table is replaced. Returns the rows of the range as stored.
@@ -93,14 +99,14 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
     merged = fresh
     whole = from_ms is None and to_ms is None
     if path_exists(spark, table) and not whole:
-        old = serving.read_serving(spark, table)
-        hours = fresh.select(serving.PARTITION).distinct()
+        boundary = [hour_start(from_ms)] if from_ms is not None else []
+        boundary += [hour_start(to_ms - 1)] if to_ms is not None else []
+        old = serving.read_serving(spark, table).where(F.col(serving.PARTITION).isin(boundary))
         outside = ~F.col("window_start").between(
             F.lit(from_ms if from_ms is not None else -(2**62)),
             F.lit((to_ms if to_ms is not None else 2**62) - 1),
         )
-        kept = old.join(hours, serving.PARTITION, "left_semi").where(outside)
-        merged = fresh.unionByName(kept.select(*fresh.columns))
+        merged = fresh.unionByName(old.where(outside).select(*fresh.columns))
     merged.write.mode("overwrite").parquet(staging)
     serving.write_serving(spark.read.parquet(staging), table, whole=whole)
     return _in_range(serving.read_serving(spark, table), from_ms, to_ms).select(*ENRICHED_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.contracts import ENRICHED_COLUMNS, RETENTION_MS
 from clickpulse.operators import panels, serving
 from clickpulse.plans.common import job_dir
+from clickpulse.session import path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, read_table
 
 
@@ -107,20 +108,17 @@ def apply_serving_retention(
 def merge_serving(spark: SparkSession, table: str, incoming: DataFrame, staging: str) -> None:
     """Merge serving rows (with arrival columns) into an upserted table.
 
-    Only the hours that ``incoming`` touches are read, merged with
+    Only the hours that ``incoming`` touches are read (their list, one value
+    per hour, selects partitions before the scan), merged with
     ``latest_per_key``, staged and written back over those hours; applying
     messages in several merges gives the same table as one pass.
     """
     fresh = serving.with_partition(incoming.where(F.col("window_start").isNotNull() & F.col("user_id").isNotNull()))
     merged = fresh.drop(serving.PARTITION)
-    try:
-        old = serving.read_serving(spark, table)
-        hours = fresh.select(serving.PARTITION).distinct()
-        touched = old.join(hours, serving.PARTITION, "left_semi").drop(serving.PARTITION)
-        merged = merged.unionByName(touched.select(*merged.columns))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    if path_exists(spark, table):
+        hours = [r[0] for r in fresh.select(serving.PARTITION).distinct().collect()]
+        old = serving.read_serving(spark, table).where(F.col(serving.PARTITION).isin(hours))
+        merged = merged.unionByName(old.drop(serving.PARTITION).select(*merged.columns))
     serving.latest_per_key(merged).write.mode("overwrite").parquet(staging)
     serving.write_serving(spark.read.parquet(staging), table)
 

@@ -88,3 +88,18 @@ def test_panels_on_empty_range(spark):
     assert panels.active_users(rows, far).first()[0] == 0
     assert panels.average_metric(rows, far).first()[0] is None
     assert panels.revenue_by_device(rows, far).count() == 0
+
+
+def test_backfill_replaces_only_the_range(spark, scratch):
+    root = data_dir("sf0.01")
+    enriched = enrichment.enriched_from_logs(spark, root)
+    table = os.path.join(scratch, "serving")
+    serving.write_serving(enriched, table)
+    lo, hi = 1772449200000 + 420_000, 1772456400000 + 600_000  # neither end on an hour boundary
+    changed = enriched.withColumn("click_count", F.col("click_count") + 1)
+    enrichment.backfill(spark, changed, table, os.path.join(scratch, "stage"), lo, hi)
+    after = serving.read_serving(spark, table).drop(serving.PARTITION)
+    in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
+    expected = changed.where(in_range).unionByName(enriched.where(~in_range))
+    assert after.count() == expected.count()
+    assert after.exceptAll(expected).count() == 0
