@@ -132,3 +132,21 @@ def test_enrich_job_quarantines_every_invalid_row(spark, scratch):
     got = {(r.source, r.reject_reason): r["count"] for r in stored.collect()}
     want = {(r.source, r.reject_reason): r.rejected for r in expected.collect()}
     assert got == want and got
+
+
+def test_enriched_json_messages_parse_back_to_the_rows(spark, scratch):
+    import json
+
+    root = data_dir("odd")
+    published = enrichment.write_enriched_json(spark, root, out=scratch).toPandas()
+    rows = enrichment.enriched_from_logs(spark, root).toPandas()
+    assert len(published) == len(rows)
+    by_key = {(r.window_start, r.user_id): r for r in rows.itertuples()}
+    for m in published.itertuples():
+        doc = json.loads(m.msg_value)
+        assert list(doc) == ["window_start", "window_end", "user_id", "device_type", "click_count", "total_spend", "avg_latency_ms"]
+        r = by_key[(m.window_start, m.user_id)]
+        assert (doc["window_start"], doc["window_end"], doc["user_id"], doc["device_type"], doc["click_count"]) == (
+            r.window_start, r.window_end, r.user_id, r.device_type, r.click_count
+        )
+        assert doc["total_spend"] == r.total_spend and doc["avg_latency_ms"] == r.avg_latency_ms

@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pandas as pd
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -58,6 +59,18 @@ def test_enrichment_stream_equals_batch_once_flushed(spark, scratch):
     assert flushed.exceptAll(batch).count() == 0
 
 
+def test_replay_resumes_or_starts_fresh(spark, scratch):
+    root = data_dir("sf0.01")
+    folder = _copy_tables(root, os.path.join(scratch, "data"))
+    first = jobs.replay_enrichment(spark, folder, "resume", out=scratch)
+    n = first.count()
+    resumed = jobs.replay_enrichment(spark, folder, "resume", out=scratch)
+    assert resumed.count() == n  # nothing emitted twice
+    assert resumed.groupBy("window_start", "user_id").count().where("count > 1").count() == 0
+    fresh = jobs.replay_enrichment(spark, folder, "replay", out=scratch)
+    assert fresh.count() == n and fresh.exceptAll(resumed).count() == 0
+
+
 def test_windowed_streams_emit_closed_windows_once(spark, scratch):
     root = data_dir("sf0.01")
     folder = _copy_tables(root, os.path.join(scratch, "data"))
@@ -71,12 +84,20 @@ def test_windowed_streams_emit_closed_windows_once(spark, scratch):
         assert fn(spark, folder, out=scratch).exceptAll(view(spark, root)).count() == 0
 
 
-def test_topic_stream_equals_batch_across_restarts(spark, scratch):
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        (jobs.read_click_topic_stream, wire.read_click_topic),
+        (jobs.read_payment_topic_stream, wire.read_payment_topic),
+        (jobs.read_server_metric_topic_stream, wire.read_server_metric_topic),
+    ],
+)
+def test_topic_stream_equals_batch_across_restarts(spark, scratch, stream_job, batch_job):
     root = data_dir("odd")
     folder = _copy_tables(root, os.path.join(scratch, "data"), ("topic_records", "schema_registry"))
-    streamed = jobs.read_click_topic_stream(spark, folder, out=scratch)
-    restarted = jobs.read_click_topic_stream(spark, folder, out=scratch)
-    batch = wire.read_click_topic(spark, root, out=scratch)
+    streamed = stream_job(spark, folder, out=scratch)
+    restarted = stream_job(spark, folder, out=scratch)
+    batch = batch_job(spark, root, out=scratch)
     assert streamed.count() == restarted.count() == batch.count()
     assert restarted.exceptAll(batch).count() == 0
 
