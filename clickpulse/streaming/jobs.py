@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS, TopicContract
+from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, ENRICHED_SCHEMA, PAYMENTS, READINGS, TopicContract
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import serving, windowed
 from clickpulse.operators.enrich import enrich
@@ -52,6 +52,13 @@ def run(writer, trigger: dict | None = None):
     return query
 
 
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a job has committed to ``path`` so far; empty before its first commit."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Append-mode Parquet sink; its commit log makes each batch land once."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -62,8 +69,9 @@ def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFram
     _stateful_settings(spark)
     folder = job_dir(spark, job, out, root)
     sink = os.path.join(folder, "sink")
-    append_parquet(view(watermarked(spark, root, contract)), sink, os.path.join(folder, "checkpoint"), trigger)
-    return spark.read.parquet(sink)
+    stream = view(watermarked(spark, root, contract))
+    append_parquet(stream, sink, os.path.join(folder, "checkpoint"), trigger)
+    return read_sink(spark, sink, stream.schema)
 
 
 def windowed_clicks_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
@@ -106,8 +114,9 @@ def enrich_events_stream(
     folder = job_dir(spark, "enrich_events_stream", out, root)
     sink = sink or os.path.join(folder, "sink")
     checkpoint = checkpoint or os.path.join(folder, "checkpoint")
-    append_parquet(enrichment_stream(spark, root), sink, checkpoint, trigger)
-    return spark.read.parquet(sink).select(*ENRICHED_COLUMNS)
+    stream = enrichment_stream(spark, root)
+    append_parquet(stream, sink, checkpoint, trigger)
+    return read_sink(spark, sink, stream.schema).select(*ENRICHED_COLUMNS)
 
 
 def replay_enrichment(
@@ -169,7 +178,8 @@ def _topic_stream(spark: SparkSession, root: str, contract: TopicContract, out,
 
     stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS), registry, contract)
     _foreach_batch(stream, write, os.path.join(folder, "checkpoint"), trigger)
-    return spark.read.parquet(table).select(*contract.field_names, "topic_partition", "topic_offset", "schema_id")
+    columns = [*contract.field_names, "topic_partition", "topic_offset", "schema_id"]
+    return read_sink(spark, table, stream.select(*columns).schema).select(*columns)
 
 
 def read_click_topic_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
@@ -215,7 +225,7 @@ def serving_ingest_stream(spark: SparkSession, root: str, out: str | None = None
     table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine")
     stream = stream_table(spark, root, ENRICHED_MESSAGES)
     _foreach_batch(stream, _ingest_batch(table, quarantine), os.path.join(folder, "checkpoint"), trigger)
-    return spark.read.parquet(table).select(*ENRICHED_COLUMNS)
+    return read_sink(spark, table, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
 def refresh_panels(
@@ -252,4 +262,5 @@ def refresh_panels(
 
     stream = stream_table(spark, root, ENRICHED_MESSAGES)
     _foreach_batch(stream, _ingest_batch(table, quarantine, refresh), os.path.join(folder, "checkpoint"), trigger)
-    return spark.read.parquet(log).select("batch_id", "as_of_ms", "from_ms", "panel", "rows")
+    schema = "batch_id long, as_of_ms long, from_ms long, panel string, rows long"
+    return read_sink(spark, log, schema).select("batch_id", "as_of_ms", "from_ms", "panel", "rows")

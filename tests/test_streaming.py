@@ -160,3 +160,15 @@ def test_late_event_drops_match_a_plain_replay(spark):
         assert {(r.source, r.window_start): r.rows_in_window for r in got} == total
         assert {(r.source, r.window_start): r.dropped_rows for r in got if r.dropped_rows} == dropped
     assert sum(dropped.values()) > 0
+
+
+def test_streams_over_empty_topics_return_empty_tables(spark, scratch):
+    root = data_dir("sf0.001")
+    folder = os.path.join(scratch, "empty")
+    for name in ("click_log", "payment_log", "server_readings", "enriched_messages"):
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        base = pq.read_table(os.path.join(root, f"{name}.parquet"))
+        pq.write_table(base.slice(0, 0), os.path.join(folder, f"{name}.parquet", "part-0.parquet"))
+    assert jobs.windowed_clicks_stream(spark, folder, out=scratch).count() == 0
+    assert jobs.enrich_events_stream(spark, folder, out=scratch).count() == 0
+    assert jobs.serving_ingest_stream(spark, folder, out=scratch).count() == 0
