@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickpulse.contracts import ENRICHED_COLUMNS, HOUR_MS, RETENTION_MS
+from clickpulse.contracts import ENRICHED_COLUMNS, ENRICHED_SCHEMA, HOUR_MS, RETENTION_MS
 from clickpulse.functions import json as J
 from clickpulse.functions.time import hour_of
 
 PARTITION = "window_hour"
 ARRIVAL = ("arrived_at", "topic_partition", "topic_offset")
 
+# The stored table: the serving columns and the hour partition.
+TABLE_SCHEMA = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField(PARTITION, T.LongType(), True)])
+
 
 def read_enriched_json(messages: DataFrame) -> DataFrame:
     """Every non-null message typed by the serving schema.
@@ -82,9 +86,13 @@ def write_serving(rows: DataFrame, path: str, whole: bool = False) -> None:
     )
 
 
-def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table, ``window_hour`` included for partition pruning."""
-    return spark.read.parquet(path)
+def read_serving(spark: SparkSession, path: str, schema: T.StructType = TABLE_SCHEMA) -> DataFrame:
+    """The stored table, ``window_hour`` included for partition pruning.
+
+    The schema is declared, so an empty table reads as empty rather than
+    failing schema inference. Upserted tables pass their wider schema.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def since(rows: DataFrame, from_ms: int | None) -> DataFrame:

@@ -67,3 +67,16 @@ def split_write(rows: DataFrame, contract: TopicContract, clean_path: str, quara
     rows.where(~is_valid(contract)).withColumn("reject_reason", reject_reason(contract)).write.mode(
         "overwrite"
     ).parquet(quarantine_path)
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Overwrite ``path`` with ``df`` and return the stored copy.
+
+    Reading the copy cuts the lineage, so later steps do not recompute
+    ``df``; the schema is declared, so an empty result reads back empty.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
 from clickpulse.operators.publish import enriched_json
-from clickpulse.plans.common import job_dir
+from clickpulse.plans.common import job_dir, write_parquet
 from clickpulse.plans.wire import stage_decoded, typed_rows, write_topic_tables
 
 
@@ -42,8 +42,7 @@ def end_to_end_dashboard(
     write_topic_tables(decoded, folder)
     inputs = [only_valid(typed_rows(decoded, c), c) for c in (CLICKS, PAYMENTS, READINGS)]
     topic = os.path.join(folder, "enriched_topic")
-    enriched_json(enrich(*inputs)).write.mode("overwrite").parquet(topic)
-    messages = spark.read.parquet(topic)
+    messages = write_parquet(enriched_json(enrich(*inputs)), topic)
     table = os.path.join(folder, "serving")
     serving.write_serving(serving.serving_rows(messages), table, whole=True)
     stored = serving.read_serving(spark, table)

@@ -13,7 +13,7 @@ from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving, windowed
 from clickpulse.operators.enrich import enrich
 from clickpulse.operators.publish import enriched_json
-from clickpulse.plans.common import job_dir, valid_inputs, write_quarantine
+from clickpulse.plans.common import job_dir, valid_inputs, write_parquet, write_quarantine
 from clickpulse.session import path_exists
 from clickpulse.sources.landed import read_landed
 
@@ -66,8 +66,7 @@ def windowed_server_latency(spark: SparkSession, root: str) -> DataFrame:
 def write_enriched_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the enriched rows as JSON messages; returns what was published."""
     path = os.path.join(job_dir(spark, "write_enriched_json", out, root), "enriched_topic")
-    publish_enriched(enriched_from_logs(spark, root), path)
-    return spark.read.parquet(path)
+    return write_parquet(enriched_json(enriched_from_logs(spark, root)), path)
 
 
 def hour_start(ms: int) -> int:
@@ -107,8 +106,7 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
             F.lit((to_ms if to_ms is not None else 2**62) - 1),
         )
         merged = fresh.unionByName(old.where(outside).select(*fresh.columns))
-    merged.write.mode("overwrite").parquet(staging)
-    serving.write_serving(spark.read.parquet(staging), table, whole=whole)
+    serving.write_serving(write_parquet(merged, staging), table, whole=whole)
     return _in_range(serving.read_serving(spark, table), from_ms, to_ms).select(*ENRICHED_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.contracts import ENRICHED_COLUMNS, RETENTION_MS
 from clickpulse.operators import panels, serving
-from clickpulse.plans.common import job_dir
+from clickpulse.plans.common import job_dir, write_parquet
 from clickpulse.session import path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, read_table
 
@@ -117,10 +117,10 @@ def merge_serving(spark: SparkSession, table: str, incoming: DataFrame, staging:
     merged = fresh.drop(serving.PARTITION)
     if path_exists(spark, table):
         hours = [r[0] for r in fresh.select(serving.PARTITION).distinct().collect()]
-        old = serving.read_serving(spark, table).where(F.col(serving.PARTITION).isin(hours))
+        schema = serving.with_partition(merged).schema
+        old = serving.read_serving(spark, table, schema).where(F.col(serving.PARTITION).isin(hours))
         merged = merged.unionByName(old.drop(serving.PARTITION).select(*merged.columns))
-    serving.latest_per_key(merged).write.mode("overwrite").parquet(staging)
-    serving.write_serving(spark.read.parquet(staging), table)
+    serving.write_serving(write_parquet(serving.latest_per_key(merged), staging), table)
 
 
 def upsert_serving_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

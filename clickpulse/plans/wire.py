@@ -14,7 +14,7 @@ from clickpulse.functions.validation import reject_reason
 from clickpulse.operators import wire
 from clickpulse.operators.publish import keyed_messages
 from clickpulse.operators.quality import union_all
-from clickpulse.plans.common import job_dir
+from clickpulse.plans.common import job_dir, write_parquet
 from clickpulse.sources.landed import TOPIC_RECORDS, read_landed, read_table
 from clickpulse.sources.registry import Registry
 
@@ -51,9 +51,7 @@ def stage_decoded(spark: SparkSession, root: str, folder: str) -> DataFrame:
     quarantine and the returned result all read this copy instead of
     decoding again.
     """
-    path = os.path.join(folder, "decoded")
-    decode_all(spark, root).write.mode("overwrite").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path)
+    return write_parquet(decode_all(spark, root), os.path.join(folder, "decoded"), ("topic",))
 
 
 def typed_rows(decoded: DataFrame, contract: TopicContract) -> DataFrame:
@@ -100,9 +98,7 @@ def _read_topic(spark: SparkSession, root: str, contract: TopicContract, out: st
     folder = job_dir(spark, f"read_{contract.name}_topic", out, root)
     registry = Registry.load(spark, root)
     envelopes = read_table(spark, root, TOPIC_RECORDS)
-    path = os.path.join(folder, "decoded")
-    wire.decode_topic(envelopes, registry, contract).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = write_parquet(wire.decode_topic(envelopes, registry, contract), os.path.join(folder, "decoded"))
     stored.where(F.col("reject_reason").isNotNull()).select(
         "topic_partition", "topic_offset", "schema_id", "reject_reason", "arrived_at"
     ).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
@@ -165,6 +161,5 @@ def key_topic_messages(spark: SparkSession, root: str, out: str | None = None) -
     """Message key of every landed row with a key; written per topic."""
     folder = job_dir(spark, "key_topic_messages", out, root)
     keyed = union_all([keyed_messages(read_landed(spark, root, c), c) for c in TOPICS])
-    path = os.path.join(folder, "keyed")
-    keyed.write.mode("overwrite").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("topic", "topic_partition", "topic_offset", "msg_key")
+    stored = write_parquet(keyed, os.path.join(folder, "keyed"), ("topic",))
+    return stored.select("topic", "topic_partition", "topic_offset", "msg_key")

@@ -209,7 +209,7 @@ def _ingest_batch(table: str, quarantine: str, after: Callable[[DataFrame, int],
         finally:
             msgs.unpersist()
         if after is not None:
-            after(msgs.sparkSession.read.parquet(table), batch_id)
+            after(serving.read_serving(msgs.sparkSession, table), batch_id)
 
     return write
 
@@ -256,7 +256,7 @@ def refresh_panels(
         for name, panel in dashboard(stored, from_ms).items():
             path = os.path.join(folder, "panels", name)
             panel.write.mode("overwrite").parquet(path)
-            entries.append((int(batch_id), int(newest), from_ms, name, spark.read.parquet(path).count()))
+            entries.append((int(batch_id), int(newest), from_ms, name, spark.read.schema(panel.schema).parquet(path).count()))
         frame = spark.createDataFrame(entries, "batch_id long, as_of_ms long, from_ms long, panel string, rows long")
         _batch_write(frame.drop("batch_id"), log, batch_id)
 

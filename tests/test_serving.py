@@ -49,8 +49,8 @@ def test_upsert_in_two_merges_equals_one_pass(spark, scratch):
     table = os.path.join(scratch, "upsert")
     jobs.merge_serving(spark, table, rows.where(F.col("arrived_at") <= F.lit(middle)), os.path.join(scratch, "s1"))
     jobs.merge_serving(spark, table, rows.where(F.col("arrived_at") > F.lit(middle)), os.path.join(scratch, "s2"))
-    twice = serving.read_serving(spark, table).drop(serving.PARTITION)
     once = serving.latest_per_key(rows)
+    twice = serving.read_serving(spark, table, serving.with_partition(once).schema).drop(serving.PARTITION)
     assert twice.count() == once.count()
     assert twice.select(*once.columns).exceptAll(once).count() == 0
 
