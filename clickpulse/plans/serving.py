@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.contracts import ENRICHED_COLUMNS, RETENTION_MS
 from clickpulse.operators import panels, serving
+from clickpulse.operators.rollup import hourly_rollup
 from clickpulse.plans.common import job_dir, write_parquet
 from clickpulse.session import path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, read_table
@@ -165,3 +166,9 @@ def total_processed_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_latency(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return panels.latest_latency(rows_from_topic(spark, root), n)
+
+
+def serving_hourly_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly rollup of the serving rows by device, stored beside the serving table."""
+    folder = job_dir(spark, "serving_hourly_rollup", out, root)
+    return write_parquet(hourly_rollup(rows_from_topic(spark, root)), os.path.join(folder, "rollup"))
