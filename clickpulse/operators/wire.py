@@ -127,6 +127,24 @@ def decode_body(buf: bytes, fields) -> dict[str, object]:
     return out
 
 
+def _fits(value: object, arrow_type: pa.DataType) -> object:
+    """The value if the reader's column type can hold it, else null.
+
+    Guards against a writer schema whose field types differ from the
+    reader's contract (strings stay strings, integers integers, numbers
+    become doubles).
+    """
+    if value is None:
+        return None
+    if pa.types.is_string(arrow_type):
+        return value if isinstance(value, str) else None
+    if pa.types.is_integer(arrow_type):
+        return value if isinstance(value, int) and not isinstance(value, bool) else None
+    if pa.types.is_floating(arrow_type):
+        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+    return None
+
+
 def _decoder(plan: dict, names: list[str], arrow_types: list[pa.DataType]):
     """mapInArrow function: decode bodies and tag the truncated ones."""
 
@@ -146,7 +164,7 @@ def _decoder(plan: dict, names: list[str], arrow_types: list[pa.DataType]):
                         reason = "truncated_body"
                 out_reason.append(reason)
                 for i, n in enumerate(names):
-                    cols[i].append(None if row is None else row.get(n))
+                    cols[i].append(None if row is None else _fits(row.get(n), arrow_types[i]))
             keep = [batch.column(c) for c in batch.schema.names if c not in ("reject_reason",)]
             arrays = keep + [pa.array(out_reason, pa.string())] + [
                 pa.array(c, t) for c, t in zip(cols, arrow_types)
