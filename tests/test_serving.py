@@ -103,3 +103,16 @@ def test_backfill_replaces_only_the_range(spark, scratch):
     expected = changed.where(in_range).unionByName(enriched.where(~in_range))
     assert after.count() == expected.count()
     assert after.exceptAll(expected).count() == 0
+
+
+def test_range_filter_prunes_hour_partitions(spark, scratch):
+    root = data_dir("sf0.01")
+    table = os.path.join(scratch, "serving")
+    serving.write_serving(jobs.rows_from_topic(spark, root), table)
+    stored = serving.read_serving(spark, table)
+    plan = serving.since(stored, 1772496000123)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(window_hour" in plan and "(window_hour#" in plan
+    assert ">= 1772496000000)" in plan  # the hour holding from_ms
+    hours_total = stored.select(serving.PARTITION).distinct().count()
+    hours_read = serving.since(stored, 1772496000123).select(serving.PARTITION).distinct().count()
+    assert 0 < hours_read < hours_total
