@@ -11,7 +11,7 @@ from clickpulse.contracts import ENRICHED_COLUMNS, RETENTION_MS
 from clickpulse.operators import panels, serving
 from clickpulse.operators.rollup import hourly_rollup
 from clickpulse.plans.common import job_dir, write_parquet
-from clickpulse.session import path_exists
+from clickpulse.session import filesystem, path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, read_table
 
 
@@ -49,15 +49,9 @@ def append_serving_table(spark: SparkSession, root: str, out: str | None = None)
     return serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def stored_hours(spark: SparkSession, table: str) -> dict[str, int | None]:
     """Partition folder name -> hour value (None for the null partition)."""
-    fs, p = _fs(spark, table)
+    fs, p = filesystem(spark, table)
     out: dict[str, int | None] = {}
     for status in fs.listStatus(p):
         name = status.getPath().getName()
@@ -67,13 +61,13 @@ def stored_hours(spark: SparkSession, table: str) -> dict[str, int | None]:
     return out
 
 
-def drop_expired(spark: SparkSession, table: str, cutoff_ms: int) -> list[str]:
+def _drop_expired(spark: SparkSession, table: str, cutoff_ms: int) -> list[str]:
     """Delete the partitions of ``table`` that lie wholly before ``cutoff_ms``.
 
     Only for tables this job wrote itself in the same run. Returns the
     removed folder names.
     """
-    fs, p = _fs(spark, table)
+    fs, p = filesystem(spark, table)
     hours = stored_hours(spark, table)
     expired = set(serving.expired_hours(cutoff_ms, list(hours.values())))
     doomed = [name for name, h in hours.items() if h is None or h in expired]
@@ -102,7 +96,7 @@ def apply_serving_retention(
         newest = serving.read_serving(spark, table).agg(F.max("window_start")).first()[0]
         as_of_ms = int(newest) if newest is not None else 0
     cutoff = int(as_of_ms) - int(keep_ms)
-    drop_expired(spark, table, cutoff)
+    _drop_expired(spark, table, cutoff)
     return serving.retained(serving.read_serving(spark, table), as_of_ms, keep_ms).select(*ENRICHED_COLUMNS)
 
 
