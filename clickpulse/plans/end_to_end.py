@@ -12,7 +12,7 @@ from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
 from clickpulse.operators.publish import enriched_json
 from clickpulse.plans.common import job_dir, write_parquet
-from clickpulse.plans.wire import stage_decoded, typed_rows, write_topic_tables
+from clickpulse.plans.wire import stage_decoded, typed_rows
 
 
 def dashboard(rows: DataFrame, from_ms: int | None = None) -> dict[str, DataFrame]:
@@ -33,13 +33,13 @@ def end_to_end_dashboard(
     """Decode, validate, enrich, publish JSON, load the serving table, run the panels.
 
     Every stage writes its output below the job folder and the next stage
-    reads that copy: decoded topics (and their quarantine), the enriched
+    reads that copy: decoded topics and their quarantine (one table by topic
+    and outcome), the enriched
     JSON topic, the hour-partitioned serving table loaded from that topic,
     and one small table per panel. Returns the serving table's rows.
     """
     folder = job_dir(spark, "end_to_end_dashboard", out, root)
     decoded = stage_decoded(spark, root, folder)
-    write_topic_tables(decoded, folder)
     inputs = [only_valid(typed_rows(decoded, c), c) for c in (CLICKS, PAYMENTS, READINGS)]
     topic = os.path.join(folder, "enriched_topic")
     messages = write_parquet(enriched_json(enrich(*inputs)), topic)

@@ -47,40 +47,36 @@ def decode_all(spark: SparkSession, root: str, registry: Registry | None = None)
 def stage_decoded(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Decode once into ``folder/decoded`` and return the stored rows.
 
-    Writing the decoded rows cuts the lineage: the typed topic tables, the
-    quarantine and the returned result all read this copy instead of
-    decoding again.
+    The table is partitioned by topic and outcome: ``outcome=decoded``
+    folders are the typed rows of each topic, ``outcome=rejected`` folders
+    the quarantine with each message's reason. One write serves both, and
+    reading the stored copy cuts the lineage, so nothing decodes twice.
     """
-    return write_parquet(decode_all(spark, root), os.path.join(folder, "decoded"), ("topic",))
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected"))
+    staged = decode_all(spark, root).withColumn("outcome", outcome)
+    return write_parquet(staged, os.path.join(folder, "decoded"), ("topic", "outcome"))
 
 
 def typed_rows(decoded: DataFrame, contract: TopicContract) -> DataFrame:
-    """Decoded rows of one topic in the contract's columns."""
-    return decoded.where((F.col("topic") == contract.topic) & F.col("reject_reason").isNull()).select(
+    """Decoded rows of one topic in the contract's columns (prunes to one partition)."""
+    return decoded.where((F.col("topic") == contract.topic) & (F.col("outcome") == "decoded")).select(
         *contract.field_names, "topic_partition", "topic_offset", "schema_id"
     )
 
 
-def write_topic_tables(decoded: DataFrame, folder: str, contracts=TOPICS) -> None:
-    """Typed table per topic and one quarantine table of rejected messages."""
-    for c in contracts:
-        typed_rows(decoded, c).write.mode("overwrite").parquet(os.path.join(folder, "typed", c.name))
-    rejected = decoded.where(F.col("reject_reason").isNotNull())
-    if len(contracts) < len(TOPICS):
-        rejected = rejected.where(F.col("topic").isin([c.topic for c in contracts]))
-    rejected.select(*POSITION, "schema_id", "reject_reason", "arrived_at").write.mode("overwrite").parquet(
-        os.path.join(folder, "quarantine")
-    )
+def quarantine(decoded: DataFrame) -> DataFrame:
+    """Rejected messages with their reason (the ``outcome=rejected`` partitions)."""
+    return decoded.where(F.col("outcome") == "rejected").select(*POSITION, "schema_id", "reject_reason", "arrived_at")
 
 
 def decode_topic_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every encoded message with its header schema id and rejection reason.
 
-    Writes a typed table per topic and a quarantine table along the way.
+    The stored table holds the typed rows of each topic and the quarantine
+    (see ``stage_decoded``).
     """
     folder = job_dir(spark, "decode_topic_messages", out, root)
     decoded = stage_decoded(spark, root, folder)
-    write_topic_tables(decoded, folder)
     return decoded.select(*POSITION, "schema_id", "reject_reason")
 
 
@@ -95,14 +91,14 @@ def rejected_message_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_topic(spark: SparkSession, root: str, contract: TopicContract, out: str | None) -> DataFrame:
+    """Decode one topic into a table partitioned by outcome (typed rows and quarantine)."""
     folder = job_dir(spark, f"read_{contract.name}_topic", out, root)
     registry = Registry.load(spark, root)
     envelopes = read_table(spark, root, TOPIC_RECORDS)
-    stored = write_parquet(wire.decode_topic(envelopes, registry, contract), os.path.join(folder, "decoded"))
-    stored.where(F.col("reject_reason").isNotNull()).select(
-        "topic_partition", "topic_offset", "schema_id", "reject_reason", "arrived_at"
-    ).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
-    return stored.where(F.col("reject_reason").isNull()).select(
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected"))
+    decoded = wire.decode_topic(envelopes, registry, contract).withColumn("outcome", outcome)
+    stored = write_parquet(decoded, os.path.join(folder, "decoded"), ("outcome",))
+    return stored.where(F.col("outcome") == "decoded").select(
         *contract.field_names, "topic_partition", "topic_offset", "schema_id"
     )
 

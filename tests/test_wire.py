@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import struct
 
 import pandas as pd
@@ -185,3 +186,15 @@ def test_kafka_reader_reports_a_missing_connector(spark):
     except ConnectorMissing:
         return
     assert frame.columns == ["topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "arrived_at"]
+
+
+def test_decode_job_stores_typed_rows_and_quarantine(spark, scratch):
+    from clickpulse.plans.common import job_dir
+
+    root = data_dir("odd")
+    result = wire.decode_topic_messages(spark, root, out=scratch).toPandas()
+    folder = os.path.join(job_dir(spark, "decode_topic_messages", scratch, root), "decoded")
+    stored = spark.read.parquet(folder)
+    clicks = wire.typed_rows(stored, CLICKS).count()
+    assert clicks == ((result.topic == "web.clicks") & result.reject_reason.isna()).sum()
+    assert wire.quarantine(stored).count() == result.reject_reason.notna().sum()
