@@ -61,12 +61,20 @@ def write_quarantine(spark: SparkSession, root: str, folder: str, contracts=(CLI
     union.write.mode("overwrite").partitionBy("source").parquet(folder)
 
 
-def split_write(rows: DataFrame, contract: TopicContract, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to a clean table and rejected rows to a quarantine table."""
-    only_valid(rows, contract).write.mode("overwrite").parquet(clean_path)
-    rows.where(~is_valid(contract)).withColumn("reject_reason", reject_reason(contract)).write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
+def checked_table(rows: DataFrame, contract: TopicContract, path: str) -> DataFrame:
+    """Write every row with its ``reject_reason``, partitioned by ``outcome``.
+
+    ``outcome=valid`` is the clean table enrichment may read and
+    ``outcome=rejected`` the quarantine; one scan and one write produce
+    both. Returns the stored rows.
+    """
+    reason = reject_reason(contract)
+    tagged = rows.select(
+        "*",
+        reason.alias("reject_reason"),
+        F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    return write_parquet(tagged, path, ("outcome",))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

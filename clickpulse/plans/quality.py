@@ -9,29 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS, TOPICS, TopicContract
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import quality
-from clickpulse.plans.common import job_dir, split_write, valid_inputs
+from clickpulse.plans.common import checked_table, job_dir, valid_inputs
 from clickpulse.sources.landed import read_landed
 
 
 def _validate(spark: SparkSession, root: str, contract: TopicContract, out: str | None) -> DataFrame:
-    rows = read_landed(spark, root, contract)
     folder = job_dir(spark, f"validate_{contract.name}", out, root)
-    split_write(rows, contract, os.path.join(folder, "clean"), os.path.join(folder, "quarantine"))
-    return quality.validation_report(rows, contract)
+    stored = checked_table(read_landed(spark, root, contract), contract, os.path.join(folder, "checked"))
+    return stored.select("topic_partition", "topic_offset", "reject_reason")
 
 
 def validate_click_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every click row with its rejection reason; clean and quarantine tables written."""
+    """Every click row with its rejection reason; clean rows and quarantine stored by outcome."""
     return _validate(spark, root, CLICKS, out)
 
 
 def validate_payment_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every payment row with its rejection reason; clean and quarantine tables written."""
+    """Every payment row with its rejection reason; clean rows and quarantine stored by outcome."""
     return _validate(spark, root, PAYMENTS, out)
 
 
 def validate_server_metric_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every reading row with its rejection reason; clean and quarantine tables written."""
+    """Every reading row with its rejection reason; clean rows and quarantine stored by outcome."""
     return _validate(spark, root, READINGS, out)
 
 

@@ -150,3 +150,15 @@ def test_enriched_json_messages_parse_back_to_the_rows(spark, scratch):
             r.window_start, r.window_end, r.user_id, r.device_type, r.click_count
         )
         assert doc["total_spend"] == r.total_spend and doc["avg_latency_ms"] == r.avg_latency_ms
+
+
+def test_validation_job_stores_clean_rows_and_quarantine(spark, scratch):
+    from clickpulse.plans import quality
+
+    root = data_dir("odd")
+    report = quality.validate_click_records(spark, root, out=scratch).toPandas()
+    stored = spark.read.parquet(os.path.join(job_dir(spark, "validate_click_log", scratch, root), "checked"))
+    clean = stored.where("outcome = 'valid'")
+    assert clean.count() == report.reject_reason.isna().sum()
+    assert clean.where(F.col("reject_reason").isNotNull()).count() == 0
+    assert stored.where("outcome = 'rejected'").count() == report.reject_reason.notna().sum()
