@@ -65,12 +65,47 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict
     return run(writer.option("path", path), trigger)
 
 
+PROGRESS_SCHEMA = (
+    "batch_id long, input_rows long, dropped_by_watermark long, state_rows long, watermark string"
+)
+
+
+def record_progress(spark: SparkSession, query, path: str) -> DataFrame:
+    """Store the finished micro-batches' progress: input rows, rows dropped as late, state size.
+
+    Late rows are dropped without a side output; this log is where they are
+    counted. One row per batch id, replaced if a batch is rerun.
+    """
+    rows = []
+    for p in query.recentProgress:
+        ops = p.get("stateOperators") or []
+        rows.append(
+            (
+                int(p["batchId"]),
+                int(p.get("numInputRows") or 0),
+                sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in ops),
+                sum(int(o.get("numRowsTotal") or 0) for o in ops),
+                (p.get("eventTime") or {}).get("watermark"),
+            )
+        )
+    frame = spark.createDataFrame(rows, PROGRESS_SCHEMA)
+    if rows:
+        (
+            frame.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+    return read_sink(spark, path, frame.schema)
+
+
 def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFrame], job: str, out, trigger):
     _stateful_settings(spark)
     folder = job_dir(spark, job, out, root)
     sink = os.path.join(folder, "sink")
     stream = view(watermarked(spark, root, contract))
-    append_parquet(stream, sink, os.path.join(folder, "checkpoint"), trigger)
+    query = append_parquet(stream, sink, os.path.join(folder, "checkpoint"), trigger)
+    record_progress(spark, query, os.path.join(folder, "progress"))
     return read_sink(spark, sink, stream.schema)
 
 
@@ -115,7 +150,8 @@ def enrich_events_stream(
     sink = sink or os.path.join(folder, "sink")
     checkpoint = checkpoint or os.path.join(folder, "checkpoint")
     stream = enrichment_stream(spark, root)
-    append_parquet(stream, sink, checkpoint, trigger)
+    query = append_parquet(stream, sink, checkpoint, trigger)
+    record_progress(spark, query, os.path.join(os.path.dirname(checkpoint.rstrip("/")), "progress"))
     return read_sink(spark, sink, stream.schema).select(*ENRICHED_COLUMNS)
 
 

@@ -6,9 +6,9 @@ import os
 import shutil
 
 import pandas as pd
-import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
@@ -172,3 +172,32 @@ def test_streams_over_empty_topics_return_empty_tables(spark, scratch):
     assert jobs.windowed_clicks_stream(spark, folder, out=scratch).count() == 0
     assert jobs.enrich_events_stream(spark, folder, out=scratch).count() == 0
     assert jobs.serving_ingest_stream(spark, folder, out=scratch).count() == 0
+
+
+def test_late_click_is_dropped_and_counted(spark, scratch):
+    from clickpulse.plans.common import job_dir
+
+    root = data_dir("sf0.001")
+    base = pq.read_table(os.path.join(root, "click_log.parquet"))
+    folder = os.path.join(scratch, "late")
+    os.makedirs(os.path.join(folder, "click_log.parquet"))
+    t0 = 1_704_067_200_000
+    arrived = base.column("arrived_at")[0].as_py()
+
+    def clicks(rows):
+        # Made-up clicks for the test: user, device, event offset from t0 in ms.
+        return pa.Table.from_pylist(
+            [dict(event_id=f"e{i}", user_id=u, session_id="s", page_url="/p", event_ts=t0 + t, device_type=d,
+                  topic_partition=0, topic_offset=i, arrived_at=arrived) for i, (u, d, t) in rows],
+            schema=base.schema,
+        )
+
+    pq.write_table(clicks([(0, ("u1", "mobile", 0)), (1, ("tick", "tick", 400_000))]),
+                   os.path.join(folder, "click_log.parquet", "part-0.parquet"))
+    first = jobs.windowed_clicks_stream(spark, folder, out=scratch).where("user_id = 'u1'").collect()
+    assert [(r.window_start - t0, r.click_count) for r in first] == [(0, 1)]
+    pq.write_table(clicks([(2, ("u1", "tablet", 1_000))]), os.path.join(folder, "click_log.parquet", "part-1.parquet"))
+    second = jobs.windowed_clicks_stream(spark, folder, out=scratch).where("user_id = 'u1'").collect()
+    assert [(r.window_start - t0, r.click_count, r.device_type) for r in second] == [(0, 1, "mobile")]
+    progress = spark.read.parquet(os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
+    assert progress.agg(F.sum("dropped_by_watermark")).first()[0] == 1
