@@ -46,3 +46,27 @@ def split_valid(df: DataFrame, contract: TopicContract) -> tuple[DataFrame, Data
     valid = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = tagged.where(F.col("reject_reason").isNotNull())
     return valid, rejected
+
+
+class ContractViolation(ValueError):
+    """Rows failed their contract and the caller asked to stop."""
+
+
+def require_valid(df: DataFrame, contract: TopicContract) -> DataFrame:
+    """Fail fast: raise if any row misses a payload field, else return ``df``.
+
+    Runs one aggregate over the rows (reasons and their counts, a handful
+    of rows) instead of quarantining; for jobs that must not continue on
+    bad input.
+    """
+    bad = (
+        df.where(~is_valid(contract))
+        .groupBy(reject_reason(contract).alias("reason"))
+        .count()
+        .orderBy("reason")
+        .collect()
+    )
+    if bad:
+        summary = ", ".join(f"{r['reason']} x{r['count']}" for r in bad)
+        raise ContractViolation(f"{contract.name}: {summary}")
+    return df

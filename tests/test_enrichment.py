@@ -162,3 +162,16 @@ def test_validation_job_stores_clean_rows_and_quarantine(spark, scratch):
     assert clean.count() == report.reject_reason.isna().sum()
     assert clean.where(F.col("reject_reason").isNotNull()).count() == 0
     assert stored.where("outcome = 'rejected'").count() == report.reject_reason.notna().sum()
+
+
+def test_fail_fast_validation(spark):
+    import pytest
+
+    from clickpulse.functions.validation import ContractViolation, require_valid
+    from clickpulse.sources.landed import read_landed
+
+    rows = read_landed(spark, data_dir("odd"), CLICKS)
+    with pytest.raises(ContractViolation, match="missing:"):
+        require_valid(rows, CLICKS)
+    clean = enrichment.valid_inputs(spark, data_dir("odd"))[0]
+    assert require_valid(clean, CLICKS) is clean
