@@ -61,13 +61,19 @@ class Truncated(Exception):
     """The body ends before the last field, or holds invalid data."""
 
 
+# Errors that mean "this body is not a complete record".
+_BROKEN = (Truncated, IndexError, UnicodeDecodeError, struct.error)
+
+
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    n = len(buf)
-    shift = 0
-    acc = 0
+    """Zigzag varint at ``pos``; IndexError when the body ends inside it."""
+    b = buf[pos]
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos + 1
+    acc = b & 0x7F
+    shift = 7
+    pos += 1
     while True:
-        if pos >= n:
-            raise Truncated
         b = buf[pos]
         pos += 1
         acc |= (b & 0x7F) << shift
@@ -81,96 +87,147 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     return (acc >> 1) ^ -(acc & 1), pos
 
 
-def _read(buf: bytes, pos: int, kind) -> tuple[object, int]:
-    if kind in ("long", "int"):
-        return _read_long(buf, pos)
-    if kind == "string" or kind == "bytes":
-        size, pos = _read_long(buf, pos)
-        end = pos + size
-        if size < 0 or end > len(buf):
-            raise Truncated
-        raw = buf[pos:end]
-        if kind == "bytes":
-            return raw, end
-        try:
-            return raw.decode("utf-8"), end
-        except UnicodeDecodeError:
-            raise Truncated from None
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise Truncated
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if kind == "float":
-        if pos + 4 > len(buf):
-            raise Truncated
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if kind == "boolean":
-        if pos >= len(buf):
-            raise Truncated
-        return buf[pos] != 0, pos + 1
-    if kind == "null":
-        return None, pos
-    if isinstance(kind, tuple) and kind[0] == "union":
-        branch, pos = _read_long(buf, pos)
-        if not 0 <= branch < len(kind[1]):
-            raise Truncated
-        return _read(buf, pos, kind[1][branch])
-    raise Truncated
+def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
+    size, pos = _read_long(buf, pos)
+    end = pos + size
+    if size < 0 or end > len(buf):
+        raise Truncated
+    return buf[pos:end], end
 
 
-def decode_body(buf: bytes, fields) -> dict[str, object]:
-    """Decode an Avro body (after the 5-byte header) by the writer's fields."""
-    pos = 5
-    out = {}
-    for name, kind in fields:
-        out[name], pos = _read(buf, pos, kind)
-    return out
+def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
+    raw, end = _read_bytes(buf, pos)
+    return raw.decode("utf-8"), end
 
 
-def _fits(value: object, arrow_type: pa.DataType) -> object:
-    """The value if the reader's column type can hold it, else null.
+def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
+    return struct.unpack_from("<d", buf, pos)[0], pos + 8
 
-    Guards against a writer schema whose field types differ from the
-    reader's contract (strings stay strings, integers integers, numbers
-    become doubles).
-    """
-    if value is None:
-        return None
+
+def _read_float(buf: bytes, pos: int) -> tuple[float, int]:
+    return struct.unpack_from("<f", buf, pos)[0], pos + 4
+
+
+def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
+    return buf[pos] != 0, pos + 1
+
+
+def _read_null(buf: bytes, pos: int) -> tuple[None, int]:
+    return None, pos
+
+
+_READERS = {
+    "long": _read_long,
+    "int": _read_long,
+    "string": _read_string,
+    "bytes": _read_bytes,
+    "double": _read_double,
+    "float": _read_float,
+    "boolean": _read_boolean,
+    "null": _read_null,
+}
+
+
+def _reader(kind):
+    """A function ``(buf, pos) -> (value, next_pos)`` for one Avro type."""
+    if isinstance(kind, tuple) and kind[0] == "union":
+        branches = [_reader(k) for k in kind[1]]
+
+        def read_union(buf: bytes, pos: int):
+            index, pos = _read_long(buf, pos)
+            if not 0 <= index < len(branches):
+                raise Truncated
+            return branches[index](buf, pos)
+
+        return read_union
+    return _READERS[kind]
+
+
+def _holds(kind, arrow_type: pa.DataType) -> bool:
+    """Whether values of an Avro type fit a reader column of ``arrow_type``."""
+    if isinstance(kind, tuple):
+        return all(_holds(k, arrow_type) for k in kind[1] if k != "null")
     if pa.types.is_string(arrow_type):
-        return value if isinstance(value, str) else None
+        return kind == "string"
     if pa.types.is_integer(arrow_type):
-        return value if isinstance(value, int) and not isinstance(value, bool) else None
+        return kind in ("int", "long")
     if pa.types.is_floating(arrow_type):
-        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
-    return None
+        return kind in ("int", "long", "float", "double")
+    return False
+
+
+def _plan(fields, names: list[str], arrow_types: list[pa.DataType]):
+    """Per writer field: its reader and the output column it fills (or -1).
+
+    A writer field whose type the reader column cannot hold fills nothing,
+    so the column stays null for that schema instead of failing the task.
+    """
+    steps = []
+    for name, kind in fields:
+        read = _reader(kind)
+        target = names.index(name) if name in names else -1
+        if target >= 0 and not _holds(kind, arrow_types[target]):
+            target = -1
+        if target >= 0 and pa.types.is_floating(arrow_types[target]) and kind in ("int", "long"):
+            inner = read
+
+            def read(buf, pos, inner=inner):
+                value, pos = inner(buf, pos)
+                return float(value), pos
+
+        steps.append((read, target))
+    return steps
+
+
+def decode_body(buf: bytes, fields) -> dict[str, object]:
+    """Decode an Avro body (after the 5-byte header) by the writer's fields.
+
+    Raises ``Truncated`` when the body is not a complete record.
+    """
+    pos = 5
+    out = {}
+    try:
+        for name, kind in fields:
+            out[name], pos = _reader(kind)(buf, pos)
+    except _BROKEN:
+        raise Truncated from None
+    return out
 
 
 def _decoder(plan: dict, names: list[str], arrow_types: list[pa.DataType]):
     """mapInArrow function: decode bodies and tag the truncated ones."""
+    width = len(names)
+    empty = (None,) * width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = {sid: _plan(fields, names, arrow_types) for sid, fields in plan.items()}
         for batch in batches:
             values = batch.column("msg_value").to_pylist()
             ids = batch.column("schema_id").to_pylist()
             reasons = batch.column("reject_reason").to_pylist()
-            cols: list[list] = [[] for _ in names]
+            rows = []
             out_reason = []
             for value, sid, reason in zip(values, ids, reasons):
-                row = None
+                row = empty
                 if reason is None:
+                    out = [None] * width
+                    pos = 5
                     try:
-                        row = decode_body(value, plan[sid])
-                    except Truncated:
+                        for read, target in steps[sid]:
+                            got, pos = read(value, pos)
+                            if target >= 0:
+                                out[target] = got
+                        row = tuple(out)
+                    except _BROKEN:
                         reason = "truncated_body"
                 out_reason.append(reason)
-                for i, n in enumerate(names):
-                    cols[i].append(None if row is None else _fits(row.get(n), arrow_types[i]))
-            keep = [batch.column(c) for c in batch.schema.names if c not in ("reject_reason",)]
-            arrays = keep + [pa.array(out_reason, pa.string())] + [
-                pa.array(c, t) for c, t in zip(cols, arrow_types)
+                rows.append(row)
+            columns = list(zip(*rows)) if rows and width else [[] for _ in names]
+            keep = [c for c in batch.schema.names if c != "reject_reason"]
+            arrays = [batch.column(c) for c in keep] + [pa.array(out_reason, pa.string())] + [
+                pa.array(list(col), t) for col, t in zip(columns, arrow_types)
             ]
-            names_out = [c for c in batch.schema.names if c != "reject_reason"] + ["reject_reason"] + names
-            yield pa.RecordBatch.from_arrays(arrays, names=names_out)
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["reject_reason"] + names)
 
     return run
 
