@@ -24,6 +24,7 @@ from clickpulse.operators.enrich import enrich
 from clickpulse.operators.wire import decode_topic
 from clickpulse.plans.common import job_dir
 from clickpulse.plans.end_to_end import dashboard
+from clickpulse.plans.serving import merge_serving
 from clickpulse.session import path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, TOPIC_RECORDS, stream_landed, stream_table
 from clickpulse.sources.registry import Registry
@@ -300,3 +301,24 @@ def refresh_panels(
     _foreach_batch(stream, _ingest_batch(table, quarantine, refresh), os.path.join(folder, "checkpoint"), trigger)
     schema = "batch_id long, as_of_ms long, from_ms long, panel string, rows long"
     return read_sink(spark, log, schema).select("batch_id", "as_of_ms", "from_ms", "panel", "rows")
+
+
+def serving_upsert_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+    """Keep an upserted serving table current: one row per window and user, latest arrival.
+
+    Each micro-batch of enriched messages is merged into the table: only
+    the hours it touches are read, merged and replaced (``merge_serving``),
+    so a replayed batch merges to the same result and the table always
+    equals one pass over every message seen.
+    """
+    folder = job_dir(spark, "serving_upsert_stream", out, root)
+    table = os.path.join(folder, "serving")
+
+    staging = os.path.join(folder, "staging")  # overwritten by each micro-batch in turn
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_serving(batch.sparkSession, table, serving.serving_rows(batch, keep_arrival=True), staging)
+
+    stream = stream_table(spark, root, ENRICHED_MESSAGES)
+    _foreach_batch(stream, merge, os.path.join(folder, "checkpoint"), trigger)
+    return read_sink(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS)

@@ -201,3 +201,20 @@ def test_late_click_is_dropped_and_counted(spark, scratch):
     assert [(r.window_start - t0, r.click_count, r.device_type) for r in second] == [(0, 1, "mobile")]
     progress = spark.read.parquet(os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
     assert progress.agg(F.sum("dropped_by_watermark")).first()[0] == 1
+
+
+def test_upsert_stream_equals_one_pass(spark, scratch):
+    from clickpulse.operators import serving as serving_ops
+
+    root = data_dir("odd")
+    folder = os.path.join(scratch, "data")
+    os.makedirs(os.path.join(folder, "enriched_messages.parquet"))
+    msgs = pq.read_table(os.path.join(root, "enriched_messages.parquet"))
+    half = msgs.num_rows // 2
+    pq.write_table(msgs.slice(0, half), os.path.join(folder, "enriched_messages.parquet", "part-0.parquet"))
+    jobs.serving_upsert_stream(spark, folder, out=scratch)
+    pq.write_table(msgs.slice(half), os.path.join(folder, "enriched_messages.parquet", "part-1.parquet"))
+    streamed = jobs.serving_upsert_stream(spark, folder, out=scratch)
+    once = serving_ops.latest_per_key(serving_jobs.rows_from_topic(spark, root, keep_arrival=True)).select(*streamed.columns)
+    assert streamed.count() == once.count()
+    assert streamed.exceptAll(once).count() == 0
