@@ -1,0 +1,42 @@
+-- Per source and window: rows, rows a watermarked stream drops as late, rows kept,
+-- with micro-batches modelled as 1-second slices of arrival time.
+WITH clicks AS (
+  SELECT * FROM click_log
+  WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
+    AND page_url IS NOT NULL AND event_ts IS NOT NULL AND device_type IS NOT NULL
+), payments AS (
+  SELECT * FROM payment_log
+  WHERE txn_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL
+    AND server_id IS NOT NULL AND txn_ts IS NOT NULL
+), readings AS (
+  SELECT * FROM server_readings
+  WHERE metric_id IS NOT NULL AND server_id IS NOT NULL AND cpu_utilization IS NOT NULL
+    AND latency_ms IS NOT NULL AND reading_ts IS NOT NULL
+), timed AS (
+  SELECT 'click_log' AS source, event_ts - ((event_ts % 300000) + 300000) % 300000 AS window_start,
+         event_ts AS event_ms, floor(epoch_us(arrived_at) / 1000000) AS slice FROM clicks
+  UNION ALL
+  SELECT 'payment_log', txn_ts - ((txn_ts % 300000) + 300000) % 300000, txn_ts,
+         floor(epoch_us(arrived_at) / 1000000) FROM payments
+  UNION ALL
+  SELECT 'server_readings', reading_ts - ((reading_ts % 300000) + 300000) % 300000, reading_ts,
+         floor(epoch_us(arrived_at) / 1000000) FROM readings
+), newest AS (
+  SELECT source, slice, max(event_ms) AS newest FROM timed GROUP BY 1, 2
+), timeline AS (
+  SELECT s.source, s.delay, sl.slice, n.newest
+  FROM (VALUES ('click_log', 5000), ('payment_log', 5000), ('server_readings', 10000)) s(source, delay)
+  CROSS JOIN (SELECT DISTINCT slice FROM newest) sl
+  LEFT JOIN newest n ON n.source = s.source AND n.slice = sl.slice
+), marks AS (
+  SELECT slice, min(wm) AS watermark FROM (
+    SELECT slice, max(newest) OVER (PARTITION BY source ORDER BY slice
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - delay AS wm
+    FROM timeline
+  ) GROUP BY 1
+)
+SELECT source, window_start, count(*) AS rows_in_window,
+       count(*) FILTER (WHERE window_start + 300000 <= watermark) AS dropped_rows,
+       count(*) - count(*) FILTER (WHERE window_start + 300000 <= watermark) AS kept_rows
+FROM timed LEFT JOIN marks USING (slice)
+GROUP BY 1, 2
