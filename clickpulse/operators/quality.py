@@ -166,3 +166,31 @@ def device_variant_report(clicks: DataFrame) -> DataFrame:
         "users",
         (normalized.isin(*KNOWN_DEVICES) & (normalized != F.col("device_type"))).alias("variant"),
     )
+
+
+# Rank accuracy of the latency percentiles: relative rank error 1/10,000.
+PERCENTILE_ACCURACY = 10_000
+
+
+def latency_percentiles(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per window and server: readings, mean, median and 95th-percentile latency.
+
+    The mean is what enrichment reports; a few spikes move it far from the
+    median. Percentiles come from a bounded-memory quantile sketch merged
+    across tasks, so a server with a huge share of the readings is never
+    gathered into one task.
+    """
+    q = F.percentile_approx("latency_ms", [0.5, 0.95], PERCENTILE_ACCURACY)
+    return (
+        readings.withColumn("window_start", window_start("reading_ts", size_ms))
+        .groupBy("window_start", "server_id")
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("latency_ms").alias("avg_latency"), q.alias("q"))
+        .select(
+            "window_start",
+            "server_id",
+            "readings",
+            "avg_latency",
+            F.col("q")[0].alias("p50_latency"),
+            F.col("q")[1].alias("p95_latency"),
+        )
+    )

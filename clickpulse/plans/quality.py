@@ -76,3 +76,8 @@ def failed_probe_report(spark: SparkSession, root: str) -> DataFrame:
 def device_variant_report(spark: SparkSession, root: str) -> DataFrame:
     """Per raw device string: clicks, users and whether it is a variant of a known device."""
     return quality.device_variant_report(only_valid(read_landed(spark, root, CLICKS), CLICKS))
+
+
+def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per window and server: readings, mean, median and 95th-percentile latency."""
+    return quality.latency_percentiles(only_valid(read_landed(spark, root, READINGS), READINGS))

@@ -175,3 +175,25 @@ def test_fail_fast_validation(spark):
         require_valid(rows, CLICKS)
     clean = enrichment.valid_inputs(spark, data_dir("odd"))[0]
     assert require_valid(clean, CLICKS) is clean
+
+
+def test_latency_percentiles_are_within_rank_error(spark):
+    import numpy as np
+    import pandas as pd
+
+    from clickpulse.plans import quality
+
+    root = data_dir("sf0.01")
+    got = quality.latency_percentiles(spark, root).toPandas()
+    readings = pd.read_parquet(os.path.join(root, "server_readings.parquet")).dropna(subset=READINGS.field_names)
+    readings["window_start"] = readings.reading_ts - readings.reading_ts % 300000
+    groups = readings.groupby(["window_start", "server_id"]).latency_ms
+    assert len(got) == groups.ngroups
+    for r in got.itertuples():
+        values = np.sort(groups.get_group((r.window_start, r.server_id)).to_numpy())
+        assert r.readings == len(values)
+        for p, v in ((0.5, r.p50_latency), (0.95, r.p95_latency)):
+            # The sketch returns an element whose rank is within 1/10,000 of p.
+            assert v in values
+            rank = np.searchsorted(values, v, side="right") / len(values)
+            assert abs(rank - p) <= 1 / len(values) + 1e-4
