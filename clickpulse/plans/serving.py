@@ -61,6 +61,20 @@ def stored_hours(spark: SparkSession, table: str) -> dict[str, int | None]:
     return out
 
 
+def newest_window_end(spark: SparkSession, table: str) -> int | None:
+    """The newest ``window_end`` in a stored table, reading only its newest hour.
+
+    The hour folders are listed (one entry per hour) and only the newest
+    partition is scanned, instead of the whole table.
+    """
+    hours = [h for h in stored_hours(spark, table).values() if h is not None]
+    if not hours:
+        return None
+    newest_hour = serving.read_serving(spark, table).where(F.col(serving.PARTITION) == F.lit(max(hours)))
+    value = newest_hour.agg(F.max("window_end")).first()[0]
+    return None if value is None else int(value)
+
+
 def _drop_expired(spark: SparkSession, table: str, cutoff_ms: int) -> list[str]:
     """Delete the partitions of ``table`` that lie wholly before ``cutoff_ms``.
 

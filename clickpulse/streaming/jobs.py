@@ -24,7 +24,7 @@ from clickpulse.operators.enrich import enrich
 from clickpulse.operators.wire import decode_topic
 from clickpulse.plans.common import job_dir
 from clickpulse.plans.end_to_end import dashboard
-from clickpulse.plans.serving import merge_serving
+from clickpulse.plans.serving import merge_serving, newest_window_end
 from clickpulse.session import path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, TOPIC_RECORDS, stream_landed, stream_table
 from clickpulse.sources.registry import Registry
@@ -285,7 +285,7 @@ def refresh_panels(
     log = os.path.join(folder, "refresh_log")
 
     def refresh(stored: DataFrame, batch_id: int) -> None:
-        newest = stored.agg(F.max("window_end")).first()[0]
+        newest = newest_window_end(spark, table)
         if newest is None:
             return
         from_ms = int(newest) - int(lookback_ms)

@@ -116,3 +116,11 @@ def test_range_filter_prunes_hour_partitions(spark, scratch):
     hours_total = stored.select(serving.PARTITION).distinct().count()
     hours_read = serving.since(stored, 1772496000123).select(serving.PARTITION).distinct().count()
     assert 0 < hours_read < hours_total
+
+
+def test_newest_window_end_reads_one_hour(spark, scratch):
+    root = data_dir("odd")
+    table = os.path.join(scratch, "serving")
+    rows = jobs.rows_from_topic(spark, root)
+    serving.write_serving(rows, table)
+    assert jobs.newest_window_end(spark, table) == rows.agg(F.max("window_end")).first()[0]
