@@ -61,8 +61,8 @@ def stored_hours(spark: SparkSession, table: str) -> dict[str, int | None]:
     return out
 
 
-def newest_window_end(spark: SparkSession, table: str) -> int | None:
-    """The newest ``window_end`` in a stored table, reading only its newest hour.
+def newest_in_table(spark: SparkSession, table: str, column: str = "window_start") -> int | None:
+    """The largest ``column`` value in the newest hour of a stored table.
 
     The hour folders are listed (one entry per hour) and only the newest
     partition is scanned, instead of the whole table.
@@ -71,10 +71,15 @@ def newest_window_end(spark: SparkSession, table: str) -> int | None:
     if not hours:
         return None
     newest_hour = serving.read_serving(spark, table).where(F.col(serving.PARTITION) == F.lit(max(hours)))
-    value = newest_hour.agg(F.max("window_end")).first()[0]
+    value = newest_hour.agg(F.max(column)).first()[0]
     return None if value is None else int(value)
 
 
+def newest_window_end(spark: SparkSession, table: str) -> int | None:
+    """The end of the newest window in a stored table (see ``newest_in_table``)."""
+    return newest_in_table(spark, table, "window_end")
+
+
 def _drop_expired(spark: SparkSession, table: str, cutoff_ms: int) -> list[str]:
     """Delete the partitions of ``table`` that lie wholly before ``cutoff_ms``.
 
@@ -107,8 +112,8 @@ def apply_serving_retention(
     """
     table = load_serving(spark, root, job_dir(spark, "apply_serving_retention", out, root))
     if as_of_ms is None:
-        newest = serving.read_serving(spark, table).agg(F.max("window_start")).first()[0]
-        as_of_ms = int(newest) if newest is not None else 0
+        newest = newest_in_table(spark, table)
+        as_of_ms = newest if newest is not None else 0
     cutoff = int(as_of_ms) - int(keep_ms)
     _drop_expired(spark, table, cutoff)
     return serving.retained(serving.read_serving(spark, table), as_of_ms, keep_ms).select(*ENRICHED_COLUMNS)
