@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS
+from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS, RETENTION_MS
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
 from clickpulse.operators.publish import enriched_json
 from clickpulse.plans.common import job_dir, write_parquet
+from clickpulse.plans.serving import newest_in_table
 from clickpulse.plans.wire import stage_decoded, typed_rows
 
 
@@ -46,6 +47,11 @@ def end_to_end_dashboard(
     table = os.path.join(folder, "serving")
     serving.write_serving(serving.serving_rows(messages), table, whole=True)
     stored = serving.read_serving(spark, table)
+    if from_ms is None:
+        # The default range, fixed once from the newest hour folder, so each
+        # panel scans only the hours it needs instead of finding it again.
+        newest = newest_in_table(spark, table)
+        from_ms = None if newest is None else newest - RETENTION_MS
     for name, panel in dashboard(stored, from_ms).items():
         panel.write.mode("overwrite").parquet(os.path.join(folder, "panels", name))
     return stored.select(*ENRICHED_COLUMNS)

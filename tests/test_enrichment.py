@@ -106,8 +106,14 @@ def test_end_to_end_equals_enrichment_of_decoded_topics(spark, scratch):
     direct = enrich(*inputs)
     assert e2e.count() == direct.count()
     assert e2e.exceptAll(direct).count() == 0
+    folder = job_dir(spark, "end_to_end_dashboard", scratch, root)
     for panel in ("clicks_by_device", "revenue_by_device", "active_users", "average_latency", "total_processed_spend", "latest_latency"):
-        assert os.path.isdir(os.path.join(job_dir(spark, "end_to_end_dashboard", scratch, root), "panels", panel))
+        assert os.path.isdir(os.path.join(folder, "panels", panel))
+    from clickpulse.operators import panels
+
+    written = spark.read.parquet(os.path.join(folder, "panels", "clicks_by_device"))
+    expected = panels.clicks_by_device(e2e)  # default range: one day before the newest window
+    assert written.count() == expected.count() and written.exceptAll(expected).count() == 0
 
 
 def test_sql_over_views_equals_dataframe_job(spark):
