@@ -53,6 +53,8 @@ def stored_hours(spark: SparkSession, table: str) -> dict[str, int | None]:
     """Partition folder name -> hour value (None for the null partition)."""
     fs, p = filesystem(spark, table)
     out: dict[str, int | None] = {}
+    if not fs.exists(p):
+        return out
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{serving.PARTITION}="):

@@ -124,3 +124,7 @@ def test_newest_window_end_reads_one_hour(spark, scratch):
     rows = jobs.rows_from_topic(spark, root)
     serving.write_serving(rows, table)
     assert jobs.newest_window_end(spark, table) == rows.agg(F.max("window_end")).first()[0]
+
+
+def test_newest_of_a_missing_table_is_none(spark, scratch):
+    assert jobs.newest_in_table(spark, os.path.join(scratch, "nothing-here")) is None
