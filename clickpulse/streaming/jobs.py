@@ -34,8 +34,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _stateful_settings(spark: SparkSession) -> None:
-    """RocksDB state for new checkpoints: state larger than memory spills to local disk."""
+    """RocksDB state for new checkpoints: state larger than memory spills to
+    local disk, and each batch checkpoints only its changes."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def watermarked(spark: SparkSession, root: str, contract: TopicContract, max_files: int | None = None) -> DataFrame:
