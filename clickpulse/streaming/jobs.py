@@ -16,8 +16,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, ENRICHED_SCHEMA, PAYMENTS, READINGS, TopicContract
+from pyspark.sql import types as T
+
+from clickpulse.contracts import (
+    CLICKS,
+    ENRICHED_COLUMNS,
+    ENRICHED_MESSAGE_SCHEMA,
+    ENRICHED_SCHEMA,
+    PAYMENTS,
+    READINGS,
+    TopicContract,
+)
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import serving, windowed
 from clickpulse.operators.enrich import enrich
@@ -25,7 +34,8 @@ from clickpulse.operators.wire import decode_topic
 from clickpulse.plans.common import job_dir
 from clickpulse.plans.end_to_end import dashboard
 from clickpulse.plans.serving import merge_serving, newest_window_end
-from clickpulse.session import path_exists
+from clickpulse.operators.publish import enriched_json
+from clickpulse.session import filesystem, path_exists
 from clickpulse.sources.landed import ENRICHED_MESSAGES, TOPIC_RECORDS, stream_landed, stream_table
 from clickpulse.sources.registry import Registry
 from clickpulse.streaming.watermarks import with_watermark
@@ -203,20 +213,8 @@ def _topic_stream(spark: SparkSession, root: str, contract: TopicContract, out,
     folder = job_dir(spark, f"read_{contract.name}_topic_stream", out, root)
     registry = Registry.load(spark, root)
     table, quarantine = os.path.join(folder, "typed"), os.path.join(folder, "quarantine")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
-        try:
-            ok = decoded.where(F.col("reject_reason").isNull()).select(
-                *contract.field_names, "topic_partition", "topic_offset", "schema_id"
-            )
-            _batch_write(ok, table, batch_id)
-            _batch_write(decoded.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
-        finally:
-            decoded.unpersist()
-
     stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS), registry, contract)
-    _foreach_batch(stream, write, os.path.join(folder, "checkpoint"), trigger)
+    _foreach_batch(stream, _typed_writer(contract, table, quarantine), os.path.join(folder, "checkpoint"), trigger)
     columns = [*contract.field_names, "topic_partition", "topic_offset", "schema_id"]
     return read_sink(spark, table, stream.select(*columns).schema).select(*columns)
 
@@ -324,3 +322,102 @@ def serving_upsert_stream(spark: SparkSession, root: str, out: str | None = None
     stream = stream_table(spark, root, ENRICHED_MESSAGES)
     _foreach_batch(stream, merge, os.path.join(folder, "checkpoint"), trigger)
     return read_sink(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS)
+
+
+def _typed_schema(contract: TopicContract) -> T.StructType:
+    """Columns of a typed topic table written by the decode streams."""
+    return T.StructType(
+        list(contract.payload_schema.fields)
+        + [
+            T.StructField("topic_partition", T.IntegerType(), True),
+            T.StructField("topic_offset", T.LongType(), True),
+            T.StructField("schema_id", T.LongType(), True),
+            T.StructField("batch_id", T.LongType(), True),
+        ]
+    )
+
+
+def _typed_writer(contract: TopicContract, table: str, quarantine: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.persist()
+        try:
+            ok = decoded.where(F.col("reject_reason").isNull()).select(
+                *contract.field_names, "topic_partition", "topic_offset", "schema_id"
+            )
+            _batch_write(ok, table, batch_id)
+            _batch_write(decoded.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
+        finally:
+            decoded.unpersist()
+
+    return write
+
+
+def _publish_writer(topic: str):
+    """foreachBatch writer: enriched rows as JSON messages on a Parquet topic.
+
+    Messages of one micro-batch share its batch id as their offset, so a
+    later batch's message for the same window and user sorts after it, and a
+    replayed batch replaces its own files.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        messages = enriched_json(batch).select(
+            F.lit(0).alias("topic_partition"),
+            F.lit(batch_id).cast("long").alias("topic_offset"),
+            "msg_value",
+            F.current_timestamp().alias("arrived_at"),
+        )
+        _batch_write(messages, topic, batch_id)
+
+    return write
+
+
+def end_to_end_stream(
+    spark: SparkSession,
+    root: str,
+    lookback_ms: int = 5 * 60 * 1000,
+    out: str | None = None,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Encoded topics to dashboard numbers, continuously.
+
+    Three decode streams write typed tables (and quarantines); the
+    enrichment stream reads those tables, watermarks them and publishes each
+    closed window's rows as JSON messages; the serving stream loads the
+    messages into the hour-partitioned table and refreshes the six panels
+    after each append. Each stage has its own checkpoint, so any of them can
+    stop and resume without losing or repeating rows. With the default
+    one-shot trigger the stages run in order; with a processing-time
+    trigger they run side by side. Returns the serving table's rows.
+    """
+    _stateful_settings(spark)
+    folder = job_dir(spark, "end_to_end_stream", out, root)
+    checkpoints = os.path.join(folder, "checkpoints")
+    registry = Registry.load(spark, root)
+    typed = {}
+    for c in (CLICKS, PAYMENTS, READINGS):
+        table = os.path.join(folder, "typed", c.name)
+        fs, path = filesystem(spark, table)
+        fs.mkdirs(path)
+        stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS), registry, c)
+        writer = _typed_writer(c, table, os.path.join(folder, "quarantine", c.name))
+        _foreach_batch(stream, writer, os.path.join(checkpoints, f"decode_{c.name}"), trigger)
+        typed[c] = with_watermark(only_valid(spark.readStream.schema(_typed_schema(c)).parquet(table), c), c)
+
+    topic = os.path.join(folder, "enriched_topic")
+    fs, path = filesystem(spark, topic)
+    fs.mkdirs(path)
+    enriched = enrich(typed[CLICKS], typed[PAYMENTS], typed[READINGS])
+    _foreach_batch(enriched, _publish_writer(topic), os.path.join(checkpoints, "enrich"), trigger)
+
+    table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine", "enriched")
+    messages = spark.readStream.schema(ENRICHED_MESSAGE_SCHEMA).parquet(topic)
+
+    def refresh(stored: DataFrame, batch_id: int) -> None:
+        newest = newest_window_end(spark, table)
+        if newest is not None:
+            for name, panel in dashboard(stored, newest - int(lookback_ms)).items():
+                panel.write.mode("overwrite").parquet(os.path.join(folder, "panels", name))
+
+    _foreach_batch(messages, _ingest_batch(table, quarantine, refresh), os.path.join(checkpoints, "serving"), trigger)
+    return read_sink(spark, table, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)

@@ -218,3 +218,17 @@ def test_upsert_stream_equals_one_pass(spark, scratch):
     once = serving_ops.latest_per_key(serving_jobs.rows_from_topic(spark, root, keep_arrival=True)).select(*streamed.columns)
     assert streamed.count() == once.count()
     assert streamed.exceptAll(once).count() == 0
+
+
+def test_end_to_end_stream_emits_final_rows_of_the_batch_result(spark, scratch):
+    from clickpulse.plans import end_to_end
+
+    root = data_dir("odd")
+    folder = _copy_tables(root, os.path.join(scratch, "data"), ("topic_records", "schema_registry"))
+    streamed = jobs.end_to_end_stream(spark, folder, out=scratch)
+    batch = end_to_end.end_to_end_dashboard(spark, root, out=scratch)
+    n = streamed.count()
+    assert 0.9 * batch.count() <= n <= batch.count()
+    assert streamed.exceptAll(batch).count() == 0  # every emitted row is final
+    again = jobs.end_to_end_stream(spark, folder, out=scratch)
+    assert again.count() == n  # a restart repeats nothing
