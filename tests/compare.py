@@ -22,7 +22,9 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+        path = os.path.join(root, t + ".parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.sql(sql).df()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -69,3 +70,46 @@ def test_enrichment_counts_every_valid_click_once(spark, rows):
         devices = [d for u, d, t in valid if u == r.user_id and t - t % 300000 == r.window_start]
         assert r.device_type == max(devices)
         assert r.total_spend == 0.0 and r.avg_latency_ms == 0.0
+
+
+# JSON values of every kind a producer might send for a serving field.
+json_values = st.one_of(
+    st.integers(min_value=-(2**63), max_value=2**63 - 1).map(str),
+    st.integers(min_value=2**63, max_value=2**70).map(str),
+    st.floats(allow_nan=False, allow_infinity=False).map(repr),
+    st.sampled_from(["1.0", "1e3", "-0", "0", "true", "null", "[1]", '{"x": 1}', '"12"', '"abc"', '"t\\u00e9"']),
+    texts.map(lambda t: json.dumps(t)),
+)
+FIELDS = ["window_start", "window_end", "user_id", "device_type", "click_count", "total_spend", "avg_latency_ms"]
+
+
+@st.composite
+def messages(draw):
+    if draw(st.integers(0, 9)) == 0:  # made-up broken texts
+        return draw(st.sampled_from(["", "{", '{"window_start": 1', "[1, 2]", "5", '"s"', "null", "  {}  "]))
+    keys = draw(st.lists(st.sampled_from(FIELDS + ["extra"]), unique=True))
+    return "{" + ", ".join(f'"{k}": {draw(json_values)}' for k in keys) + "}"
+
+
+@SETTINGS
+@given(st.lists(messages(), min_size=1, max_size=40))
+def test_json_typing_matches_reference_sql(spark, tmp_path_factory, texts_):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from clickpulse.plans import reference_sql
+    from clickpulse.plans import serving as serving_jobs
+    from tests.compare import assert_same, duck
+
+    root = tmp_path_factory.mktemp("json")
+    table = pa.table(
+        {
+            "topic_partition": pa.array([0] * len(texts_), pa.int32()),
+            "topic_offset": pa.array(range(len(texts_)), pa.int64()),
+            "msg_value": pa.array(texts_, pa.string()),
+            "arrived_at": pa.array([0] * len(texts_), pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, root / "enriched_messages.parquet")
+    actual = serving_jobs.read_enriched_json(spark, str(root)).toPandas()
+    assert_same(actual, duck(str(root), reference_sql()["read_enriched_json"]))
