@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
 from clickpulse.functions.avro import framed_record
+from clickpulse.operators import wire as wire_ops
 from clickpulse.plans import wire
+from clickpulse.sources.registry import Registry
 from clickpulse.sources.landed import read_landed
 from tests.conftest import data_dir
 
@@ -198,3 +200,47 @@ def test_decode_job_stores_typed_rows_and_quarantine(spark, scratch):
     clicks = wire.typed_rows(stored, CLICKS).count()
     assert clicks == ((result.topic == "web.clicks") & result.reject_reason.isna()).sum()
     assert wire.quarantine(stored).count() == result.reject_reason.notna().sum()
+
+
+def _mutations():
+    """Made-up wire messages: valid payment bodies, cut, corrupted or re-framed."""
+    from hypothesis import strategies as st
+
+    body = bytes.fromhex(T1_HEX)[5:]
+    return st.tuples(
+        st.sampled_from(["shop.payments", "web.clicks", "ops.server-metrics"]),
+        st.sampled_from([0, 1]),  # magic byte
+        st.sampled_from([3, 5, 7, 8, 99, 2**32 - 1]),  # schema id
+        st.integers(min_value=0, max_value=len(body) + 2),  # cut point
+        st.binary(max_size=4),  # junk appended or inserted
+        st.booleans(),
+    ).map(
+        lambda t: (
+            t[0],
+            (bytes([t[1]]) + t[2].to_bytes(4, "big") + (body[: t[3]] + t[4] if t[5] else body[: t[3]]))
+            if t[3] or t[5]
+            else t[4],
+        )
+    )
+
+
+def test_random_frames_classify_like_brute_force(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    registry = _registry(data_dir("odd"))
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(_mutations(), min_size=1, max_size=60))
+    def check(messages):
+        frame = spark.createDataFrame(
+            [(t, 0, i, v, None) for i, (t, v) in enumerate(messages)],
+            "topic string, topic_partition int, topic_offset long, msg_value binary, arrived_at timestamp",
+        )
+        reg = Registry.load(spark, data_dir("odd"))
+        out = wire_ops.decode_messages(wire_ops.classify_headers(frame, reg), reg, []).orderBy("topic_offset").collect()
+        for (topic, value), row in zip(messages, out):
+            sid, reason, _ = brute_force_classify(topic, value, registry)
+            assert (row.schema_id, row.reject_reason) == (sid, reason), (topic, value.hex())
+
+    check()
