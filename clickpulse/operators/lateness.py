@@ -13,9 +13,9 @@ running watermark is computed over slices (one row per stream and slice,
 bounded by the time span, not the data volume) and joined back to the rows.
 The running maximum is taken in two levels, so no task holds a whole
 stream's history: slices are grouped into blocks of ``block`` slices, a
-running maximum over block maxima (one row per block) carries the history,
-and a running maximum within each block, partitioned by block, adds the
-recent slices.
+running maximum over block maxima (one row per block, a few thousand per
+year of hours) carries the history, and a running maximum within each
+block, partitioned by block, adds the recent slices.
 """
 
 from __future__ import annotations
@@ -45,25 +45,27 @@ BLOCK_SLICES = 3600
 
 def watermark_by_slice(timed: DataFrame, contracts: list[TopicContract], block: int = BLOCK_SLICES) -> DataFrame:
     """slice -> watermark (epoch ms) in force while that slice is processed."""
-    newest = timed.groupBy("source", "slice").agg(F.max("event_ms").alias("newest"))
-    slices = newest.select("slice").distinct()
-    # Every stream's running maximum is needed at every slice of the query.
-    timeline = (
-        union_all(
-            [slices.select(F.lit(c.name).alias("source"), "slice", F.lit(c.delay_ms).alias("delay_ms")) for c in contracts]
-        )
-        .join(newest, ["source", "slice"], "left")
+    # One row per slice, with each stream's newest event time in its own column.
+    newest = {c.name: f"newest_{i}" for i, c in enumerate(contracts)}
+    per_slice = (
+        timed.groupBy("slice")
+        .agg(*[F.max(F.when(F.col("source") == c.name, F.col("event_ms"))).alias(newest[c.name]) for c in contracts])
         .withColumn("block", F.floor(F.col("slice") / F.lit(block)))
     )
-    # History before each block: running maximum over one row per block.
-    blocks = timeline.groupBy("source", "block").agg(F.max("newest").alias("block_max"))
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    history = blocks.select("source", "block", F.max("block_max").over(earlier).alias("before_block"))
-    # Recent slices: running maximum inside the block, one task per block.
-    inside = Window.partitionBy("source", "block").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = timeline.withColumn("in_block", F.max("newest").over(inside)).join(history, ["source", "block"])
-    per_source = per_slice.withColumn("wm", F.greatest("before_block", "in_block") - F.col("delay_ms"))
-    return per_source.groupBy("slice").agg(F.min("wm").alias("watermark"))
+    # History before each block: running maxima over one row per block.
+    blocks = per_slice.groupBy("block").agg(*[F.max(n).alias(n) for n in newest.values()])
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    history = blocks.select("block", *[F.max(n).over(earlier).alias(f"{n}_before") for n in newest.values()])
+    # Recent slices: running maxima inside the block, one task per block.
+    inside = Window.partitionBy("block").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    running = per_slice.select(
+        "slice", "block", *[F.max(n).over(inside).alias(f"{n}_inside") for n in newest.values()]
+    ).join(history, "block")
+    # A stream that has sent nothing yet holds nothing back (least skips nulls).
+    marks = [
+        F.greatest(f"{newest[c.name]}_before", f"{newest[c.name]}_inside") - F.lit(c.delay_ms) for c in contracts
+    ]
+    return running.select("slice", (F.least(*marks) if len(marks) > 1 else marks[0]).alias("watermark"))
 
 
 def late_event_drops(
