@@ -6,7 +6,9 @@ tied to that checkpoint, so a stopped or failed job resumes after the last
 committed micro-batch without losing or repeating output. The job
 functions run until the input available at start is processed
 (``availableNow``) and return the sink's contents; ``trigger`` can be set
-to a processing-time interval for an always-on deployment.
+to a processing-time interval for an always-on deployment, and
+``max_files`` bounds the files a micro-batch takes, so replaying a large
+backlog runs as a series of bounded batches instead of one huge one.
 """
 
 from __future__ import annotations
@@ -112,34 +114,38 @@ def record_progress(spark: SparkSession, query, path: str) -> DataFrame:
     return read_sink(spark, path, frame.schema)
 
 
-def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFrame], job: str, out, trigger):
+def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFrame], job: str, out, trigger, max_files=None):
     _stateful_settings(spark)
     folder = job_dir(spark, job, out, root)
     sink = os.path.join(folder, "sink")
-    stream = view(watermarked(spark, root, contract))
+    stream = view(watermarked(spark, root, contract, max_files))
     query = append_parquet(stream, sink, os.path.join(folder, "checkpoint"), trigger)
     record_progress(spark, query, os.path.join(folder, "progress"))
     return read_sink(spark, sink, stream.schema)
 
 
-def windowed_clicks_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+def windowed_clicks_stream(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
+):
     """Clicks per window and user, appended as each window closes (5 s watermark)."""
-    return _windowed_stream(spark, root, CLICKS, windowed.windowed_clicks, "windowed_clicks_stream", out, trigger)
+    return _windowed_stream(spark, root, CLICKS, windowed.windowed_clicks, "windowed_clicks_stream", out, trigger, max_files)
 
 
-def windowed_payments_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+def windowed_payments_stream(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
+):
     """Spend per window and user, appended as each window closes (5 s watermark)."""
     return _windowed_stream(
-        spark, root, PAYMENTS, windowed.windowed_payments, "windowed_payments_stream", out, trigger
+        spark, root, PAYMENTS, windowed.windowed_payments, "windowed_payments_stream", out, trigger, max_files
     )
 
 
 def windowed_server_latency_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
 ):
     """Mean latency per window and server, appended as each window closes (10 s watermark)."""
     return _windowed_stream(
-        spark, root, READINGS, windowed.windowed_server_latency, "windowed_server_latency_stream", out, trigger
+        spark, root, READINGS, windowed.windowed_server_latency, "windowed_server_latency_stream", out, trigger, max_files
     )
 
 
@@ -151,6 +157,7 @@ def enrichment_stream(spark: SparkSession, root: str, max_files: int | None = No
 def enrich_events_stream(
     spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, sink: str | None = None,
     checkpoint: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Run the enrichment continuously; each window's rows are appended once it closes.
 
@@ -162,14 +169,19 @@ def enrich_events_stream(
     folder = job_dir(spark, "enrich_events_stream", out, root)
     sink = sink or os.path.join(folder, "sink")
     checkpoint = checkpoint or os.path.join(folder, "checkpoint")
-    stream = enrichment_stream(spark, root)
+    stream = enrichment_stream(spark, root, max_files)
     query = append_parquet(stream, sink, checkpoint, trigger)
     record_progress(spark, query, os.path.join(os.path.dirname(checkpoint.rstrip("/")), "progress"))
     return read_sink(spark, sink, stream.schema).select(*ENRICHED_COLUMNS)
 
 
 def replay_enrichment(
-    spark: SparkSession, root: str, mode: str = "resume", out: str | None = None, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    mode: str = "resume",
+    out: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Restart the continuous enrichment.
 
@@ -189,7 +201,7 @@ def replay_enrichment(
         sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
     else:
         raise ValueError("mode must be 'resume' or 'replay'")
-    return enrich_events_stream(spark, root, out, trigger, sink=sink, checkpoint=checkpoint)
+    return enrich_events_stream(spark, root, out, trigger, sink=sink, checkpoint=checkpoint, max_files=max_files)
 
 
 def _foreach_batch(stream: DataFrame, fn, checkpoint: str, trigger: dict | None = None):
@@ -209,31 +221,35 @@ def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] |
     )
 
 
-def _topic_stream(spark: SparkSession, root: str, contract: TopicContract, out, trigger):
+def _topic_stream(spark: SparkSession, root: str, contract: TopicContract, out, trigger, max_files=None):
     folder = job_dir(spark, f"read_{contract.name}_topic_stream", out, root)
     registry = Registry.load(spark, root)
     table, quarantine = os.path.join(folder, "typed"), os.path.join(folder, "quarantine")
-    stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS), registry, contract)
+    stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS, max_files), registry, contract)
     _foreach_batch(stream, _typed_writer(contract, table, quarantine), os.path.join(folder, "checkpoint"), trigger)
     columns = [*contract.field_names, "topic_partition", "topic_offset", "schema_id"]
     return read_sink(spark, table, stream.select(*columns).schema).select(*columns)
 
 
-def read_click_topic_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+def read_click_topic_stream(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
+):
     """Decode the click topic continuously into a typed table (exactly once per message)."""
-    return _topic_stream(spark, root, CLICKS, out, trigger)
+    return _topic_stream(spark, root, CLICKS, out, trigger, max_files)
 
 
-def read_payment_topic_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+def read_payment_topic_stream(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
+):
     """Decode the payment topic continuously into a typed table (exactly once per message)."""
-    return _topic_stream(spark, root, PAYMENTS, out, trigger)
+    return _topic_stream(spark, root, PAYMENTS, out, trigger, max_files)
 
 
 def read_server_metric_topic_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
 ):
     """Decode the server metric topic continuously into a typed table (exactly once per message)."""
-    return _topic_stream(spark, root, READINGS, out, trigger)
+    return _topic_stream(spark, root, READINGS, out, trigger, max_files)
 
 
 def _ingest_batch(table: str, quarantine: str, after: Callable[[DataFrame, int], None] | None = None):
@@ -251,7 +267,9 @@ def _ingest_batch(table: str, quarantine: str, after: Callable[[DataFrame, int],
     return write
 
 
-def serving_ingest_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+def serving_ingest_stream(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
+):
     """Load the enriched topic continuously into the hour-partitioned serving table.
 
     Each micro-batch is written under (window_hour, batch_id) with dynamic
@@ -260,7 +278,7 @@ def serving_ingest_stream(spark: SparkSession, root: str, out: str | None = None
     """
     folder = job_dir(spark, "serving_ingest_stream", out, root)
     table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine")
-    stream = stream_table(spark, root, ENRICHED_MESSAGES)
+    stream = stream_table(spark, root, ENRICHED_MESSAGES, max_files)
     _foreach_batch(stream, _ingest_batch(table, quarantine), os.path.join(folder, "checkpoint"), trigger)
     return read_sink(spark, table, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
@@ -271,6 +289,7 @@ def refresh_panels(
     lookback_ms: int = 5 * 60 * 1000,
     out: str | None = None,
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """After each append to the serving table, recompute the six dashboard panels.
 
@@ -297,13 +316,15 @@ def refresh_panels(
         frame = spark.createDataFrame(entries, "batch_id long, as_of_ms long, from_ms long, panel string, rows long")
         _batch_write(frame.drop("batch_id"), log, batch_id)
 
-    stream = stream_table(spark, root, ENRICHED_MESSAGES)
+    stream = stream_table(spark, root, ENRICHED_MESSAGES, max_files)
     _foreach_batch(stream, _ingest_batch(table, quarantine, refresh), os.path.join(folder, "checkpoint"), trigger)
     schema = "batch_id long, as_of_ms long, from_ms long, panel string, rows long"
     return read_sink(spark, log, schema).select("batch_id", "as_of_ms", "from_ms", "panel", "rows")
 
 
-def serving_upsert_stream(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None):
+def serving_upsert_stream(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
+):
     """Keep an upserted serving table current: one row per window and user, latest arrival.
 
     Each micro-batch of enriched messages is merged into the table: only
@@ -319,7 +340,7 @@ def serving_upsert_stream(spark: SparkSession, root: str, out: str | None = None
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_serving(batch.sparkSession, table, serving.serving_rows(batch, keep_arrival=True), staging)
 
-    stream = stream_table(spark, root, ENRICHED_MESSAGES)
+    stream = stream_table(spark, root, ENRICHED_MESSAGES, max_files)
     _foreach_batch(stream, merge, os.path.join(folder, "checkpoint"), trigger)
     return read_sink(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS)
 
@@ -378,6 +399,7 @@ def end_to_end_stream(
     lookback_ms: int = 5 * 60 * 1000,
     out: str | None = None,
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Encoded topics to dashboard numbers, continuously.
 
@@ -399,7 +421,7 @@ def end_to_end_stream(
         table = os.path.join(folder, "typed", c.name)
         fs, path = filesystem(spark, table)
         fs.mkdirs(path)
-        stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS), registry, c)
+        stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS, max_files), registry, c)
         writer = _typed_writer(c, table, os.path.join(folder, "quarantine", c.name))
         _foreach_batch(stream, writer, os.path.join(checkpoints, f"decode_{c.name}"), trigger)
         typed[c] = with_watermark(only_valid(spark.readStream.schema(_typed_schema(c)).parquet(table), c), c)

@@ -232,3 +232,20 @@ def test_end_to_end_stream_emits_final_rows_of_the_batch_result(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0  # every emitted row is final
     again = jobs.end_to_end_stream(spark, folder, out=scratch)
     assert again.count() == n  # a restart repeats nothing
+
+
+def test_max_files_bounds_each_micro_batch(spark, scratch):
+    from clickpulse.plans.common import job_dir
+
+    root = data_dir("sf0.001")
+    folder = os.path.join(scratch, "data")
+    os.makedirs(os.path.join(folder, "click_log.parquet"))
+    table = pq.read_table(os.path.join(root, "click_log.parquet"))
+    third = table.num_rows // 3
+    for i in range(3):
+        part = table.slice(i * third, third if i < 2 else table.num_rows - 2 * third)
+        pq.write_table(part, os.path.join(folder, "click_log.parquet", f"part-{i}.parquet"))
+    out = jobs.windowed_clicks_stream(spark, folder, out=scratch, max_files=1)
+    progress = spark.read.parquet(os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
+    assert progress.where("input_rows > 0").count() == 3
+    assert out.count() > 0
