@@ -155,7 +155,11 @@ def enrichment_stream(spark: SparkSession, root: str, max_files: int | None = No
 
 
 def enrich_events_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, sink: str | None = None,
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    trigger: dict | None = None,
+    sink: str | None = None,
     checkpoint: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
