@@ -32,7 +32,6 @@ SAMPLE_PER_LANGUAGE = 2000
 SAMPLE = 40_000
 
 UNKNOWN = "und"
-_PREDICTED = "doc_id long, held_out boolean, lang_pred string, score double"
 
 
 def window_bytes(text: str | None) -> np.ndarray:
@@ -152,43 +151,41 @@ def train_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, mo
     return net
 
 
-def _predict(net: ByteConvNet | None, most: int = 1024):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            languages, scores = [], []
-            if net is not None and len(batch):
-                windows = [window_bytes(t) for t in batch["text"]]
-                counts = np.array([len(w) for w in windows])
-                rows = np.concatenate(windows)
-                found = np.concatenate([net.probabilities(rows[a : a + most]) for a in range(0, len(rows), most)])
-                means = np.add.reduceat(found, np.cumsum(counts) - counts, axis=0) / counts[:, None]
-                languages = np.array(net.languages, object)[means.argmax(axis=1)]
-                scores = means.max(axis=1).clip(0, 1).astype(float)
-            known = batch["lettered"].to_numpy(bool) & (net is not None)
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
-                    "lang_pred": np.where(known, languages, UNKNOWN) if known.any() else UNKNOWN,
-                    "score": np.where(known, scores, 0.0) if known.any() else 0.0,
-                }
-            )
-
-    return run
+def predicted(net: ByteConvNet | None, text: Column, most: int = 1024) -> Column:
+    """A text's language as a struct of ``lang`` and ``score``, the mean probability.
+
+    A text that is null or has no letter gets ``und`` and 0. ``most``
+    windows go through the network at a time.
+    """
+
+    @F.pandas_udf("lang string, score double")
+    def network(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            if net is None or texts.empty:
+                yield pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+                continue
+            windows = [window_bytes(t) for t in texts]
+            counts = np.array([len(w) for w in windows])
+            rows = np.concatenate(windows)
+            found = np.concatenate([net.probabilities(rows[a : a + most]) for a in range(0, len(rows), most)])
+            means = np.add.reduceat(found, np.cumsum(counts) - counts, axis=0) / counts[:, None]
+            languages = np.array(net.languages, object)[means.argmax(axis=1)]
+            yield pd.DataFrame({"lang": languages, "score": means.max(axis=1).clip(0, 1).astype(float)})
+
+    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    return F.when(lettered, network(text)).otherwise(unknown)
 
 
 def identify(docs: DataFrame, net: ByteConvNet | None) -> DataFrame:
     """Language of every text (``doc_id``, ``text``), from the text alone.
 
-    Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, the mean
-    probability. A text that is null or has no letter gets ``und`` and 0.
+    Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``; see ``predicted``.
     """
-    return docs.select(
-        "doc_id",
-        held_out(F.col("doc_id")).alias("held_out"),
-        "text",
-        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
-    ).mapInPandas(_predict(net), _PREDICTED)
+    found = docs.select("doc_id", predicted(net, F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
