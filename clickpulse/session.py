@@ -9,6 +9,7 @@ here, so a lost executor or a restarted job finds the same files.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def workspace(spark: SparkSession, *parts: str, root: str | None = None) -> str:
     """A folder for tables a job writes, below ``root`` or the checkpoint folder.
 
-    Raises when neither is given, rather than falling back to a folder that
-    only one machine can see.
+    A local session without either gets a temporary folder. On a cluster this
+    raises instead, as executors don't see each other's temporary folders.
     """
     base = root or checkpoint_root(spark)
+    if not base and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+        base = checkpoint_root(spark)
     if not base:
         raise ValueError(
             "no output location: pass root= or set spark.checkpoint.dir "

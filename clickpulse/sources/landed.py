@@ -2,7 +2,8 @@
 
 Schemas are declared, never inferred, so a batch scan and a streaming scan
 of the same folder agree, and Catalyst can prune columns and push filters
-into the Parquet reader.
+into the Parquet reader. Reading a table also applies the session settings
+that the jobs rely on.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from clickpulse.contracts import (
     TOPIC_RECORD_SCHEMA,
     TopicContract,
 )
-from clickpulse.session import table_path
+from clickpulse.session import configure, table_path
 
 ENRICHED_MESSAGES = "enriched_messages"
 TOPIC_RECORDS = "topic_records"
@@ -33,7 +34,7 @@ _SCHEMAS = {
 
 def read_landed(spark: SparkSession, root: str, contract: TopicContract) -> DataFrame:
     """Batch scan of one landed topic table below ``root``."""
-    return spark.read.schema(contract.landed_schema).parquet(table_path(root, contract.name))
+    return configure(spark).read.schema(contract.landed_schema).parquet(table_path(root, contract.name))
 
 
 def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> DataFrame:
@@ -43,7 +44,7 @@ def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> Da
     later become later micro-batches. A table stored as a single file is
     streamed by watching its parent folder for that file name only.
     """
-    reader = spark.readStream.schema(schema)
+    reader = configure(spark).readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
@@ -75,7 +76,7 @@ def read_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of the encoded topics, the enriched topic or the registry."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
+    return configure(spark).read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
