@@ -19,6 +19,8 @@ BROADCAST_ROWS = 20_000
 # Rows that one window partition of a distributed running total should hold.
 ROWS_PER_CELL = 20_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
@@ -29,10 +31,17 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that every executor can reach, so a
     lost executor costs only its own tasks and nothing is computed twice.
+    The shuffle files behind the table are of no more use and go at once.
     """
-    path = workspace(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = workspace(spark, "llm", f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small(df: DataFrame) -> DataFrame:
