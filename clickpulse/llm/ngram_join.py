@@ -13,7 +13,9 @@ Groups of copies don't become all their pairs. Texts with equal sets are
 compared once. Of texts that share an n-gram, each is first compared with
 the one that has the fewest n-grams of its own, mostly their origin. Pairs
 are listed only across the groups that these links leave apart, and only
-where the n-grams that nobody else has leave room for a link.
+where a link is still possible: n-grams that nobody else has can't overlap,
+and two texts that differ from one origin in their own ways differ from each
+other by both ways.
 """
 
 from __future__ import annotations
@@ -189,8 +191,8 @@ def _can_link(overlap: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= (F.col("n") + F.col("m")) * percent
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``n``, ``b``, ``m``) that link, by overlaps counted per fragment."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Add ``overlap`` to ``pairs`` (``a``, ``n``, ``b``, ``m``), counted per fragment; pairs without any go."""
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("b_grams"))
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -199,8 +201,6 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
         .join(right, ["b", "fragment"])
         .groupBy("a", "b", "n", "m")
         .agg(F.sum(overlap).alias("overlap"))
-        .filter(_can_link(F.col("overlap"), percent))
-        .select("a", "b")
     )
 
 
@@ -254,29 +254,46 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .select("a", "n", "b", "m")
         .distinct()
     )
-    links = materialise(_linked(near, kept, percent), "near-links")
+    near = materialise(_overlaps(near, kept), "near-overlaps")
+    linked = _can_link(F.col("overlap"), percent)
+    links = near.filter(linked).select("a", "b")
     groups = materialise(components(links), "near-groups")
-
-    placed = shown.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "gram", "doc_id", "n", "common", F.coalesce("component", "doc_id").alias("group")
+    # Every text's closest origin, and in how many n-grams they differ.
+    apart = (F.col("n") + F.col("m") - 2 * F.col("overlap")).alias("apart")
+    origins = near.groupBy("b").agg(F.max(F.struct("overlap", -F.col("a"), F.col("a").alias("origin"), apart)).alias("o"))
+
+    placed = (
+        shown.join(groups, F.col("doc_id") == F.col("node"), "left")
+        .join(origins, F.col("doc_id") == F.col("b"), "left")
+        .select(
+            "gram",
+            "doc_id",
+            "n",
+            "common",
+            F.coalesce("component", "doc_id").alias("group"),
+            F.coalesce("o.origin", "doc_id").alias("origin"),
+            F.coalesce("o.apart", F.lit(0)).alias("apart"),
+        )
     )
     apart = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("gram")
     placed = materialise(placed.join(apart, "gram"), "open-postings")
+    own_ways = F.greatest(F.lit(0), F.col("apart") - F.col("n") + F.col("common"))
+    placed = placed.withColumn("shareable", own_ways)
+    # Differences from a common origin that both must have for a link.
+    needed = F.col("x.apart") + F.col("y.apart") - (F.col("x.n") + F.col("y.n")) * ((100 - percent) / (100 + percent)) - 1e-6
+    possible = (F.col("x.origin") != F.col("y.origin")) | (2 * F.least("x.shareable", "y.shareable") >= needed)
+    enough_common = F.least("x.common", "y.common") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
     far = (
-        placed.select("gram", F.col("doc_id").alias("a"), "n", "common", "group")
-        .join(
-            placed.select(
-                "gram", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("common").alias("other"), F.col("group").alias("other_group")
-            ),
-            "gram",
-        )
-        .filter("a < b and group <> other_group")
-        .filter(room)
-        .select("a", "n", "b", "m")
+        placed.alias("x")
+        .join(placed.alias("y"), F.col("x.gram") == F.col("y.gram"))
+        .filter((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")))
+        .filter(enough_common & possible)
+        .select(F.col("x.doc_id").alias("a"), F.col("x.n").alias("n"), F.col("y.doc_id").alias("b"), F.col("y.n").alias("m"))
         .distinct()
     )
+    far = _overlaps(far, kept).filter(linked).select("a", "b")
     equal = sets.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    groups = components(links.unionByName(_linked(far, kept, percent)).unionByName(equal))
+    groups = components(links.unionByName(far).unionByName(equal))
     return sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
