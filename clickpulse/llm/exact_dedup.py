@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import materialise
 from clickpulse.session import filesystem, table_path, workspace
 
+# A run ends with its input, so no task keeps its part of the state open.
 _STATE_CONF = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 

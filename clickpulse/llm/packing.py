@@ -21,7 +21,6 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,53 +34,38 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, row long, piece int, start long, length long, ids_crc32 long"
-# White space that isn't one plain space or line break before other text.
-_UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]")
-_KNOWN_WORDS = 400_000
+# How the byte-level vocabulary splits a text before it merges bytes.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class WordTokenizer:
-    """A byte-level BPE tokenizer that remembers the words it has seen.
+class ByteTokenizer:
+    """Token ids of a byte-level BPE vocabulary, given as a file of the tokenizers library.
 
-    Such tokenizers never join characters across the space before a word, so
-    a text's ids are those of its words in a row. Texts with unusual white
-    space or special tokens are tokenized whole.
+    Its merges run in tiktoken, which takes a quarter of the time for the
+    same ids. Texts that hold a special token's string are left to the
+    tokenizers library, which knows such tokens.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = re.compile("|".join(map(re.escape, added)) if added else r"(?!)")
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of every text, without special tokens around it."""
-        split: list[list[str] | None] = []
-        for text in texts:
-            if _UNUSUAL_SPACE.search(text) or self.special.search(text):
-                split.append(None)
-            else:
-                words = text.replace("\n", " \n").split(" ")
-                # The first word has no space before it; no other word begins with this mark.
-                words[0] = "\0" + words[0]
-                split.append(words)
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(filter(None, split))).difference(self.known))
-        spaced = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in new]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(spaced, add_special_tokens=False)), strict=True))
-        find = self.known.__getitem__
-        return [
-            np.array(
-                self.tokenizer.encode(text, add_special_tokens=False).ids
-                if words is None
-                else list(chain.from_iterable(map(find, words))),
-                np.uint32,
-            )
-            for text, words in zip(texts, split, strict=True)
-        ]
+        # The vocabulary writes bytes as printable characters; those that aren't printable come after 255.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in vocabulary.items() if t not in added}
+        self.merges = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, without any around it."""
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.merges.encode_ordinary(text), np.uint32)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
@@ -93,13 +77,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokenizer(tokenizer)
+        tokens = ByteTokenizer(tokenizer)
         for batch in batches:
             out: list[list] = [[] for _ in range(6)]
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for doc, row, ids in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), words.encode(texts), strict=True):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            for doc, row, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
+                ids = np.append(tokens.encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 first = len(ids) % size or size
                 starts = [0, *range(first, len(ids), size)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
