@@ -28,13 +28,14 @@ PASSAGE_WORDS = 40
 # Share of repeated words from which a document counts as a copy.
 COPY_SHARE = 0.8
 
-_LINE_END = r"(?<=[.,;:!?][ \n]|[^.,;:!?]\n|[。！？，、；：])"
+_STOPS = r".,;:!?\n。！？，、；："
+_LINE = f"[^{_STOPS}]*+[{_STOPS}]++ ?|[^{_STOPS}]++"
 _KEY = ["doc_id", "version"]
 
 
 def line_chunks(text: Column) -> Column:
-    """The chunks of a text in order; joined, they give the text again."""
-    lines = F.split(text, _LINE_END)
+    """The chunks of a text that isn't empty, in order; joined, they give the text again."""
+    lines = F.regexp_extract_all(text, F.lit(_LINE), F.lit(0))
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
 
     def chunks(both: Column) -> Column:
@@ -95,11 +96,24 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         .filter("keeper < last")
         .select("hash", "keeper")
     )
+    found = materialise(pieces.join(shared, "hash"), "shared-chunks")
+    again = F.col("doc_id") != F.col("keeper")
+    sizes = pieces.groupBy(*_KEY).agg(F.sum("words").alias("all_words"))
+    partly = (
+        found.filter(again)
+        .groupBy(*_KEY)
+        .agg(F.sum("words").alias("repeated"))
+        .join(sizes, _KEY)
+        .filter((F.col("repeated") >= least / 4) & (F.col("repeated") < F.col("all_words") * copy_share))
+        .select(*_KEY)
+    )
+    copied = materialise(found.filter(again).join(partly, _KEY), "copied-chunks")
+    kept = found.filter(~again).join(copied.select("hash").distinct(), "hash")
     hit = F.struct("k", "hash", "keeper")
-    found = pieces.join(shared, "hash").groupBy(*_KEY).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    found = copied.unionByName(kept).groupBy(*_KEY).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     chunked = texts.join(found, _KEY).select(*_KEY, "hits", line_chunks(F.col("text")).alias("chunks"))
     candidates = materialise(
-        chunked.select(*_KEY, F.size("chunks").alias("chunk_count"), "chunks", F.explode("hits").alias("hit")).select(
+        chunked.select(*_KEY, "chunks", F.explode("hits").alias("hit")).select(
             *_KEY,
             "hit.*",
             F.get("chunks", F.col("hit.k")).alias("text"),
@@ -129,15 +143,11 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         .agg(F.sum("words").alias("words"), F.min(F.struct("k", "left")).alias("from"), F.max(F.struct("k", "right")).alias("to"))
         .withColumn("words", F.col("words") + _words(F.col("from.left")) + _words(F.col("to.right")) - 2)
     )
-    whole = pieces.groupBy(*_KEY).agg(F.sum("words").alias("all_words"))
     span = F.struct(F.col("from.k").alias("first"), F.col("to.k").alias("last"), F.length("from.left").alias("left"), F.length("to.right").alias("right"))
     return (
-        spans.groupBy(*_KEY)
-        .agg(F.sum("words").alias("repeated"), F.sort_array(F.collect_list(F.when(F.col("words") >= least, span))).alias("spans"))
-        .filter(F.size("spans") > 0)
-        .join(whole, _KEY)
-        .filter(F.col("repeated") < F.col("all_words") * copy_share)
-        .select(*_KEY, "spans")
+        spans.filter(F.col("words") >= least)
+        .groupBy(*_KEY)
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
 
 
