@@ -36,7 +36,6 @@ _KEY = ["doc_id", "version"]
 def line_chunks(text: Column) -> Column:
     """The chunks of a text that isn't empty, in order; joined, they give the text again."""
     lines = F.regexp_extract_all(text, F.lit(_LINE), F.lit(0))
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
 
     def chunks(both: Column) -> Column:
         size = F.size(both.hashes)
@@ -47,7 +46,8 @@ def line_chunks(text: Column) -> Column:
         return F.transform(F.array(F.struct(both.lines.alias("lines"), ends.alias("ends"))), _cut)[0]
 
     # A one-element array names the intermediate results, so each is computed once.
-    return F.transform(F.array(F.struct(lines.alias("lines"), hashes.alias("hashes"))), chunks)[0]
+    hashed = F.transform(F.array(lines), lambda x: F.struct(x.alias("lines"), F.transform(x, lambda line: F.xxhash64(line)).alias("hashes")))
+    return F.transform(hashed, chunks)[0]
 
 
 def _cut(parts: Column) -> Column:
