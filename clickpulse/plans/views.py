@@ -1,10 +1,9 @@
 """Named views of the inputs and the windowed streams, for SQL users.
 
 ``register_views`` names the valid rows of the three topics and their three
-windowed views, so analysts can compose them with ``spark.sql``;
-``enrich_events_sql`` is the enrichment written that way. Both build the
-same plans as the DataFrame jobs: views are inlined by the analyzer, so
-pruning, pushdown and partial aggregation apply unchanged.
+windowed views, so analysts can compose them with ``spark.sql``. Views are
+inlined by the analyzer, so pruning, pushdown and partial aggregation apply
+as in the DataFrame jobs.
 """
 
 from __future__ import annotations
@@ -14,17 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators import windowed
 from clickpulse.plans.common import valid_inputs
 
-VIEWS = ("clicks", "transactions", "server_metrics", "windowed_clicks", "windowed_transactions", "windowed_metrics")
-
-ENRICH_SQL = """
-SELECT c.window_start, c.window_end, c.user_id, c.device_type, c.click_count,
-       coalesce(t.total_spend, 0.0) AS total_spend,
-       coalesce(m.avg_latency, 0.0) AS avg_latency_ms
-FROM windowed_clicks c
-LEFT JOIN windowed_transactions t
-  ON c.user_id = t.user_id AND c.window_start = t.window_start
-LEFT JOIN windowed_metrics m
-  ON t.server_id = m.server_id AND c.window_start = m.window_start
+WINDOW_TRAFFIC = """
+WITH visits AS (
+  SELECT window_start, count(*) AS users, sum(click_count) AS clicks FROM click_windows GROUP BY window_start
+), sales AS (
+  SELECT window_start, count(*) AS buyers FROM payment_windows GROUP BY window_start
+)
+SELECT window_start, coalesce(users, 0) AS users, coalesce(clicks, 0) AS clicks, coalesce(buyers, 0) AS buyers
+FROM visits FULL JOIN sales USING (window_start)
 """
 
 
@@ -32,19 +28,19 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     """Create the six temporary views over the tables below ``root``."""
     clicks, payments, readings = valid_inputs(spark, root)
     frames = {
-        "clicks": clicks,
-        "transactions": payments,
-        "server_metrics": readings,
-        "windowed_clicks": windowed.windowed_clicks(clicks),
-        "windowed_transactions": windowed.windowed_payments(payments),
-        "windowed_metrics": windowed.windowed_server_latency(readings),
+        "valid_clicks": clicks,
+        "valid_payments": payments,
+        "valid_readings": readings,
+        "click_windows": windowed.windowed_clicks(clicks),
+        "payment_windows": windowed.windowed_payments(payments),
+        "latency_windows": windowed.windowed_server_latency(readings),
     }
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
     return list(frames)
 
 
-def enrich_events_sql(spark: SparkSession, root: str) -> DataFrame:
-    """The enrichment as SQL over the registered views."""
+def window_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Per window, how many users clicked, how often, and how many users paid."""
     register_views(spark, root)
-    return spark.sql(ENRICH_SQL)
+    return spark.sql(WINDOW_TRAFFIC)

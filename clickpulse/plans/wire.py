@@ -31,7 +31,7 @@ def all_fields() -> list[tuple[str, T.DataType]]:
 
 
 def decode_all(spark: SparkSession, root: str, registry: Registry | None = None) -> DataFrame:
-    """Every message of the three topics, decoded into one wide row or tagged.
+    """Every message, decoded into one wide row or tagged.
 
     One pass over the topic: header checks in the JVM, bodies in the Arrow
     decoder. Columns: topic, topic_partition, topic_offset, arrived_at,
@@ -39,8 +39,7 @@ def decode_all(spark: SparkSession, root: str, registry: Registry | None = None)
     """
     registry = registry or Registry.load(spark, root)
     envelopes = read_table(spark, root, TOPIC_RECORDS).select(*POSITION, "msg_value", "arrived_at")
-    known = envelopes.where(F.col("topic").isin([c.topic for c in TOPICS]))
-    decoded = wire.decode_messages(wire.classify_headers(known, registry), registry, all_fields())
+    decoded = wire.decode_messages(wire.classify_headers(envelopes, registry), registry, all_fields())
     return decoded.drop("msg_value")
 
 

@@ -116,15 +116,19 @@ def test_end_to_end_equals_enrichment_of_decoded_topics(spark, scratch):
     assert written.count() == expected.count() and written.exceptAll(expected).count() == 0
 
 
-def test_sql_over_views_equals_dataframe_job(spark):
-    from clickpulse.plans import views
-
-    root = data_dir("odd")
-    via_sql = views.enrich_events_sql(spark, root)
-    direct = enrichment.enriched_from_logs(spark, root)
-    assert via_sql.count() == direct.count()
-    assert via_sql.exceptAll(direct).count() == 0
-    assert set(views.VIEWS) <= {t.name for t in spark.catalog.listTables()}
+def test_views_compose_in_sql(spark):
+    from clickpulse.plans import enrichment, views
+
+    root = data_dir("sf0.001")
+    found = {r.window_start: (r.users, r.clicks, r.buyers) for r in views.window_traffic(spark, root).collect()}
+    expected = {}
+    for r in enrichment.windowed_clicks(spark, root).collect():
+        users, clicks, buyers = expected.get(r.window_start, (0, 0, 0))
+        expected[r.window_start] = (users + 1, clicks + r.click_count, buyers)
+    for r in enrichment.windowed_payments(spark, root).collect():
+        users, clicks, buyers = expected.get(r.window_start, (0, 0, 0))
+        expected[r.window_start] = (users, clicks, buyers + 1)
+    assert found == expected
 
 
 def test_enrich_job_quarantines_every_invalid_row(spark, scratch):
