@@ -29,13 +29,14 @@ PASSAGE_WORDS = 40
 COPY_SHARE = 0.8
 
 _STOPS = r".,;:!?\n。！？，、；："
-_LINE = f"[^{_STOPS}]*+[{_STOPS}]++ ?|[^{_STOPS}]++"
+# Places between lines: after a run of stops and one space, if there is any.
+_LINE_END = f"(?:(?<=[{_STOPS}] )|(?<=[{_STOPS}])(?![{_STOPS} ]))(?!\\z)"
 _KEY = ["doc_id", "version"]
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text that isn't empty, in order; joined, they give the text again."""
-    lines = F.regexp_extract_all(text, F.lit(_LINE), F.lit(0))
+    lines = F.split(text, _LINE_END)
 
     def chunks(both: Column) -> Column:
         size = F.size(both.hashes)
