@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.plans import end_to_end, enrichment, lateness, quality, serving, views, wire
+from clickpulse.plans import end_to_end, enrichment, lateness, quality, serving, sessions, views, wire
 from clickpulse.session import configure
 from clickpulse.streaming import jobs as streaming
 
-MODULES = (enrichment, serving, quality, lateness, wire, end_to_end, views, streaming)
+MODULES = (enrichment, serving, quality, lateness, wire, end_to_end, views, sessions, streaming)
 
 # Builders that return something other than a finished result.
 NOT_JOBS = {"enrichment_stream", "register_views"}

@@ -1,8 +1,10 @@
 """Typing enriched JSON messages by the serving schema.
 
 Each message is parsed once into a VARIANT (inside the JVM). A message
-counts only when it is a JSON object: it parses, and its first
-non-blank character is ``{``. Fields are typed strictly by their JSON kind:
+counts only when it is one JSON object: it parses as a whole, and its first
+non-blank character is ``{``. Of a repeated key, the last value counts. The
+parser stops behind the first value and ignores what follows, so the message
+is parsed as the first element of an array whose second one must come next. Fields are typed strictly by their JSON kind:
 the window bounds and the click count only when written as JSON integers,
 the user and device only when JSON strings, the two metrics when any JSON
 number. Anything else (absent, null, a number written as a string, a
@@ -34,6 +36,20 @@ FIELDS = tuple(n for n, _ in FIELD_KINDS)
 
 OBJECT_FLAG = "is_object"
 
+_END = "end"
+
+
+def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the parsed array ``_v`` and whether the message is JSON (``_json``) and an object (``_brace``)."""
+    parsed = _once(
+        messages,
+        keep,
+        F.try_parse_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(f',"{_END}"]'))).alias("_v"),
+        F.regexp_like(F.col("msg_value"), F.lit(r"^\s*\{")).alias("_brace"),
+    )
+    whole = (F.try_variant_get("_v", "$[1]", "string") == _END) & F.variant_get("_v", "$[2]", "variant").isNull()
+    return parsed.select(*keep, "_v", "_brace", F.coalesce(whole, F.lit(False)).alias("_json"))
+
 
 def _once(df: DataFrame, keep: list[str], *cols: Column) -> DataFrame:
     """Project ``cols`` next to ``keep``, computed exactly once per row."""
@@ -58,33 +74,17 @@ def typed_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
 
     Fields are null for messages that are not JSON objects.
     """
-    parsed = _once(
-        messages,
-        keep,
-        F.try_parse_json(F.col("msg_value")).alias("_v"),
-        F.regexp_like(F.col("msg_value"), F.lit(r"^\s*\{")).alias("_brace"),
-    )
-    flagged = parsed.select(
-        *keep, "_v", F.coalesce(F.col("_v").isNotNull() & F.col("_brace"), F.lit(False)).alias(OBJECT_FLAG)
-    )
+    flagged = _parsed(messages, keep).select(*keep, "_v", (F.col("_json") & F.col("_brace")).alias(OBJECT_FLAG))
     subs = _once(
         flagged,
         keep + [OBJECT_FLAG],
-        *[F.when(F.col(OBJECT_FLAG), F.variant_get("_v", f"$.{n}", "variant")).alias(n) for n in FIELDS],
+        *[F.when(F.col(OBJECT_FLAG), F.variant_get("_v", f"$[0].{n}", "variant")).alias(n) for n in FIELDS],
     )
     return subs.select(*keep, *[_typed(n, k) for n, k in FIELD_KINDS], OBJECT_FLAG)
 
 
 def object_flag(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns and ``is_object`` only (one parse per message)."""
-    parsed = _once(
-        messages,
-        keep,
-        F.try_parse_json(F.col("msg_value")).alias("_v"),
-        F.regexp_like(F.col("msg_value"), F.lit(r"^\s*\{")).alias("_brace"),
-    )
-    return parsed.select(
-        *keep,
-        F.col("_v").isNotNull().alias("is_json"),
-        F.coalesce(F.col("_v").isNotNull() & F.col("_brace"), F.lit(False)).alias(OBJECT_FLAG),
+    return _parsed(messages, keep).select(
+        *keep, F.col("_json").alias("is_json"), (F.col("_json") & F.col("_brace")).alias(OBJECT_FLAG)
     )

@@ -23,6 +23,21 @@ def window_start(ms: str | Column, size_ms: int = WINDOW_MS) -> Column:
     return c - F.pmod(c, F.lit(size_ms))
 
 
+def in_windows(ms: str | Column, from_ms: int | None, to_ms: int | None, size_ms: int = WINDOW_MS) -> Column:
+    """Whether the window of ``ms`` starts in ``[from_ms, to_ms)``; ``None`` leaves a side open.
+
+    The bounds are moved to window starts and compared with the raw time, so
+    that they reach the Parquet reader.
+    """
+    c = _col(ms)
+    within = c.isNotNull()
+    if from_ms is not None:
+        within = within & (c >= F.lit(-(-int(from_ms) // size_ms) * size_ms))
+    if to_ms is not None:
+        within = within & (c < F.lit(-(-int(to_ms) // size_ms) * size_ms))
+    return within
+
+
 def hour_of(ms: str | Column) -> Column:
     """Start of the hour holding ``ms``: the serving table's partition value."""
     return window_start(ms, HOUR_MS)

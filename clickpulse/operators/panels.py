@@ -5,17 +5,14 @@ Each range panel keeps rows with ``window_start >= from_ms`` (see
 result is a handful of rows however large the table grows. Empty input
 follows standard SQL: sums and means are null, counts are 0.
 
-``from_ms=None`` means "one retention period before the newest window in
-the input": the widest range the serving table can hold. It is planned as
-a scalar subquery, so nothing is collected to the driver.
+``from_ms=None`` sets no lower bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.contracts import RETENTION_MS
 from clickpulse.operators.serving import PARTITION, since
 
 # Metrics a gauge may average.
@@ -26,22 +23,10 @@ METRICS = ("click_count", "total_spend", "avg_latency_ms")
 HLL_LG_K = 14
 
 
-def default_from(rows: DataFrame, lookback_ms: int = RETENTION_MS, column: str = "window_start") -> Column:
-    """``max(column) - lookback_ms`` over ``rows``, as a scalar subquery."""
-    return rows.select((F.max(column) - F.lit(lookback_ms)).alias("from_ms")).scalar()
-
-
-def in_range(rows: DataFrame, from_ms: int | None, lookback_ms: int = RETENTION_MS) -> DataFrame:
-    """Rows in the panel range; ``None`` uses ``default_from``."""
-    if from_ms is not None:
-        return since(rows, from_ms)
-    return rows.where(F.col("window_start") >= default_from(rows, lookback_ms))
-
-
 def clicks_by_device(rows: DataFrame, from_ms: int | None = None) -> DataFrame:
     """Click totals per window and device (5-minute totals; nothing divided)."""
     return (
-        in_range(rows, from_ms)
+        since(rows, from_ms)
         .groupBy("window_start", "device_type")
         .agg(F.sum("click_count").cast("bigint").alias("clicks"))
     )
@@ -49,7 +34,7 @@ def clicks_by_device(rows: DataFrame, from_ms: int | None = None) -> DataFrame:
 
 def revenue_by_device(rows: DataFrame, from_ms: int | None = None) -> DataFrame:
     """Summed spend per device; duplicated rows count twice."""
-    return in_range(rows, from_ms).groupBy("device_type").agg(F.sum("total_spend").alias("revenue"))
+    return since(rows, from_ms).groupBy("device_type").agg(F.sum("total_spend").alias("revenue"))
 
 
 def active_users(rows: DataFrame, from_ms: int | None = None) -> DataFrame:
@@ -58,7 +43,7 @@ def active_users(rows: DataFrame, from_ms: int | None = None) -> DataFrame:
     Distinct users are found by a grouped aggregate (partial per task, then
     one shuffle on user_id), never gathered into one task.
     """
-    users = in_range(rows, from_ms).where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    users = since(rows, from_ms).where(F.col("user_id").isNotNull()).select("user_id").distinct()
     return users.agg(F.count(F.lit(1)).cast("bigint").alias("active_users"))
 
 
@@ -69,7 +54,7 @@ def approx_active_users(rows: DataFrame, from_ms: int | None = None, lg_k: int =
     cost stays flat however many users there are. Below a few hundred users
     the sketch keeps individual hash coupons, which makes small counts exact.
     """
-    return in_range(rows, from_ms).agg(
+    return since(rows, from_ms).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("active_users")
     )
 
@@ -78,7 +63,7 @@ def average_metric(rows: DataFrame, from_ms: int | None = None, column: str = "a
     """Unweighted mean of one metric; zeros count, nulls are skipped."""
     if column not in METRICS:
         raise ValueError(f"column must be one of {METRICS}, got {column!r}")
-    return in_range(rows, from_ms).agg(F.avg(F.col(column).cast("double")).alias("average"))
+    return since(rows, from_ms).agg(F.avg(F.col(column).cast("double")).alias("average"))
 
 
 def total_processed_spend(rows: DataFrame) -> DataFrame:

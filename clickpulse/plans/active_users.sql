@@ -1,4 +1,4 @@
--- Distinct users over the last day of serving rows.
+-- Distinct users over all serving rows.
 WITH parsed AS (
   SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS j
   FROM enriched_messages
@@ -21,4 +21,4 @@ WITH parsed AS (
   WHERE json_type(j) = 'OBJECT'
 )
 SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
-FROM serving WHERE window_start >= (SELECT max(window_start) FROM serving) - 86400000
+FROM serving WHERE window_start IS NOT NULL

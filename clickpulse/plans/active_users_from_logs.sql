@@ -1,4 +1,4 @@
--- Distinct clicking users over the last day of windows.
+-- Distinct clicking users over all windows.
 WITH clicks AS (
   SELECT * FROM click_log
   WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
@@ -32,4 +32,4 @@ WITH clicks AS (
 )
 SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
 FROM (SELECT event_ts - ((event_ts % 300000) + 300000) % 300000 AS window_start, user_id FROM clicks)
-WHERE window_start >= (SELECT max(window_start) FROM activity) - 86400000
+WHERE window_start IS NOT NULL

@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from clickpulse import __version__
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS, TopicContract
+from clickpulse.functions.time import in_windows
 from clickpulse.functions.validation import is_valid, only_valid, reject_reason
 from clickpulse.session import workspace
 from clickpulse.sources.landed import read_landed
 
 
-def valid_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Valid clicks, payments and readings (null-free payloads)."""
-    return tuple(only_valid(read_landed(spark, root, c), c) for c in (CLICKS, PAYMENTS, READINGS))
+def valid_rows(
+    spark: SparkSession, root: str, contract: TopicContract, from_ms: int | None = None, to_ms: int | None = None
+) -> DataFrame:
+    """Valid rows of one topic (null-free payloads) whose window starts in ``[from_ms, to_ms)``."""
+    rows = only_valid(read_landed(spark, root, contract), contract)
+    return rows.where(in_windows(contract.time_field, from_ms, to_ms))
+
+
+def valid_inputs(
+    spark: SparkSession, root: str, from_ms: int | None = None, to_ms: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid clicks, payments and readings of a range of windows; see ``valid_rows``."""
+    return tuple(valid_rows(spark, root, c, from_ms, to_ms) for c in (CLICKS, PAYMENTS, READINGS))
 
 
 def job_dir(spark: SparkSession, job: str, out: str | None, source: str) -> str:

@@ -11,16 +11,19 @@ from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, HOUR_MS, PAYMENTS, RE
 from clickpulse.functions.time import window_start
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving, windowed
-from clickpulse.operators.enrich import enrich
+from clickpulse.operators.enrich import enrich, join_activity, spend_with_latency
 from clickpulse.operators.publish import enriched_json
-from clickpulse.plans.common import job_dir, valid_inputs, write_parquet, write_quarantine
+from clickpulse.plans.common import job_dir, valid_inputs, valid_rows, write_parquet, write_quarantine
+from clickpulse.plans.serving import stored_hours
 from clickpulse.session import path_exists
 from clickpulse.sources.landed import read_landed
 
 
-def enriched_from_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched rows from the valid rows of the three landed tables (no writes)."""
-    return enrich(*valid_inputs(spark, root))
+def enriched_from_logs(
+    spark: SparkSession, root: str, from_ms: int | None = None, to_ms: int | None = None
+) -> DataFrame:
+    """Enriched rows of the windows in ``[from_ms, to_ms)`` from the three landed tables (no writes)."""
+    return enrich(*valid_inputs(spark, root, from_ms, to_ms))
 
 
 def publish_enriched(enriched: DataFrame, path: str) -> None:
@@ -83,6 +86,19 @@ def _in_range(df: DataFrame, from_ms: int | None, to_ms: int | None) -> DataFram
     return df.where(cond)
 
 
+def _hours_without_rows(
+    spark: SparkSession, staged: DataFrame, table: str, from_ms: int | None, to_ms: int | None
+) -> list[int]:
+    """Stored hours of the range for which ``staged`` has no row, so that writing it would leave them as they are."""
+    stored = [
+        h
+        for h in stored_hours(spark, table).values()
+        if h is not None and (from_ms is None or h + HOUR_MS > from_ms) and (to_ms is None or h < to_ms)
+    ]
+    hours = staged.where(F.col(serving.PARTITION).isin(stored)).select(serving.PARTITION).distinct()
+    return sorted(set(stored) - {r[0] for r in hours.collect()})
+
+
 def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
              from_ms: int | None = None, to_ms: int | None = None) -> DataFrame:
     """Replace ``[from_ms, to_ms)`` of the serving table with ``enriched`` rows.
@@ -106,7 +122,12 @@ def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
             F.lit((to_ms if to_ms is not None else 2**62) - 1),
         )
         merged = fresh.unionByName(old.where(outside).select(*fresh.columns))
-    serving.write_serving(write_parquet(merged, staging), table, whole=whole)
+    staged = write_parquet(merged, staging)
+    stale = [] if whole else _hours_without_rows(spark, staged, table, from_ms, to_ms)
+    serving.write_serving(staged, table, whole=whole)
+    for hour in stale:
+        none = staged.drop(serving.PARTITION).limit(0)
+        none.write.mode("overwrite").parquet(os.path.join(table, f"{serving.PARTITION}={hour}"))
     return _in_range(serving.read_serving(spark, table), from_ms, to_ms).select(*ENRICHED_COLUMNS)
 
 
@@ -126,7 +147,7 @@ def backfill_serving_table(
     folder = job_dir(spark, "backfill_serving_table", out, root)
     target = table or os.path.join(folder, "serving")
     staging = os.path.join(folder, "staging")
-    return backfill(spark, enriched_from_logs(spark, root), target, staging, from_ms, to_ms)
+    return backfill(spark, enriched_from_logs(spark, root, from_ms, to_ms), target, staging, from_ms, to_ms)
 
 
 # Dashboard numbers straight from the landed topics, without the serving table.
@@ -134,13 +155,13 @@ def backfill_serving_table(
 
 def clicks_by_device_from_logs(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:
     """Clicks per window and device, device being each user's greatest in the window."""
-    clicks = only_valid(read_landed(spark, root, CLICKS), CLICKS)
+    clicks = valid_rows(spark, root, CLICKS, from_ms)
     return panels.clicks_by_device(windowed.windowed_clicks(clicks), from_ms)
 
 
 def revenue_by_device_from_logs(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:
     """Spend of clicking users per device, with enrichment's rules."""
-    clicks, payments, _ = valid_inputs(spark, root)
+    clicks, payments, _ = valid_inputs(spark, root, from_ms)
     activity = windowed.click_activity(clicks)
     spend = windowed.payment_spend(payments).select("window_start", "user_id", "total_spend")
     pairs = activity.join(spend, ["window_start", "user_id"], "left").select(
@@ -151,7 +172,7 @@ def revenue_by_device_from_logs(spark: SparkSession, root: str, from_ms: int | N
 
 def active_users_from_logs(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:
     """Distinct clicking users with a window start at or after ``from_ms``."""
-    clicks = only_valid(read_landed(spark, root, CLICKS), CLICKS)
+    clicks = valid_rows(spark, root, CLICKS, from_ms)
     keyed = clicks.select(window_start("event_ts").alias("window_start"), "user_id")
     return panels.active_users(keyed, from_ms)
 
@@ -169,10 +190,21 @@ def total_processed_spend_from_logs(spark: SparkSession, root: str) -> DataFrame
 
 def average_latency_from_logs(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:
     """Mean enriched latency over windows since ``from_ms``, zeros included."""
-    return panels.average_metric(enriched_from_logs(spark, root), from_ms, "avg_latency_ms")
+    return panels.average_metric(enriched_from_logs(spark, root, from_ms), from_ms, "avg_latency_ms")
 
 
 def latest_latency_from_logs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The newest ``n`` enriched rows' latency, with their user."""
-    return panels.latest_latency(enriched_from_logs(spark, root), n, with_user=True)
+    """The newest ``n`` enriched rows' latency, with their user.
+
+    The order depends on window and user only, so the clicks alone decide
+    which rows these are; payments and readings of others are left out
+    before they are aggregated.
+    """
+    clicks, payments, readings = valid_inputs(spark, root)
+    newest = windowed.click_activity(clicks).orderBy(F.desc("window_start"), "user_id").limit(n)
+    paid = payments.withColumn("window_start", window_start("txn_ts"))
+    spend = windowed.payment_spend(paid.join(newest, ["window_start", "user_id"], "left_semi").drop("window_start"))
+    probed = readings.withColumn("window_start", window_start("reading_ts"))
+    latency = windowed.server_latency(probed.join(spend, ["window_start", "server_id"], "left_semi").drop("window_start"))
+    return panels.latest_latency(join_activity(newest, spend_with_latency(spend, latency)), n, with_user=True)
 

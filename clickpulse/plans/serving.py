@@ -150,7 +150,7 @@ def upsert_serving_rows(spark: SparkSession, root: str, out: str | None = None)
 
 def serving_rows_since(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:
     """Serving rows with ``window_start >= from_ms`` (duplicates kept)."""
-    return panels.in_range(rows_from_topic(spark, root), from_ms)
+    return serving.since(rows_from_topic(spark, root), from_ms)
 
 
 def clicks_by_device(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpulse.plans import enrichment, lateness, quality, reference_sql, serving, wire
+from clickpulse.plans import enrichment, lateness, quality, reference_sql, serving, sessions, wire
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -43,6 +43,9 @@ JOBS = {
     "failed_probe_report": quality.failed_probe_report,
     "device_variant_report": quality.device_variant_report,
     "key_topic_messages": wire.key_topic_messages,
+    "session_funnel": sessions.session_funnel,
+    "session_journeys": sessions.session_journeys,
+    "purchase_context": sessions.purchase_context,
     "late_event_drops": lateness.late_event_drops,
 }
 
