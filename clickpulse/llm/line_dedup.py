@@ -91,11 +91,13 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         ),
         "line-chunks",
     )
-    shared = (
+    # Written first: Spark splits a skewed join only where both sides come straight from a shuffle.
+    shared = materialise(
         pieces.groupBy("hash")
         .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
         .filter("keeper < last")
-        .select("hash", "keeper")
+        .select("hash", "keeper"),
+        "shared-hashes",
     )
     found = materialise(pieces.join(shared, "hash"), "shared-chunks")
     again = F.col("doc_id") != F.col("keeper")
@@ -123,11 +125,12 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         ),
         "repeated-chunks",
     )
-    originals = (
+    originals = materialise(
         candidates.filter("doc_id = keeper")
         .groupBy("hash")
         .agg(F.min(F.struct("k", "text", "before", "after")).alias("o"))
-        .select("hash", F.col("o.text").alias("o_text"), F.col("o.before").alias("o_before"), F.col("o.after").alias("o_after"))
+        .select("hash", F.col("o.text").alias("o_text"), F.col("o.before").alias("o_before"), F.col("o.after").alias("o_after")),
+        "original-chunks",
     )
     left = _whole_words(F.substr("before", F.lit(1), common_start(F.col("before"), F.col("o_before"))))
     right = _whole_words(F.substr("after", F.lit(1), common_start(F.col("after"), F.col("o_after"))))
