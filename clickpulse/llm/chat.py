@@ -77,12 +77,11 @@ def reply_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
         further = jump.select(
             "tree", F.col("node").alias("ancestor"), F.col("ancestor").alias("next"), F.col("total").alias("more")
         )
-        jump = materialise(
-            jump.join(further, ["tree", "ancestor"], "left").select(
-                "tree", "node", F.col("next").alias("ancestor"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")
-            ),
-            "reply-links",
+        # Messages that have reached their root are done; only the others are joined again.
+        longer = jump.filter("ancestor is not null").join(further, ["tree", "ancestor"]).select(
+            "tree", "node", F.col("next").alias("ancestor"), (F.col("total") + F.col("more")).alias("total")
         )
+        jump = materialise(jump.filter("ancestor is null").unionByName(longer), "reply-links")
     best = W.partitionBy("tree").orderBy(F.desc("total"), "node")
     paths = (
         jump.filter("ancestor is null")
@@ -160,7 +159,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. Every
     row is one turn, ordered by ``turn`` (null last; equal ones by role and
-    text), and answers the turn before it. Returns ``conv_id``, ``n_turns``,
+    text), and answers the turn before it. Rows without ``conv_id`` belong to no
+    conversation and are left out. Returns ``conv_id``, ``n_turns``,
     ``turns_sha256``, ``loss_chars``, ``loss_sha256``, ``formatted_chars``.
     """
     order = W.partitionBy("tree").orderBy(F.asc_nulls_last("turn"), "role", "text")
