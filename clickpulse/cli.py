@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.plans import end_to_end, enrichment, lateness, quality, serving, sessions, views, wire
+from clickpulse.plans import end_to_end, enrichment, lateness, quality, serving, sessions, stored, views, wire
 from clickpulse.session import configure
 from clickpulse.streaming import jobs as streaming
 

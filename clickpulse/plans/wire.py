@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from clickpulse.contracts import CLICKS, PAYMENTS, READINGS, TOPICS, TopicContra
 from clickpulse.functions.avro import framed_record
 from clickpulse.functions.validation import reject_reason
 from clickpulse.operators import wire
-from clickpulse.operators.publish import keyed_messages
+from clickpulse.operators.publish import keyed_messages, message_key
 from clickpulse.operators.quality import union_all
-from clickpulse.plans.common import job_dir, write_parquet
+from clickpulse.plans.common import job_dir, write_parquet, write_quarantine
 from clickpulse.sources.landed import TOPIC_RECORDS, read_landed, read_table
 from clickpulse.sources.registry import Registry
 
@@ -35,12 +36,14 @@ def decode_all(spark: SparkSession, root: str, registry: Registry | None = None)
 
     One pass over the topic: header checks in the JVM, bodies in the Arrow
     decoder. Columns: topic, topic_partition, topic_offset, arrived_at,
-    schema_id, reject_reason, then the fields of all three contracts.
+    schema_id, reject_reason, msg_value (rejected ones only), then the fields
+    of all three contracts.
     """
     registry = registry or Registry.load(spark, root)
     envelopes = read_table(spark, root, TOPIC_RECORDS).select(*POSITION, "msg_value", "arrived_at")
     decoded = wire.decode_messages(wire.classify_headers(envelopes, registry), registry, all_fields())
-    return decoded.drop("msg_value")
+    # Rejected messages keep their bytes, so that they can be decoded once their schema is known.
+    return decoded.withColumn("msg_value", F.when(F.col("reject_reason").isNotNull(), F.col("msg_value")))
 
 
 def stage_decoded(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -64,8 +67,10 @@ def typed_rows(decoded: DataFrame, contract: TopicContract) -> DataFrame:
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
-    """Rejected messages with their reason (the ``outcome=rejected`` partitions)."""
-    return decoded.where(F.col("outcome") == "rejected").select(*POSITION, "schema_id", "reject_reason", "arrived_at")
+    """Rejected messages as received, with their reason (the ``outcome=rejected`` partitions)."""
+    return decoded.where(F.col("outcome") == "rejected").select(
+        *POSITION, "schema_id", "reject_reason", "msg_value", "arrived_at"
+    )
 
 
 def decode_topic_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -158,3 +163,34 @@ def key_topic_messages(spark: SparkSession, root: str, out: str | None = None) -
     keyed = union_all([keyed_messages(read_landed(spark, root, c), c) for c in TOPICS])
     stored = write_parquet(keyed, os.path.join(folder, "keyed"), ("topic",))
     return stored.select("topic", "topic_partition", "topic_offset", "msg_key")
+
+
+def topic_messages(rows: DataFrame, contract: TopicContract, schema_id: int) -> DataFrame:
+    """Complete messages, key and framed value, of the rows without a missing field."""
+    return rows.where(reject_reason(contract).isNull()).select(
+        F.lit(contract.topic).alias("topic"),
+        "topic_partition",
+        "topic_offset",
+        message_key(contract.key).alias("msg_key"),
+        framed_record(schema_id, list(contract.fields)).alias("msg_value"),
+    )
+
+
+def publish_event_topics(
+    spark: SparkSession, root: str, out: str | None = None, send: Callable[[DataFrame, str], object] | None = None
+) -> DataFrame:
+    """Publish the landed events to their topics, key and value together.
+
+    Messages are stored by topic; ``send(messages, topic)`` also gets each
+    topic's, for a live broker (see ``sources.kafka.publish_to_kafka``). Rows
+    with a missing field go to ``quarantine`` with the reason.
+    """
+    folder = job_dir(spark, "publish_event_topics", out, root)
+    registry = Registry.load(spark, root)
+    write_quarantine(spark, root, os.path.join(folder, "quarantine"))
+    events = [topic_messages(read_landed(spark, root, c), c, registry.latest_id(c.subject)) for c in TOPICS]
+    stored = write_parquet(union_all(events), os.path.join(folder, "topics"), ("topic",))
+    if send:
+        for c in TOPICS:
+            send(stored.where(F.col("topic") == c.topic), c.topic)
+    return stored.select("topic", "topic_partition", "topic_offset", "msg_key", "msg_value")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.contracts import TOPICS
 from clickpulse.sources.landed import SCHEMA_REGISTRY, read_table
 
 # Refuse registries larger than this: a sign of a wrong input, not of traffic.
@@ -56,12 +57,18 @@ class Registry:
         rows = frame.select("schema_id", "subject", "version", "schema_type", "schema_text").limit(MAX_SCHEMAS + 1).collect()
         if len(rows) > MAX_SCHEMAS:
             raise ValueError(f"schema registry holds more than {MAX_SCHEMAS} schemas")
+        subjects = {c.subject for c in TOPICS}
         schemas = []
         for r in rows:
-            if (r.schema_type or "AVRO").upper() != "AVRO":
-                continue
-            doc = json.loads(r.schema_text)
-            fields = tuple((f["name"], _field_type(f["type"])) for f in doc.get("fields", []))
+            fields = ()
+            if (r.schema_type or "AVRO").upper() == "AVRO":
+                try:
+                    doc = json.loads(r.schema_text)
+                    fields = tuple((f["name"], _field_type(f["type"])) for f in doc.get("fields", []))
+                except (ValueError, KeyError, TypeError, AttributeError):
+                    # Other subjects may have any kind of schema; their ids still count as registered.
+                    if r.subject in subjects:
+                        raise
             schemas.append(WriterSchema(int(r.schema_id), r.subject, int(r.version), fields))
         return cls(schemas)
 
