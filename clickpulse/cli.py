@@ -22,7 +22,7 @@ from clickpulse.plans import end_to_end, enrichment, lateness, quality, serving,
 from clickpulse.session import configure
 from clickpulse.streaming import jobs as streaming
 
-MODULES = (enrichment, serving, quality, lateness, wire, end_to_end, views, sessions, streaming)
+MODULES = (enrichment, serving, stored, quality, lateness, wire, end_to_end, views, sessions, streaming)
 
 # Builders that return something other than a finished result.
 NOT_JOBS = {"enrichment_stream", "register_views"}
