@@ -10,9 +10,11 @@ A chunk that several documents hold stays in the one with the smallest id.
 In the others it is compared with that copy byte by byte, the match is
 extended into the lines around it as far as they agree, and neighbouring
 matches are joined. Such a passage is removed if it is long enough; common
-phrases and short notices stay. A document that repeats nearly as a whole
-is a copy, not one with a copied passage: it is left whole, for
-deduplication by document to decide on.
+phrases and short notices stay. What near copies of one text share with each
+other is left in them, for deduplication by document to decide on; passages
+from elsewhere go from all of them alike, so that they stay near copies. An
+excerpt of a longer document, or a text put together from several others, is
+nobody's near copy and is cleaned however much of it repeats.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from clickpulse.llm.common import materialise, read_documents
+from clickpulse.llm.components import components
 
 # Words that a removed passage has at least.
 PASSAGE_WORDS = 40
-# Share of repeated words from which a document counts as a copy.
+# Share of common words, of all words in either, from which two documents are near copies.
 COPY_SHARE = 0.8
 
 _STOPS = r".,;:!?\n。！？，、；："
@@ -78,6 +81,28 @@ def _whole_words(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \n]?[^ \n]*\z", "")
 
 
+def _near_copies(pairs: DataFrame, found: DataFrame, sizes: DataFrame, copy_share: float) -> DataFrame:
+    """Groups of near copies among ``pairs`` of a document and a ``keeper``: ``node``, ``component``.
+
+    A pair's common words are counted over all chunks that both hold, also
+    those that a third document keeps.
+    """
+    others = sizes.select(F.col("doc_id").alias("keeper"), F.col("all_words").alias("keeper_words"))
+    alike = pairs.join(sizes, _KEY).join(others, "keeper").filter(
+        F.least("all_words", "keeper_words") >= F.greatest("all_words", "keeper_words") * copy_share
+    )
+    held = materialise(alike.join(found.select(*_KEY, "hash", "words"), _KEY), "alike-chunks")
+    kept = found.join(held.select(F.col("keeper").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("keeper"), "hash").distinct()
+    common = F.col("common")
+    near = (
+        held.join(materialise(kept, "alike-keepers"), ["keeper", "hash"])
+        .groupBy(*_KEY, "keeper", "all_words", "keeper_words")
+        .agg(F.sum("words").alias("common"))
+        .filter(common >= (F.col("all_words") + F.col("keeper_words") - common) * copy_share)
+    )
+    return components(near.select(F.col("doc_id").alias("a"), F.col("keeper").alias("b")))
+
+
 def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share: float = COPY_SHARE) -> DataFrame:
     """Passages to remove: per document, ``spans`` of chunks in order.
 
@@ -101,16 +126,20 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
     )
     found = materialise(pieces.join(shared, "hash"), "shared-chunks")
     again = F.col("doc_id") != F.col("keeper")
-    sizes = pieces.groupBy(*_KEY).agg(F.sum("words").alias("all_words"))
+    sizes = materialise(pieces.groupBy(*_KEY).agg(F.sum("words").alias("all_words")), "chunked-sizes")
+    pairs = found.filter(again).groupBy(*_KEY, "keeper").agg(F.sum("words").alias("repeated"))
+    enough = F.sum("repeated").over(W.partitionBy(*_KEY)) >= least / 4
+    pairs = materialise(pairs.withColumn("enough", enough).filter("enough").select(*_KEY, "keeper", "repeated"), "shared-pairs")
+    groups = materialise(_near_copies(pairs.drop("repeated"), found, sizes, copy_share), "copy-groups")
     partly = (
-        found.filter(again)
-        .groupBy(*_KEY)
-        .agg(F.sum("words").alias("repeated"))
-        .join(sizes, _KEY)
-        .filter((F.col("repeated") >= least / 4) & (F.col("repeated") < F.col("all_words") * copy_share))
-        .select(*_KEY)
+        pairs.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left")
+        .join(groups.select(F.col("node").alias("keeper"), F.col("component").alias("other")), "keeper", "left")
+        .filter(F.coalesce(F.col("own") != F.col("other"), F.lit(True)))
+        .withColumn("enough", enough)
+        .filter("enough")
+        .select(*_KEY, "keeper")
     )
-    copied = materialise(found.filter(again).join(partly, _KEY), "copied-chunks")
+    copied = materialise(found.filter(again).join(partly, [*_KEY, "keeper"]).select(*found.columns), "copied-chunks")
     kept = found.filter(~again).join(copied.select("hash").distinct(), "hash")
     hit = F.struct("k", "hash", "keeper")
     found = copied.unionByName(kept).groupBy(*_KEY).agg(F.sort_array(F.collect_list(hit)).alias("hits"))

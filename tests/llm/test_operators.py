@@ -58,12 +58,31 @@ def test_shared_passages_go_and_other_text_stays(spark):
     rows = [(i, f"{a} {passage} {b}") for i, (a, b) in enumerate(own)] + [(9, None), (10, ""), (11, own[0][0])]
     cleaned = {r.doc_id: r.text for r in line_dedup.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     texts = dict(rows)
-    assert cleaned[0] == texts[0] and cleaned[9] is None and cleaned[10] == "" and cleaned[11] == texts[11]
+    assert cleaned[0] == texts[0] and cleaned[9] is None and cleaned[10] == ""
+    # An excerpt of document 0: only its last word stays, as it could go on differently there.
+    assert cleaned[11].split() == texts[11].split()[-1:]
     for i in range(1, 6):
         assert 60 <= len(texts[i].split()) - len(cleaned[i].split()) <= 70
         assert cleaned[i].startswith(own[i][0][:-20]) and cleaned[i].endswith(own[i][1][20:])
 
 
+def test_texts_made_of_others_are_cleaned_and_near_copies_stay(spark):
+    rng = random.Random(4)
+    first, second, third, shared = (sentences(rng, n) for n in (400, 400, 400, 100))
+    excerpt = " ".join(first.split(" ")[70:210])
+    gathered = " ".join(" ".join(t.split(" ")[210:294]) for t in (first, second, third))
+    near = third.split(" ")
+    near[200] = "other"
+    rows = [(1, first), (2, second), (3, f"{third} {shared}"), (0, f"{sentences(rng, 300)} {shared}"), (4, excerpt), (5, gathered), (6, f"{' '.join(near)} {shared}")]
+    cleaned = {r.doc_id: r.text for r in line_dedup.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    assert all(cleaned[i] == texts[i] for i in (0, 1, 2))
+    assert len(cleaned[4].split()) < 40 and len(cleaned[5].split()) < 80
+    # The passage of another document goes from both near copies, and nothing else does.
+    assert cleaned[3].startswith(third[:-20]) and cleaned[6].startswith(" ".join(near)[:-20])
+    assert all(400 <= len(cleaned[i].split()) < 415 for i in (3, 6))
+
+
 def test_mix_meets_targets(spark, docs):
     sizes = mixing._sized(docs)
     targets = mixing.source_targets(sizes)
