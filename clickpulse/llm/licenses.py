@@ -1,7 +1,8 @@
 """Find licence notices by an exact containment join against short templates.
 
-A text block (one line) matches a template when it holds at least
-``THRESHOLD`` of the template's distinct words. All words are put in one
+A text block (a line with the lines that a notice starting in it can reach)
+matches a template when it holds at least ``THRESHOLD`` of the template's
+distinct words, so a notice is found however its lines are wrapped. All words are put in one
 global order, rarest in the corpus first, and three exact filters spare most
 comparisons: a matching block must hold one of the template's first few
 words (prefix), enough template words at all (length), and enough of them
@@ -115,8 +116,8 @@ def _phrase_pattern(phrases: dict[str, str]) -> str:
     return "(?i)(" + "|".join(f"[{_GAP}]+".join(p.split()) for p in phrases) + ")"
 
 
-def _block_pattern(templates: dict[str, str], threshold: float) -> str:
-    """Finds every block that can match a template.
+def _needed_words(templates: dict[str, str], threshold: float) -> list[str]:
+    """Words of which every block that can match a template holds one.
 
     A block that lacks more words than the threshold allows can't match, so
     it must hold one of any so many; the longest ones are the quickest to rule out.
@@ -125,7 +126,28 @@ def _block_pattern(templates: dict[str, str], threshold: float) -> str:
     for template in templates:
         words = sorted(set(template.split()), key=lambda w: (-len(w), w))
         needed.update(words[: len(words) - ceil(threshold * len(words) - 1e-9) + 1])
-    return "(?i)(" + "|".join(sorted(needed)) + ")"
+    return sorted(needed)
+
+
+def text_blocks(text: Column, longest: int) -> Column:
+    """The words of every line and of the lines after it that a notice of ``longest`` words can reach.
+
+    Whole lines between a notice's first and last one hold nothing else, so
+    they have at most ``longest`` - 2 words. A line without words ends a block.
+    """
+
+    def block(lines: Column, line: Column, i: Column) -> Column:
+        def reach(state: Column, after: Column) -> Column:
+            goes_on = state.open & (F.size(after) > 0) & (state.words <= longest - 2)
+            return F.struct((state.words + F.size(after)).alias("words"), (state.lines + goes_on.cast("int")).alias("lines"), goes_on.alias("open"))
+
+        start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"), (F.size(line) > 0).alias("open"))
+        more = F.aggregate(F.slice(lines, i + 2, F.lit(longest)), start, reach).lines
+        return F.flatten(F.slice(lines, i + 1, more + 1))
+
+    # A one-element array names the lines' words, so they are split once.
+    lines = F.array(F.transform(F.split(text, "\n"), words_of))
+    return F.transform(lines, lambda all_lines: F.transform(all_lines, lambda line, i: block(all_lines, line, i)))[0]
 
 
 def scan_documents(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -140,15 +162,16 @@ def scan_documents(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, thresh
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<at:bigint,label:string>>")
     places = F.when(text.rlike(_phrase_pattern(phrases)), phrase_places(words_of(text), phrases)).otherwise(none)
-    pattern = _block_pattern(templates, threshold)
-    lines = F.when(text.rlike(pattern), F.filter(F.split(text, "\n"), lambda line: line.rlike(pattern)))
+    needed = _needed_words(templates, threshold)
+    longest = max((len(t.split()) for t in templates), default=1)
+    blocks = F.filter(text_blocks(text, longest), lambda block: F.arrays_overlap(block, _strings(needed)))
     rows = materialise(
         docs.select(
             "doc_id",
             F.monotonically_increasing_id().alias("row"),
             count_runs(text, _GAP).alias("n_words"),
             places.alias("places"),
-            F.transform(lines, words_of).alias("blocks"),
+            F.when(text.rlike("(?i)(" + "|".join(needed) + ")"), blocks).alias("blocks"),
         ),
         "licence-blocks",
     )

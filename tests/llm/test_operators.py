@@ -180,6 +180,20 @@ def test_licence_phrases_and_templates(spark):
     assert found[3].labels == "" and found[4].labels == "cc-by,cc-by-nc-4.0"
 
 
+def test_wrapped_licence_notices(spark):
+    permission = "Permission is hereby granted, free of charge, to any person obtaining a copy\n{}of this software and associated documentation files"
+    rows = [
+        (1, permission.format("")),
+        (2, "x\n# " + permission.format("# ")),
+        (3, "This Source Code Form is subject to the terms of the Mozilla Public\r\nLicense, v. 2.0. If a copy"),
+        (4, "\n".join("redistribution and use in source and binary forms with or without modification are permitted".split())),
+        (5, "released under the\n\nmit license"),
+    ]
+    found = {r.doc_id: r for r in licenses.scan_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].labels for i in range(1, 6)] == ["mit", "mit", "mpl-2.0", "bsd", ""]
+    assert [found[i].score for i in range(1, 6)] == [1.0, 1.0, 1.0, 1.0, 0.0]
+
+
 def test_language_model_prefers_its_language(docs, spark):
     rng = random.Random(9)
     rows = [(100, sentences(rng, 50)), (101, " ".join("xqzvw" for _ in range(50))), (102, None)]
