@@ -91,3 +91,18 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str, into:
         .withColumn(into, F.col("_base") + F.col("_inside"))
         .drop("_cell", "_base", "_inside")
     )
+
+
+def numbered(df: DataFrame, order: list[str], into: str) -> DataFrame:
+    """Add every row's position in ``order`` over the whole table, from 0.
+
+    Rows are dealt by range and sorted inside their task; only the number of
+    rows per task is summed over all tasks.
+    """
+    at, part = F.monotonically_increasing_id(), F.shiftright("_at", 33)
+    rows = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at), "sorted")
+    before = W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
+    starts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    starts = starts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    position = F.col("_start") + F.col("_at").bitwiseAND(F.lit(2**33 - 1))
+    return rows.withColumn("_part", part).join(F.broadcast(starts), "_part").select(*df.columns, position.alias(into))
