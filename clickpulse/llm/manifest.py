@@ -97,7 +97,9 @@ def build(rows: DataFrame) -> Manifest:
     carried along: the row's digest as it is now, to be checked later.
     """
     keyed = rows.withColumn("tree_key", F.coalesce(F.concat(F.lit("="), "tree_key"), F.lit("")))
-    keyed = numbered(keyed.select("tree_key", "id", "leaf", "found"), ["tree_key", "id", "leaf", "found"], "row")
+    # Dealing by range reads the rows twice: write them first, so that texts are hashed once.
+    keyed = materialise(keyed.select("tree_key", "id", "leaf", "found"), "row-digests")
+    keyed = numbered(keyed, ["tree_key", "id", "leaf", "found"], "row")
     groups = keyed.groupBy("tree_key").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     groups = numbered(groups, ["tree_key"], "tree")
     leaves = keyed.join(small(groups), "tree_key").select(
