@@ -106,6 +106,7 @@ def _counted(least: float):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = [(np.empty(0, np.int64),) * 3]
             for pair in batch.itertuples(index=False):
                 if pair.width != pair.o_width:
                     continue
@@ -113,12 +114,12 @@ def _counted(least: float):
                 inside = pair.group == pair.o_group and pair.tile == pair.o_tile
                 if inside:
                     np.fill_diagonal(linked, False)
-                sides = [(pair.nodes, linked @ pair.o_copies, pair.o_group)]
-                if not inside:
-                    sides.append((pair.o_nodes, pair.copies @ linked, pair.group))
-                for nodes, links, other in sides:
-                    some = links > 0
-                    yield pd.DataFrame({"node": nodes[some], "links": links[some], "other": other})
+                # Most pairs met by chance and hold no link.
+                if linked.any():
+                    sides = [(pair.nodes, linked @ pair.o_copies, pair.o_group), (pair.o_nodes, pair.copies @ linked, pair.group)]
+                    found += [(nodes, links, np.full(len(nodes), other)) for nodes, links, other in sides[: 1 if inside else 2]]
+            made = pd.DataFrame(dict(zip(("node", "links", "other"), map(np.concatenate, zip(*found)))))
+            yield made[made["links"] > 0]
 
     return run
 
