@@ -4,10 +4,10 @@ Each message is parsed once into a VARIANT (inside the JVM). A message
 counts only when it is one JSON object: it parses as a whole, and its first
 non-blank character is ``{``. Of a repeated key, the last value counts. The
 parser stops behind the first value and ignores what follows, so the message
-is parsed as the first element of an array whose second one must come next. Fields are typed strictly by their JSON kind:
-the window bounds and the click count only when written as JSON integers,
-the user and device only when JSON strings, the two metrics when any JSON
-number. Anything else (absent, null, a number written as a string, a
+is parsed as the first element of an array whose second one, the message's
+own hash, must come next. Fields are typed strictly by their JSON kind: the
+window bounds and the click count only when written as JSON integers, the
+user and device only when JSON strings, the two metrics when any JSON number. Anything else (absent, null, a number written as a string, a
 fraction where an integer is due) becomes null, and extra keys are ignored.
 Strings are kept exactly as sent.
 
@@ -36,18 +36,17 @@ FIELDS = tuple(n for n, _ in FIELD_KINDS)
 
 OBJECT_FLAG = "is_object"
 
-_END = "end"
-
-
 def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep``, the parsed array ``_v`` and whether the message is JSON (``_json``) and an object (``_brace``)."""
+    mark = F.md5("msg_value")
     parsed = _once(
         messages,
         keep,
-        F.try_parse_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(f',"{_END}"]'))).alias("_v"),
+        mark.alias("_mark"),
+        F.try_parse_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(',"'), mark, F.lit('"]'))).alias("_v"),
         F.regexp_like(F.col("msg_value"), F.lit(r"^\s*\{")).alias("_brace"),
     )
-    whole = (F.try_variant_get("_v", "$[1]", "string") == _END) & F.variant_get("_v", "$[2]", "variant").isNull()
+    whole = (F.try_variant_get("_v", "$[1]", "string") == F.col("_mark")) & F.variant_get("_v", "$[2]", "variant").isNull()
     return parsed.select(*keep, "_v", "_brace", F.coalesce(whole, F.lit(False)).alias("_json"))
 
 

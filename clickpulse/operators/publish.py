@@ -24,10 +24,11 @@ def keyed_messages(rows: DataFrame, contract: TopicContract) -> DataFrame:
     )
 
 
+def enriched_message() -> Column:
+    """An enriched row as one seven-field JSON object."""
+    return F.to_json(F.struct(*[F.col(c) for c in ENRICHED_COLUMNS]))
+
+
 def enriched_json(enriched: DataFrame) -> DataFrame:
-    """window_start, user_id, msg_value: each row as one seven-field JSON object."""
-    return enriched.select(
-        "window_start",
-        "user_id",
-        F.to_json(F.struct(*[F.col(c) for c in ENRICHED_COLUMNS])).alias("msg_value"),
-    )
+    """window_start, user_id, msg_value: the message of each row."""
+    return enriched.select("window_start", "user_id", enriched_message().alias("msg_value"))

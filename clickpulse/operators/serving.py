@@ -2,26 +2,35 @@
 
 Rows come from the enriched JSON topic. The table has no key: every message
 adds its row, so a resubmitted upstream job shows up twice (``upsert``
-collapses that on request). It is stored as Parquet partitioned by
-``window_hour`` (epoch ms of the hour holding ``window_start``), which lets
-range panels and retention touch whole hours only.
+collapses that on request). It is stored by ``window_hour`` (epoch ms of the
+hour holding ``window_start``; see ``sources.hourly``), which lets range
+panels and retention touch whole hours only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.contracts import ENRICHED_COLUMNS, ENRICHED_SCHEMA, HOUR_MS, RETENTION_MS
 from clickpulse.functions import json as J
-from clickpulse.functions.time import hour_of
+from clickpulse.sources.hourly import PARTITION
 
-PARTITION = "window_hour"
 ARRIVAL = ("arrived_at", "topic_partition", "topic_offset")
 
+_HOUR = T.StructField(PARTITION, T.LongType(), True)
+
 # The stored table: the serving columns and the hour partition.
-TABLE_SCHEMA = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField(PARTITION, T.LongType(), True)])
+TABLE_SCHEMA = T.StructType(ENRICHED_SCHEMA.fields + [_HOUR])
+
+# A serving table that remembers which message each row came from.
+POSITION = ["topic_partition", "topic_offset"]
+LOADED_SCHEMA = T.StructType(
+    ENRICHED_SCHEMA.fields + [T.StructField(POSITION[0], T.IntegerType()), T.StructField(POSITION[1], T.LongType()), _HOUR]
+)
 
 
 def read_enriched_json(messages: DataFrame) -> DataFrame:
@@ -59,42 +68,6 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     return flagged.select(*cols, reason.alias("reject_reason")).where(F.col("reject_reason").isNotNull())
 
 
-def with_partition(rows: DataFrame) -> DataFrame:
-    """Add the ``window_hour`` partition column."""
-    return rows.withColumn(PARTITION, hour_of("window_start"))
-
-
-def write_serving(rows: DataFrame, path: str, whole: bool = False) -> None:
-    """Write rows into the hour-partitioned table.
-
-    ``whole=True`` replaces the table (a load of the entire input); otherwise
-    only the hours the rows cover are replaced (dynamic partition
-    overwrite). Either way a retried write with the same input leaves the
-    same table. Rows are rebalanced by hour before the write: adaptive
-    execution sends each hour to its own tasks, splitting a large hour into
-    several and merging small ones, so every task writes one hour folder
-    instead of a small file into every hour, and no sampling pass recomputes
-    the input as a range partitioning would.
-    """
-    parted = rows if PARTITION in rows.columns else with_partition(rows)
-    (
-        parted.hint("rebalance", PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-
-
-def read_serving(spark: SparkSession, path: str, schema: T.StructType = TABLE_SCHEMA) -> DataFrame:
-    """The stored table, ``window_hour`` included for partition pruning.
-
-    The schema is declared, so an empty table reads as empty rather than
-    failing schema inference. Upserted tables pass their wider schema.
-    """
-    return spark.read.schema(schema).parquet(path)
-
-
 def since(rows: DataFrame, from_ms: int | None) -> DataFrame:
     """Rows with ``window_start >= from_ms``; null starts never qualify.
 
@@ -114,9 +87,9 @@ def retained(rows: DataFrame, as_of_ms: int, keep_ms: int = RETENTION_MS) -> Dat
     return since(rows, int(as_of_ms) - int(keep_ms))
 
 
-def expired_hours(cutoff_ms: int, hours: list[int]) -> list[int]:
-    """Partition values whose whole hour lies before the cutoff."""
-    return [h for h in hours if h is not None and h + HOUR_MS <= cutoff_ms]
+def expired(cutoff_ms: int) -> Callable[[int | None], bool]:
+    """Whether an hour lies wholly before the cutoff; rows without a window have always expired."""
+    return lambda hour: hour is None or hour + HOUR_MS <= cutoff_ms
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:

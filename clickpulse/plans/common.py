@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +66,7 @@ def rejected_rows(rows: DataFrame, contract: TopicContract) -> DataFrame:
 def write_quarantine(spark: SparkSession, root: str, folder: str, contracts=(CLICKS, PAYMENTS, READINGS)) -> None:
     """Write the rejected rows of all topics, with their reason, as one table by source."""
     frames = [rejected_rows(read_landed(spark, root, c), c) for c in contracts]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    union.write.mode("overwrite").partitionBy("source").parquet(folder)
+    write_parquet(reduce(DataFrame.unionByName, frames), folder, ("source",))
 
 
 def checked_table(rows: DataFrame, contract: TopicContract, path: str) -> DataFrame:
@@ -88,12 +86,12 @@ def checked_table(rows: DataFrame, contract: TopicContract, path: str) -> DataFr
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the stored copy.
+    """Replace all of ``path`` by ``df`` and return the stored copy.
 
-    Reading the copy cuts the lineage, so later steps do not recompute
+    Partitions that ``df`` has no rows for go too. Reading the copy cuts the lineage, so later steps do not recompute
     ``df``; the schema is declared, so an empty result reads back empty.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

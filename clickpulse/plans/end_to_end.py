@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS
+from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
-from clickpulse.operators.publish import enriched_json
 from clickpulse.plans.common import job_dir, write_parquet
+from clickpulse.plans.enrichment import ROW_KEY, publish_enriched
 from clickpulse.plans.wire import stage_decoded, typed_rows
+from clickpulse.sources import hourly
 
 
 def dashboard(rows: DataFrame, from_ms: int | None = None) -> dict[str, DataFrame]:
@@ -34,18 +35,17 @@ def end_to_end_dashboard(
 
     Every stage writes its output below the job folder and the next stage
     reads that copy: decoded topics and their quarantine (one table by topic
-    and outcome), the enriched
-    JSON topic, the hour-partitioned serving table loaded from that topic,
-    and one small table per panel. Returns the serving table's rows.
+    and outcome), the enriched rows, and one small table per panel. New rows
+    are appended to the enriched JSON topic and to the hour-partitioned
+    serving table. Returns the enriched rows.
     """
     folder = job_dir(spark, "end_to_end_dashboard", out, root)
     decoded = stage_decoded(spark, root, folder)
     inputs = [only_valid(typed_rows(decoded, c), c) for c in (CLICKS, PAYMENTS, READINGS)]
-    topic = os.path.join(folder, "enriched_topic")
-    messages = write_parquet(enriched_json(enrich(*inputs)), topic)
+    enriched = write_parquet(enrich(*inputs), os.path.join(folder, "enriched"))
+    publish_enriched(enriched, os.path.join(folder, "enriched_topic"))
     table = os.path.join(folder, "serving")
-    serving.write_serving(serving.serving_rows(messages), table, whole=True)
-    stored = serving.read_serving(spark, table)
-    for name, panel in dashboard(stored, from_ms).items():
-        panel.write.mode("overwrite").parquet(os.path.join(folder, "panels", name))
-    return stored.select(*ENRICHED_COLUMNS)
+    hourly.append_missing(enriched, table, ROW_KEY)
+    for name, panel in dashboard(hourly.read(spark, table, serving.TABLE_SCHEMA), from_ms).items():
+        write_parquet(panel, os.path.join(folder, "panels", name))
+    return enriched

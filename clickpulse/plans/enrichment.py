@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, HOUR_MS, PAYMENTS, READINGS
-from clickpulse.functions.time import window_start
+from clickpulse.functions.time import in_windows, window_start
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving, windowed
 from clickpulse.operators.enrich import enrich, join_activity, spend_with_latency
 from clickpulse.operators.publish import enriched_json
 from clickpulse.plans.common import job_dir, valid_inputs, valid_rows, write_parquet, write_quarantine
-from clickpulse.plans.serving import stored_hours
-from clickpulse.session import path_exists
+from clickpulse.sources import hourly
 from clickpulse.sources.landed import read_landed
 
+# What names an enriched row.
+ROW_KEY = ["window_start", "user_id"]
+
 
 def enriched_from_logs(
     spark: SparkSession, root: str, from_ms: int | None = None, to_ms: int | None = None
@@ -26,29 +28,28 @@ def enriched_from_logs(
     return enrich(*valid_inputs(spark, root, from_ms, to_ms))
 
 
-def publish_enriched(enriched: DataFrame, path: str) -> None:
-    """Write each enriched row as one JSON message to the enriched topic folder.
-
-    Overwrites the folder, so a retried publish of the same rows adds nothing.
-    """
-    enriched_json(enriched).write.mode("overwrite").parquet(path)
+def publish_enriched(enriched: DataFrame, topic: str) -> DataFrame:
+    """Append the JSON messages of rows that the enriched topic doesn't hold yet; returns all of them."""
+    messages = enriched_json(enriched)
+    hourly.append_missing(messages, topic, ROW_KEY)
+    return messages
 
 
 def enrich_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flagship job: enrich the landed topics and load the serving table.
+    """Flagship job: enrich the landed topics, publish the rows and load the serving table.
 
-    Steps: quarantine invalid input rows with their reason; compute the
-    enriched rows once and write them to the hour-partitioned serving
-    table; publish each row as a JSON message read back from that table.
-    Returns the enriched rows as stored.
+    Invalid input rows go to ``quarantine`` with their reason. The enriched
+    rows are computed once; those whose window and user are new are appended
+    to the hour-partitioned serving table and, as JSON messages, to the
+    enriched topic. A rerun adds nothing, and rows of earlier runs stay when
+    the landed topics have moved on. Returns the rows of this run.
     """
     folder = job_dir(spark, "enrich_events", out, root)
     write_quarantine(spark, root, os.path.join(folder, "quarantine"))
-    table = os.path.join(folder, "serving")
-    serving.write_serving(enriched_from_logs(spark, root), table, whole=True)
-    stored = serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
-    publish_enriched(stored, os.path.join(folder, "enriched_topic"))
-    return stored
+    enriched = write_parquet(enriched_from_logs(spark, root), os.path.join(folder, "enriched"))
+    hourly.append_missing(enriched, os.path.join(folder, "serving"), ROW_KEY)
+    publish_enriched(enriched, os.path.join(folder, "enriched_topic"))
+    return enriched
 
 
 def windowed_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +68,10 @@ def windowed_server_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_enriched_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Publish the enriched rows as JSON messages; returns what was published."""
-    path = os.path.join(job_dir(spark, "write_enriched_json", out, root), "enriched_topic")
-    return write_parquet(enriched_json(enriched_from_logs(spark, root)), path)
+    """Append the enriched rows to the enriched topic as JSON messages; returns this run's messages."""
+    folder = job_dir(spark, "write_enriched_json", out, root)
+    enriched = write_parquet(enriched_from_logs(spark, root), os.path.join(folder, "enriched"))
+    return publish_enriched(enriched, os.path.join(folder, "enriched_topic"))
 
 
 def hour_start(ms: int) -> int:
@@ -77,58 +79,30 @@ def hour_start(ms: int) -> int:
     return int(ms) - int(ms) % HOUR_MS
 
 
-def _in_range(df: DataFrame, from_ms: int | None, to_ms: int | None) -> DataFrame:
-    cond = F.col("window_start").isNotNull()
-    if from_ms is not None:
-        cond = cond & (F.col("window_start") >= F.lit(int(from_ms)))
-    if to_ms is not None:
-        cond = cond & (F.col("window_start") < F.lit(int(to_ms)))
-    return df.where(cond)
-
-
-def _hours_without_rows(
-    spark: SparkSession, staged: DataFrame, table: str, from_ms: int | None, to_ms: int | None
-) -> list[int]:
-    """Stored hours of the range for which ``staged`` has no row, so that writing it would leave them as they are."""
-    stored = [
-        h
-        for h in stored_hours(spark, table).values()
-        if h is not None and (from_ms is None or h + HOUR_MS > from_ms) and (to_ms is None or h < to_ms)
-    ]
-    hours = staged.where(F.col(serving.PARTITION).isin(stored)).select(serving.PARTITION).distinct()
-    return sorted(set(stored) - {r[0] for r in hours.collect()})
-
-
-def backfill(spark: SparkSession, enriched: DataFrame, table: str, staging: str,
-             from_ms: int | None = None, to_ms: int | None = None) -> DataFrame:
+def backfill(enriched: DataFrame, table: str, from_ms: int | None = None, to_ms: int | None = None) -> DataFrame:
     """Replace ``[from_ms, to_ms)`` of the serving table with ``enriched`` rows.
 
-    The recomputed rows are merged with the rows of the two boundary hours
-    that lie outside the range (read by partition pruning, not a scan of
-    the table), staged, then written over their hours with dynamic
-    partition overwrite; other hours are untouched, and rerunning with the
-    same input leaves the table as it was. With both ends open the whole
-    table is replaced. Returns the rows of the range as stored.
+    The recomputed rows are written with those rows of the two boundary
+    hours that lie outside the range; then all hours of the range are
+    exchanged in one step, also those that now have no row. Other hours are
+    untouched, and rerunning with the same input leaves the table as it was.
+    Returns the rows of the range as stored.
     """
-    fresh = serving.with_partition(_in_range(enriched, from_ms, to_ms))
-    merged = fresh
-    whole = from_ms is None and to_ms is None
-    if path_exists(spark, table) and not whole:
-        boundary = [hour_start(from_ms)] if from_ms is not None else []
-        boundary += [hour_start(to_ms - 1)] if to_ms is not None else []
-        old = serving.read_serving(spark, table).where(F.col(serving.PARTITION).isin(boundary))
-        outside = ~F.col("window_start").between(
-            F.lit(from_ms if from_ms is not None else -(2**62)),
-            F.lit((to_ms if to_ms is not None else 2**62) - 1),
-        )
-        merged = fresh.unionByName(old.where(outside).select(*fresh.columns))
-    staged = write_parquet(merged, staging)
-    stale = [] if whole else _hours_without_rows(spark, staged, table, from_ms, to_ms)
-    serving.write_serving(staged, table, whole=whole)
-    for hour in stale:
-        none = staged.drop(serving.PARTITION).limit(0)
-        none.write.mode("overwrite").parquet(os.path.join(table, f"{serving.PARTITION}={hour}"))
-    return _in_range(serving.read_serving(spark, table), from_ms, to_ms).select(*ENRICHED_COLUMNS)
+    spark = enriched.sparkSession
+    rows = hourly.with_partition(enriched.where(in_windows("window_start", from_ms, to_ms)))
+    edges = {hour_start(ms) for ms in (from_ms, None if to_ms is None else to_ms - 1) if ms is not None}
+    if edges:
+        old = hourly.read(spark, table, serving.TABLE_SCHEMA, edges)
+        rows = rows.unionByName(old.where(~in_windows("window_start", from_ms, to_ms)).select(*rows.columns))
+
+    def covered(hour: int | None) -> bool:
+        if hour is None:
+            return from_ms is None and to_ms is None
+        return (from_ms is None or hour + HOUR_MS > from_ms) and (to_ms is None or hour < to_ms)
+
+    hourly.replace(rows, table, covered)
+    stored = hourly.read(spark, table, serving.TABLE_SCHEMA)
+    return stored.where(in_windows("window_start", from_ms, to_ms)).select(*ENRICHED_COLUMNS)
 
 
 def backfill_serving_table(
@@ -145,9 +119,7 @@ def backfill_serving_table(
     whatever its arrival time, so late and replayed messages are included.
     """
     folder = job_dir(spark, "backfill_serving_table", out, root)
-    target = table or os.path.join(folder, "serving")
-    staging = os.path.join(folder, "staging")
-    return backfill(spark, enriched_from_logs(spark, root, from_ms, to_ms), target, staging, from_ms, to_ms)
+    return backfill(enriched_from_logs(spark, root, from_ms, to_ms), table or os.path.join(folder, "serving"), from_ms, to_ms)
 
 
 # Dashboard numbers straight from the landed topics, without the serving table.

@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.contracts import ENRICHED_COLUMNS, RETENTION_MS
 from clickpulse.operators import panels, serving
 from clickpulse.operators.rollup import hourly_rollup
 from clickpulse.plans.common import job_dir, write_parquet
-from clickpulse.session import filesystem, path_exists
+from clickpulse.sources import hourly
 from clickpulse.sources.landed import ENRICHED_MESSAGES, read_table
 
 
@@ -30,50 +31,43 @@ def read_enriched_json(spark: SparkSession, root: str) -> DataFrame:
     return serving.read_enriched_json(messages(spark, root))
 
 
-def load_serving(spark: SparkSession, root: str, folder: str) -> str:
-    """Load the whole enriched topic into ``folder/serving``; quarantine the rest.
+def load_new_messages(msgs: DataFrame, table: str, cutoff_ms: int | None = None) -> None:
+    """Append the serving rows of messages that ``table`` doesn't hold yet.
 
-    The write replaces the hours it covers, so running it again with the
-    same messages leaves the same table.
+    A message is known by its topic position, so a load that is repeated, or
+    was interrupted halfway, adds only what is missing. Rows of windows
+    before ``cutoff_ms`` have expired and aren't loaded.
     """
+    rows = hourly.with_partition(serving.serving_rows(msgs, keep_arrival=True))
+    if cutoff_ms is not None:
+        rows = serving.since(rows, cutoff_ms)
+    hourly.append_missing(rows.select(*serving.LOADED_SCHEMA.names), table, serving.POSITION)
+
+
+def load_serving(spark: SparkSession, root: str, folder: str) -> str:
+    """Load new messages of the enriched topic into ``folder/serving``; quarantine the rest."""
     msgs = messages(spark, root)
-    serving.quarantined_messages(msgs).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
+    write_parquet(serving.quarantined_messages(msgs), os.path.join(folder, "quarantine"))
     table = os.path.join(folder, "serving")
-    serving.write_serving(serving.serving_rows(msgs), table, whole=True)
+    load_new_messages(msgs, table)
     return table
 
 
 def append_serving_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the enriched topic into the hour-partitioned table; returns the table."""
+    """Append the enriched topic's new messages to the hour-partitioned table; returns the table."""
     table = load_serving(spark, root, job_dir(spark, "append_serving_table", out, root))
-    return serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
-
-
-def stored_hours(spark: SparkSession, table: str) -> dict[str, int | None]:
-    """Partition folder name -> hour value (None for the null partition)."""
-    fs, p = filesystem(spark, table)
-    out: dict[str, int | None] = {}
-    if not fs.exists(p):
-        return out
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{serving.PARTITION}="):
-            value = name.split("=", 1)[1]
-            out[name] = int(value) if value.lstrip("-").isdigit() else None
-    return out
+    return hourly.read(spark, table, serving.LOADED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
-def newest_in_table(spark: SparkSession, table: str, column: str = "window_start") -> int | None:
-    """The largest ``column`` value in the newest hour of a stored table.
-
-    The hour folders are listed (one entry per hour) and only the newest
-    partition is scanned, instead of the whole table.
-    """
-    hours = [h for h in stored_hours(spark, table).values() if h is not None]
+def newest_in_table(
+    spark: SparkSession, table: str, column: str = "window_start", schema: T.StructType = serving.TABLE_SCHEMA
+) -> int | None:
+    """The largest ``column`` value in the newest hour of a stored table; only that hour is read."""
+    now = hourly.current(spark, table)
+    hours = [h for h in now.parts if h is not None]
     if not hours:
         return None
-    newest_hour = serving.read_serving(spark, table).where(F.col(serving.PARTITION) == F.lit(max(hours)))
-    value = newest_hour.agg(F.max(column)).first()[0]
+    value = hourly.read(spark, table, schema, [max(hours)], now).agg(F.max(column)).first()[0]
     return None if value is None else int(value)
 
 
@@ -82,22 +76,6 @@ def newest_window_end(spark: SparkSession, table: str) -> int | None:
     return newest_in_table(spark, table, "window_end")
 
 
-def _drop_expired(spark: SparkSession, table: str, cutoff_ms: int) -> list[str]:
-    """Delete the partitions of ``table`` that lie wholly before ``cutoff_ms``.
-
-    Only for tables this job wrote itself in the same run. Returns the
-    removed folder names.
-    """
-    fs, p = filesystem(spark, table)
-    hours = stored_hours(spark, table)
-    expired = set(serving.expired_hours(cutoff_ms, list(hours.values())))
-    doomed = [name for name, h in hours.items() if h is None or h in expired]
-    jvm = spark.sparkContext._jvm
-    for name in doomed:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(p, name), True)
-    return doomed
-
-
 def apply_serving_retention(
     spark: SparkSession,
     root: str,
@@ -107,8 +85,8 @@ def apply_serving_retention(
 ) -> DataFrame:
     """Expire serving rows whose window started more than ``keep_ms`` before ``as_of_ms``.
 
-    Loads the table, deletes the hour partitions that lie wholly before the
-    cutoff (and the partition of rows with no window), and returns the rows
+    Loads the table, empties the hours that lie wholly before the cutoff
+    (and the partition of rows with no window), and returns the rows
     that remain at or after the cutoff. ``as_of_ms=None`` means the newest
     window start in the table.
     """
@@ -117,35 +95,27 @@ def apply_serving_retention(
         newest = newest_in_table(spark, table)
         as_of_ms = newest if newest is not None else 0
     cutoff = int(as_of_ms) - int(keep_ms)
-    _drop_expired(spark, table, cutoff)
-    return serving.retained(serving.read_serving(spark, table), as_of_ms, keep_ms).select(*ENRICHED_COLUMNS)
+    hourly.expire(spark, table, serving.expired(cutoff))
+    return serving.since(hourly.read(spark, table, serving.LOADED_SCHEMA), cutoff).select(*ENRICHED_COLUMNS)
 
 
-def merge_serving(spark: SparkSession, table: str, incoming: DataFrame, staging: str) -> None:
+def merge_serving(incoming: DataFrame, table: str) -> None:
     """Merge serving rows (with arrival columns) into an upserted table.
 
-    Only the hours that ``incoming`` touches are read (their list, one value
-    per hour, selects partitions before the scan), merged with
-    ``latest_per_key``, staged and written back over those hours; applying
-    messages in several merges gives the same table as one pass.
+    Only the hours that ``incoming`` touches are read and replaced, in one
+    step; applying messages in several merges gives the same table as one pass.
     """
-    fresh = serving.with_partition(incoming.where(F.col("window_start").isNotNull() & F.col("user_id").isNotNull()))
-    merged = fresh.drop(serving.PARTITION)
-    if path_exists(spark, table):
-        hours = [r[0] for r in fresh.select(serving.PARTITION).distinct().collect()]
-        schema = serving.with_partition(merged).schema
-        old = serving.read_serving(spark, table, schema).where(F.col(serving.PARTITION).isin(hours))
-        merged = merged.unionByName(old.drop(serving.PARTITION).select(*merged.columns))
-    serving.write_serving(write_parquet(serving.latest_per_key(merged), staging), table)
+    keyed = incoming.where(F.col("window_start").isNotNull() & F.col("user_id").isNotNull())
+    newest = lambda fresh, held: hourly.with_partition(serving.latest_per_key(fresh.unionByName(held)))
+    hourly.merge(keyed, table, newest)
 
 
 def upsert_serving_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per window and user, the most recently arrived message's values."""
     folder = job_dir(spark, "upsert_serving_rows", out, root)
     table = os.path.join(folder, "serving")
-    latest = serving.latest_per_key(rows_from_topic(spark, root, keep_arrival=True))
-    serving.write_serving(latest, table, whole=True)
-    return serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
+    merge_serving(rows_from_topic(spark, root, keep_arrival=True), table)
+    return hourly.read(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
 def serving_rows_since(spark: SparkSession, root: str, from_ms: int | None = None) -> DataFrame:

@@ -12,53 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS, RETENTION_MS, WINDOW_MS
 from clickpulse.functions.time import event_time, window_start
 from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
 from clickpulse.plans.common import job_dir, valid_inputs, write_parquet
-from clickpulse.plans.serving import messages
-from clickpulse.session import path_exists
-
-POSITION = ["topic_partition", "topic_offset"]
-
-# A serving table that remembers which message each row came from.
-LOADED_SCHEMA = T.StructType(
-    serving.TABLE_SCHEMA.fields[:-1]
-    + [T.StructField("topic_partition", T.IntegerType()), T.StructField("topic_offset", T.LongType())]
-    + serving.TABLE_SCHEMA.fields[-1:]
-)
+from clickpulse.plans.serving import load_new_messages, messages
+from clickpulse.sources import hourly
 
 # Spend or latency that differs by no more than this counts as the same.
 TOLERANCE = 1e-6
 
 
-def load_new_messages(spark: SparkSession, msgs: DataFrame, table: str, cutoff_ms: int) -> None:
-    """Append the serving rows of messages that ``table`` doesn't hold yet.
-
-    A message is known by its topic position, so a load that is repeated, or
-    was interrupted halfway, adds only what is missing. Rows of windows
-    before ``cutoff_ms`` have expired and aren't loaded.
-    """
-    rows = serving.with_partition(serving.since(serving.serving_rows(msgs, keep_arrival=True), cutoff_ms)).drop("arrived_at")
-    if path_exists(spark, table):
-        held = serving.since(serving.read_serving(spark, table, LOADED_SCHEMA), cutoff_ms)
-        rows = rows.join(held.select(*POSITION), POSITION, "left_anti")
-    rows = rows.select(*LOADED_SCHEMA.names)
-    rows.hint("rebalance", serving.PARTITION).write.mode("append").partitionBy(serving.PARTITION).parquet(table)
-
-
-def expire_hours(spark: SparkSession, table: str, cutoff_ms: int, schema: T.StructType = LOADED_SCHEMA) -> None:
-    """Empty the hours of ``table`` that lie wholly before ``cutoff_ms``; readers filter the hour it falls in."""
-    stored = serving.read_serving(spark, table, schema)
-    old = stored.where(F.col(serving.PARTITION) < cutoff_ms).select(serving.PARTITION).distinct()
-    for hour in serving.expired_hours(cutoff_ms, [r[0] for r in old.collect()]):
-        empty = spark.createDataFrame([], schema).drop(serving.PARTITION)
-        empty.write.mode("overwrite").parquet(os.path.join(table, f"{serving.PARTITION}={hour}"))
-
-
 def dashboard(rows: DataFrame, from_ms: int | None = None) -> DataFrame:
     """All six panels in one table: ``panel``, ``position``, ``window_start``, ``device_type``, ``value``."""
 
@@ -106,10 +72,10 @@ def serve_stored_dashboard(
     if as_of_ms is None:
         as_of_ms = msgs.agg(F.unix_millis(F.max("arrived_at"))).first()[0] or 0
     cutoff = int(as_of_ms) - RETENTION_MS
-    serving.quarantined_messages(msgs).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
-    load_new_messages(spark, msgs, table, cutoff)
-    expire_hours(spark, table, cutoff)
-    return dashboard(serving.since(serving.read_serving(spark, table, LOADED_SCHEMA), cutoff), from_ms)
+    write_parquet(serving.quarantined_messages(msgs), os.path.join(folder, "quarantine"))
+    load_new_messages(msgs, table, cutoff)
+    hourly.expire(spark, table, serving.expired(cutoff))
+    return dashboard(serving.since(hourly.read(spark, table, serving.LOADED_SCHEMA), cutoff), from_ms)
 
 
 def late_corrections(published: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -132,19 +98,14 @@ def late_corrections(published: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
-def replace_rows(spark: SparkSession, table: str, rows: DataFrame, staging: str) -> None:
+def replace_rows(rows: DataFrame, table: str) -> None:
     """Put ``rows`` into ``table`` in place of those with the same window and user.
 
-    Only the hours that ``rows`` touch are rewritten, from a staged copy.
+    Only the hours that ``rows`` touch are read and rewritten, in one step.
     """
-    fresh = serving.with_partition(rows.select(*ENRICHED_COLUMNS))
-    hours = fresh.select(serving.PARTITION).distinct()
-    kept = (
-        serving.read_serving(spark, table)
-        .join(hours, serving.PARTITION, "left_semi")
-        .join(fresh.select("window_start", "user_id"), ["window_start", "user_id"], "left_anti")
-    )
-    serving.write_serving(write_parquet(fresh.unionByName(kept.select(*fresh.columns)), staging), table)
+    key = ["window_start", "user_id"]
+    other = lambda fresh, held: fresh.unionByName(held.join(fresh.select(*key), key, "left_anti"))
+    hourly.merge(rows.select(*ENRICHED_COLUMNS), table, other)
 
 
 def correct_late_windows(spark: SparkSession, root: str, table: str | None = None, out: str | None = None) -> DataFrame:
@@ -162,8 +123,8 @@ def correct_late_windows(spark: SparkSession, root: str, table: str | None = Non
         for rows, c in zip(inputs, (CLICKS, PAYMENTS, READINGS), strict=True)
     ]
     published = write_parquet(enrich(*in_time), os.path.join(folder, "published"))
-    if not path_exists(spark, table):
-        serving.write_serving(published, table)
+    if not hourly.current(spark, table).number:
+        hourly.append(published, table)
     fixes = write_parquet(late_corrections(published, enrich(*inputs)), os.path.join(folder, "corrections"))
-    replace_rows(spark, table, fixes, os.path.join(folder, "staging"))
+    replace_rows(fixes, table)
     return fixes

@@ -31,16 +31,15 @@ def all_fields() -> list[tuple[str, T.DataType]]:
     return list(seen.items())
 
 
-def decode_all(spark: SparkSession, root: str, registry: Registry | None = None) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, registry: Registry) -> DataFrame:
     """Every message, decoded into one wide row or tagged.
 
-    One pass over the topic: header checks in the JVM, bodies in the Arrow
+    One pass over the messages: header checks in the JVM, bodies in the Arrow
     decoder. Columns: topic, topic_partition, topic_offset, arrived_at,
     schema_id, reject_reason, msg_value (rejected ones only), then the fields
     of all three contracts.
     """
-    registry = registry or Registry.load(spark, root)
-    envelopes = read_table(spark, root, TOPIC_RECORDS).select(*POSITION, "msg_value", "arrived_at")
+    envelopes = envelopes.select(*POSITION, "msg_value", "arrived_at")
     decoded = wire.decode_messages(wire.classify_headers(envelopes, registry), registry, all_fields())
     # Rejected messages keep their bytes, so that they can be decoded once their schema is known.
     return decoded.withColumn("msg_value", F.when(F.col("reject_reason").isNotNull(), F.col("msg_value")))
@@ -55,7 +54,7 @@ def stage_decoded(spark: SparkSession, root: str, folder: str) -> DataFrame:
     reading the stored copy cuts the lineage, so nothing decodes twice.
     """
     outcome = F.when(F.col("reject_reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected"))
-    staged = decode_all(spark, root).withColumn("outcome", outcome)
+    staged = decode_envelopes(read_table(spark, root, TOPIC_RECORDS), Registry.load(spark, root)).withColumn("outcome", outcome)
     return write_parquet(staged, os.path.join(folder, "decoded"), ("topic", "outcome"))
 
 

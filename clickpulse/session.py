@@ -78,3 +78,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     fs, p = filesystem(spark, path)
     return fs.exists(p)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    fs, p = filesystem(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = filesystem(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small file; without ``replace``, fail if it exists."""
+    fs, p = filesystem(spark, path)
+    stream = fs.create(p, replace)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

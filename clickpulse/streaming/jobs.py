@@ -1,12 +1,12 @@
-"""Continuous jobs over the landed topics, the encoded topics and the enriched topic.
-
-Every job reads its input as a file stream, keeps its progress in a
-checkpoint below the job folder and writes to a sink whose commits are
-tied to that checkpoint, so a stopped or failed job resumes after the last
-committed micro-batch without losing or repeating output. The job
-functions run until the input available at start is processed
-(``availableNow``) and return the sink's contents; ``trigger`` can be set
-to a processing-time interval for an always-on deployment, and
+"""Continuous jobs over the landed topics.
+
+Every job reads its input as a file stream or takes the caller's streams of
+landed rows, keeps its progress in a checkpoint below the job folder and
+writes to a sink whose commits are tied to that checkpoint, so a stopped or
+failed job resumes after the last committed micro-batch without losing or
+repeating output. The job functions run until the input available at start
+is processed (``availableNow``) and return the sink's contents; ``trigger``
+can be set to a processing-time interval for an always-on deployment, and
 ``max_files`` bounds the files a micro-batch takes, so replaying a large
 backlog runs as a series of bounded batches instead of one huge one.
 """
@@ -15,143 +15,83 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickpulse.contracts import (
-    CLICKS,
-    ENRICHED_COLUMNS,
-    ENRICHED_MESSAGE_SCHEMA,
-    ENRICHED_SCHEMA,
-    PAYMENTS,
-    READINGS,
-    TopicContract,
-)
+from clickpulse.contracts import CLICKS, ENRICHED_COLUMNS, PAYMENTS, READINGS, TOPICS, WINDOW_MS, TopicContract
+from clickpulse.functions.time import duration, window_start
 from clickpulse.functions.validation import only_valid
-from clickpulse.operators import serving, windowed
+from clickpulse.operators import windowed
 from clickpulse.operators.enrich import enrich
-from clickpulse.operators.wire import decode_topic
-from clickpulse.plans.common import job_dir
-from clickpulse.plans.end_to_end import dashboard
-from clickpulse.plans.serving import merge_serving, newest_window_end
-from clickpulse.operators.publish import enriched_json
-from clickpulse.session import filesystem, path_exists
-from clickpulse.sources.landed import ENRICHED_MESSAGES, TOPIC_RECORDS, stream_landed, stream_table
-from clickpulse.sources.registry import Registry
+from clickpulse.plans.common import job_dir, valid_rows
+from clickpulse.session import path_exists
+from clickpulse.sources.landed import stream_landed
+from clickpulse.streaming.runs import append_parquet, read_progress, read_sink, stateful_settings
 from clickpulse.streaming.watermarks import with_watermark
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+# Streams of landed rows by topic name, in place of the table folders.
+Streams = dict[str, DataFrame] | None
 
-def _stateful_settings(spark: SparkSession) -> None:
-    """RocksDB state for new checkpoints: state larger than memory spills to
-    local disk, and each batch checkpoints only its changes."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
-
-def watermarked(spark: SparkSession, root: str, contract: TopicContract, max_files: int | None = None) -> DataFrame:
+def watermarked(
+    spark: SparkSession, root: str, contract: TopicContract, max_files: int | None = None, streams: Streams = None
+) -> DataFrame:
     """Valid rows of one landed topic as a watermarked stream."""
-    return with_watermark(only_valid(stream_landed(spark, root, contract, max_files), contract), contract)
-
-
-def run(writer, trigger: dict | None = None):
-    """Start a stream writer and, for one-shot triggers, wait until it is done."""
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    if trigger is None or trigger.get("availableNow") or trigger.get("once"):
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
-
-
-def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What a job has committed to ``path`` so far; empty before its first commit."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def append_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Append-mode Parquet sink; its commit log makes each batch land once."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return run(writer.option("path", path), trigger)
-
-
-PROGRESS_SCHEMA = (
-    "batch_id long, input_rows long, dropped_by_watermark long, state_rows long, watermark string"
-)
-
+    rows = (streams or {}).get(contract.topic)
+    rows = stream_landed(spark, root, contract, max_files) if rows is None else rows
+    return with_watermark(only_valid(rows, contract), contract)
 
-def record_progress(spark: SparkSession, query, path: str) -> DataFrame:
-    """Store the finished micro-batches' progress: input rows, rows dropped as late, state size.
 
-    Late rows are dropped without a side output; this log is where they are
-    counted. One row per batch id, replaced if a batch is rerun.
-    """
-    rows = []
-    for p in query.recentProgress:
-        ops = p.get("stateOperators") or []
-        rows.append(
-            (
-                int(p["batchId"]),
-                int(p.get("numInputRows") or 0),
-                sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in ops),
-                sum(int(o.get("numRowsTotal") or 0) for o in ops),
-                (p.get("eventTime") or {}).get("watermark"),
-            )
-        )
-    frame = spark.createDataFrame(rows, PROGRESS_SCHEMA)
-    if rows:
-        (
-            frame.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-    return read_sink(spark, path, frame.schema)
-
-
-def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFrame], job: str, out, trigger, max_files=None):
-    _stateful_settings(spark)
+def _windowed_stream(spark, root, contract, view: Callable[[DataFrame], DataFrame], job: str, out, trigger, max_files, streams):
+    stateful_settings(spark)
     folder = job_dir(spark, job, out, root)
     sink = os.path.join(folder, "sink")
-    stream = view(watermarked(spark, root, contract, max_files))
-    query = append_parquet(stream, sink, os.path.join(folder, "checkpoint"), trigger)
-    record_progress(spark, query, os.path.join(folder, "progress"))
+    stream = view(watermarked(spark, root, contract, max_files, streams))
+    append_parquet(stream, sink, os.path.join(folder, "checkpoint"), trigger, os.path.join(folder, "progress"))
     return read_sink(spark, sink, stream.schema)
 
 
 def windowed_clicks_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+    streams: Streams = None,
+) -> DataFrame:
     """Clicks per window and user, appended as each window closes (5 s watermark)."""
-    return _windowed_stream(spark, root, CLICKS, windowed.windowed_clicks, "windowed_clicks_stream", out, trigger, max_files)
+    return _windowed_stream(spark, root, CLICKS, windowed.windowed_clicks, "windowed_clicks_stream", out, trigger, max_files, streams)
 
 
 def windowed_payments_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+    streams: Streams = None,
+) -> DataFrame:
     """Spend per window and user, appended as each window closes (5 s watermark)."""
-    return _windowed_stream(
-        spark, root, PAYMENTS, windowed.windowed_payments, "windowed_payments_stream", out, trigger, max_files
-    )
+    return _windowed_stream(spark, root, PAYMENTS, windowed.windowed_payments, "windowed_payments_stream", out, trigger, max_files, streams)
 
 
 def windowed_server_latency_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+    streams: Streams = None,
+) -> DataFrame:
     """Mean latency per window and server, appended as each window closes (10 s watermark)."""
-    return _windowed_stream(
-        spark, root, READINGS, windowed.windowed_server_latency, "windowed_server_latency_stream", out, trigger, max_files
-    )
+    return _windowed_stream(spark, root, READINGS, windowed.windowed_server_latency, "windowed_server_latency_stream", out, trigger, max_files, streams)
 
 
-def enrichment_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def enrichment_stream(spark: SparkSession, root: str, max_files: int | None = None, streams: Streams = None) -> DataFrame:
     """The flagship enrichment over watermarked streams (append mode)."""
-    return enrich(*[watermarked(spark, root, c, max_files) for c in (CLICKS, PAYMENTS, READINGS)])
+    return enrich(*[watermarked(spark, root, c, max_files, streams) for c in (CLICKS, PAYMENTS, READINGS)])
 
 
 def enrich_events_stream(
@@ -162,6 +102,7 @@ def enrich_events_stream(
     sink: str | None = None,
     checkpoint: str | None = None,
     max_files: int | None = None,
+    streams: Streams = None,
 ) -> DataFrame:
     """Run the enrichment continuously; each window's rows are appended once it closes.
 
@@ -169,13 +110,12 @@ def enrich_events_stream(
     the global watermark passes a window's end; then its rows are emitted
     and its state dropped. Returns the sink's rows.
     """
-    _stateful_settings(spark)
+    stateful_settings(spark)
     folder = job_dir(spark, "enrich_events_stream", out, root)
     sink = sink or os.path.join(folder, "sink")
     checkpoint = checkpoint or os.path.join(folder, "checkpoint")
-    stream = enrichment_stream(spark, root, max_files)
-    query = append_parquet(stream, sink, checkpoint, trigger)
-    record_progress(spark, query, os.path.join(os.path.dirname(checkpoint.rstrip("/")), "progress"))
+    stream = enrichment_stream(spark, root, max_files, streams)
+    append_parquet(stream, sink, checkpoint, trigger, os.path.join(os.path.dirname(checkpoint.rstrip("/")), "progress"))
     return read_sink(spark, sink, stream.schema).select(*ENRICHED_COLUMNS)
 
 
@@ -186,6 +126,7 @@ def replay_enrichment(
     out: str | None = None,
     trigger: dict | None = None,
     max_files: int | None = None,
+    streams: Streams = None,
 ) -> DataFrame:
     """Restart the continuous enrichment.
 
@@ -205,245 +146,39 @@ def replay_enrichment(
         sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
     else:
         raise ValueError("mode must be 'resume' or 'replay'")
-    return enrich_events_stream(spark, root, out, trigger, sink=sink, checkpoint=checkpoint, max_files=max_files)
-
-
-def _foreach_batch(stream: DataFrame, fn, checkpoint: str, trigger: dict | None = None):
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
-    return run(writer, trigger)
-
-
-def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] | None = None) -> None:
-    """Write one micro-batch under its batch id; a rerun of the batch replaces itself."""
-    cols = (partition or []) + ["batch_id"]
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
+    return enrich_events_stream(spark, root, out, trigger, sink=sink, checkpoint=checkpoint, max_files=max_files, streams=streams)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Rows per window, as the stream counts them before it closes the window."""
+    return windowed.flat_window(rows.groupBy(F.window("event_time", duration(WINDOW_MS))).agg(F.count("*").alias("counted")))
+
+
+def _drops(spark: SparkSession, root: str, contract: TopicContract, folder: str, trigger, max_files) -> DataFrame:
+    """Rows of each closed window of one topic, and how many of them the watermark dropped."""
+    folder = os.path.join(folder, contract.name)
+    counts, log = os.path.join(folder, "counts"), os.path.join(folder, "progress")
+    stream = _counted(watermarked(spark, root, contract, max_files))
+    append_parquet(stream, counts, os.path.join(folder, "checkpoint"), trigger, log)
+    emitted = read_sink(spark, counts, stream.schema).select("window_start", "counted")
+    closed = read_progress(spark, log).agg(F.unix_millis(F.max(F.to_timestamp("watermark")))).first()[0] or 0
+    rows = valid_rows(spark, root, contract).groupBy(window_start(contract.time_field).alias("window_start"))
+    rows = rows.agg(F.count("*").alias("rows_in_window")).where(F.col("window_start") + WINDOW_MS <= closed)
+    dropped = F.col("rows_in_window") - F.coalesce("counted", F.lit(0))
+    return rows.join(emitted, "window_start", "left").select(
+        F.lit(contract.name).alias("source"), "window_start", "rows_in_window", dropped.alias("dropped_rows")
     )
 
 
-def _topic_stream(spark: SparkSession, root: str, contract: TopicContract, out, trigger, max_files=None):
-    folder = job_dir(spark, f"read_{contract.name}_topic_stream", out, root)
-    registry = Registry.load(spark, root)
-    table, quarantine = os.path.join(folder, "typed"), os.path.join(folder, "quarantine")
-    stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS, max_files), registry, contract)
-    _foreach_batch(stream, _typed_writer(contract, table, quarantine), os.path.join(folder, "checkpoint"), trigger)
-    columns = [*contract.field_names, "topic_partition", "topic_offset", "schema_id"]
-    return read_sink(spark, table, stream.select(*columns).schema).select(*columns)
-
-
-def read_click_topic_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
-    """Decode the click topic continuously into a typed table (exactly once per message)."""
-    return _topic_stream(spark, root, CLICKS, out, trigger, max_files)
-
-
-def read_payment_topic_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
-    """Decode the payment topic continuously into a typed table (exactly once per message)."""
-    return _topic_stream(spark, root, PAYMENTS, out, trigger, max_files)
-
-
-def read_server_metric_topic_stream(
+def late_event_drops(
     spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
-    """Decode the server metric topic continuously into a typed table (exactly once per message)."""
-    return _topic_stream(spark, root, READINGS, out, trigger, max_files)
-
-
-def _ingest_batch(table: str, quarantine: str, after: Callable[[DataFrame, int], None] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        msgs = batch.persist()
-        try:
-            rows = serving.with_partition(serving.serving_rows(msgs))
-            _batch_write(rows, table, batch_id, [serving.PARTITION])
-            _batch_write(serving.quarantined_messages(msgs), quarantine, batch_id)
-        finally:
-            msgs.unpersist()
-        if after is not None:
-            after(serving.read_serving(msgs.sparkSession, table), batch_id)
-
-    return write
-
-
-def serving_ingest_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
-    """Load the enriched topic continuously into the hour-partitioned serving table.
-
-    Each micro-batch is written under (window_hour, batch_id) with dynamic
-    partition overwrite, so a batch replayed after a failure replaces its
-    own files and every message lands exactly once.
-    """
-    folder = job_dir(spark, "serving_ingest_stream", out, root)
-    table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine")
-    stream = stream_table(spark, root, ENRICHED_MESSAGES, max_files)
-    _foreach_batch(stream, _ingest_batch(table, quarantine), os.path.join(folder, "checkpoint"), trigger)
-    return read_sink(spark, table, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
-
-
-def refresh_panels(
-    spark: SparkSession,
-    root: str,
-    lookback_ms: int = 5 * 60 * 1000,
-    out: str | None = None,
-    trigger: dict | None = None,
-    max_files: int | None = None,
 ) -> DataFrame:
-    """After each append to the serving table, recompute the six dashboard panels.
+    """Per topic and closed window, its rows and how many came too late to count.
 
-    The range ends at the newest window in the table and reaches back
-    ``lookback_ms`` (5 minutes, as the dashboard asks). Each panel's latest
-    snapshot is written to ``panels/<name>``; a refresh log records, per
-    micro-batch, the range used and the rows each panel returned, and is
-    what this job returns.
+    Each topic runs as a watermarked stream that counts rows per window. What
+    it emitted is compared with all rows of the window, since Spark's own
+    metric counts late rows only after joining those of one window.
     """
-    folder = job_dir(spark, "refresh_panels", out, root)
-    table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine")
-    log = os.path.join(folder, "refresh_log")
-
-    def refresh(stored: DataFrame, batch_id: int) -> None:
-        newest = newest_window_end(spark, table)
-        if newest is None:
-            return
-        from_ms = int(newest) - int(lookback_ms)
-        entries = []
-        for name, panel in dashboard(stored, from_ms).items():
-            path = os.path.join(folder, "panels", name)
-            panel.write.mode("overwrite").parquet(path)
-            entries.append((int(batch_id), int(newest), from_ms, name, spark.read.schema(panel.schema).parquet(path).count()))
-        frame = spark.createDataFrame(entries, "batch_id long, as_of_ms long, from_ms long, panel string, rows long")
-        _batch_write(frame.drop("batch_id"), log, batch_id)
-
-    stream = stream_table(spark, root, ENRICHED_MESSAGES, max_files)
-    _foreach_batch(stream, _ingest_batch(table, quarantine, refresh), os.path.join(folder, "checkpoint"), trigger)
-    schema = "batch_id long, as_of_ms long, from_ms long, panel string, rows long"
-    return read_sink(spark, log, schema).select("batch_id", "as_of_ms", "from_ms", "panel", "rows")
-
-
-def serving_upsert_stream(
-    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None, max_files: int | None = None
-):
-    """Keep an upserted serving table current: one row per window and user, latest arrival.
-
-    Each micro-batch of enriched messages is merged into the table: only
-    the hours it touches are read, merged and replaced (``merge_serving``),
-    so a replayed batch merges to the same result and the table always
-    equals one pass over every message seen.
-    """
-    folder = job_dir(spark, "serving_upsert_stream", out, root)
-    table = os.path.join(folder, "serving")
-
-    staging = os.path.join(folder, "staging")  # overwritten by each micro-batch in turn
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_serving(batch.sparkSession, table, serving.serving_rows(batch, keep_arrival=True), staging)
-
-    stream = stream_table(spark, root, ENRICHED_MESSAGES, max_files)
-    _foreach_batch(stream, merge, os.path.join(folder, "checkpoint"), trigger)
-    return read_sink(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS)
-
-
-def _typed_schema(contract: TopicContract) -> T.StructType:
-    """Columns of a typed topic table written by the decode streams."""
-    return T.StructType(
-        list(contract.payload_schema.fields)
-        + [
-            T.StructField("topic_partition", T.IntegerType(), True),
-            T.StructField("topic_offset", T.LongType(), True),
-            T.StructField("schema_id", T.LongType(), True),
-            T.StructField("batch_id", T.LongType(), True),
-        ]
-    )
-
-
-def _typed_writer(contract: TopicContract, table: str, quarantine: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
-        try:
-            ok = decoded.where(F.col("reject_reason").isNull()).select(
-                *contract.field_names, "topic_partition", "topic_offset", "schema_id"
-            )
-            _batch_write(ok, table, batch_id)
-            _batch_write(decoded.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
-        finally:
-            decoded.unpersist()
-
-    return write
-
-
-def _publish_writer(topic: str):
-    """foreachBatch writer: enriched rows as JSON messages on a Parquet topic.
-
-    Messages of one micro-batch share its batch id as their offset, so a
-    later batch's message for the same window and user sorts after it, and a
-    replayed batch replaces its own files.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        messages = enriched_json(batch).select(
-            F.lit(0).alias("topic_partition"),
-            F.lit(batch_id).cast("long").alias("topic_offset"),
-            "msg_value",
-            F.current_timestamp().alias("arrived_at"),
-        )
-        _batch_write(messages, topic, batch_id)
-
-    return write
-
-
-def end_to_end_stream(
-    spark: SparkSession,
-    root: str,
-    lookback_ms: int = 5 * 60 * 1000,
-    out: str | None = None,
-    trigger: dict | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Encoded topics to dashboard numbers, continuously.
-
-    Three decode streams write typed tables (and quarantines); the
-    enrichment stream reads those tables, watermarks them and publishes each
-    closed window's rows as JSON messages; the serving stream loads the
-    messages into the hour-partitioned table and refreshes the six panels
-    after each append. Each stage has its own checkpoint, so any of them can
-    stop and resume without losing or repeating rows. With the default
-    one-shot trigger the stages run in order; with a processing-time
-    trigger they run side by side. Returns the serving table's rows.
-    """
-    _stateful_settings(spark)
-    folder = job_dir(spark, "end_to_end_stream", out, root)
-    checkpoints = os.path.join(folder, "checkpoints")
-    registry = Registry.load(spark, root)
-    typed = {}
-    for c in (CLICKS, PAYMENTS, READINGS):
-        table = os.path.join(folder, "typed", c.name)
-        fs, path = filesystem(spark, table)
-        fs.mkdirs(path)
-        stream = decode_topic(stream_table(spark, root, TOPIC_RECORDS, max_files), registry, c)
-        writer = _typed_writer(c, table, os.path.join(folder, "quarantine", c.name))
-        _foreach_batch(stream, writer, os.path.join(checkpoints, f"decode_{c.name}"), trigger)
-        typed[c] = with_watermark(only_valid(spark.readStream.schema(_typed_schema(c)).parquet(table), c), c)
-
-    topic = os.path.join(folder, "enriched_topic")
-    fs, path = filesystem(spark, topic)
-    fs.mkdirs(path)
-    enriched = enrich(typed[CLICKS], typed[PAYMENTS], typed[READINGS])
-    _foreach_batch(enriched, _publish_writer(topic), os.path.join(checkpoints, "enrich"), trigger)
-
-    table, quarantine = os.path.join(folder, "serving"), os.path.join(folder, "quarantine", "enriched")
-    messages = spark.readStream.schema(ENRICHED_MESSAGE_SCHEMA).parquet(topic)
-
-    def refresh(stored: DataFrame, batch_id: int) -> None:
-        newest = newest_window_end(spark, table)
-        if newest is not None:
-            for name, panel in dashboard(stored, newest - int(lookback_ms)).items():
-                panel.write.mode("overwrite").parquet(os.path.join(folder, "panels", name))
-
-    _foreach_batch(messages, _ingest_batch(table, quarantine, refresh), os.path.join(checkpoints, "serving"), trigger)
-    return read_sink(spark, table, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
+    stateful_settings(spark)
+    folder = job_dir(spark, "late_event_drops", out, root)
+    return reduce(DataFrame.unionByName, [_drops(spark, root, c, folder, trigger, max_files) for c in TOPICS])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickpulse.contracts import HOUR_MS
 from clickpulse.operators import serving
 from clickpulse.plans import enrichment
+from clickpulse.sources import hourly
 from tests.conftest import data_dir
 
 
@@ -23,6 +24,7 @@ def test_a_message_is_one_whole_object(spark):
         ('{"click_count":1}{"click_count":2}', None, True),
         ('{"click_count":1},{"click_count":2}', None, True),
         ('{"click_count":1}]', None, True),
+        ('{"click_count":1},"end"] xyz', None, True),
         ("[1]", None, True),
         ("", None, True),
     ]
@@ -46,10 +48,10 @@ def test_a_range_reaches_all_three_scans(spark, capsys):
 def test_a_backfill_without_rows_empties_its_hours(spark, scratch):
     rows = enrichment.enriched_from_logs(spark, data_dir("odd"))
     table = os.path.join(scratch, "serving")
-    serving.write_serving(rows, table, whole=True)
-    before = serving.read_serving(spark, table).count()
-    hour = serving.read_serving(spark, table).agg(F.max(serving.PARTITION)).first()[0]
-    held = serving.read_serving(spark, table).where(F.col(serving.PARTITION) == hour).count()
-    left = enrichment.backfill(spark, rows.limit(0), table, os.path.join(scratch, "staging"), hour, hour + HOUR_MS)
+    hourly.append(rows, table)
+    before = hourly.read(spark, table, serving.TABLE_SCHEMA).count()
+    hour = hourly.read(spark, table, serving.TABLE_SCHEMA).agg(F.max(serving.PARTITION)).first()[0]
+    held = hourly.read(spark, table, serving.TABLE_SCHEMA).where(F.col(serving.PARTITION) == hour).count()
+    left = enrichment.backfill(rows.limit(0), table, hour, hour + HOUR_MS)
     assert held > 0 and left.count() == 0
-    assert serving.read_serving(spark, table).count() == before - held
+    assert hourly.read(spark, table, serving.TABLE_SCHEMA).count() == before - held

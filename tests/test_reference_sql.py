@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpulse.plans import enrichment, lateness, quality, reference_sql, serving, sessions, stored, wire
+from clickpulse.plans import enrichment, quality, reference_sql, serving, sessions, stored, wire
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -48,7 +48,6 @@ JOBS = {
     "purchase_context": sessions.purchase_context,
     "serve_stored_dashboard": stored.serve_stored_dashboard,
     "correct_late_windows": stored.correct_late_windows,
-    "late_event_drops": lateness.late_event_drops,
 }
 
 SQL = reference_sql()

@@ -11,6 +11,7 @@ from clickpulse.operators import panels, serving
 from clickpulse.plans import enrichment
 from clickpulse.plans.common import job_dir
 from clickpulse.plans import serving as jobs
+from clickpulse.sources import hourly
 from tests.conftest import data_dir
 
 
@@ -21,7 +22,7 @@ def test_append_is_partitioned_and_retry_adds_nothing(spark, scratch):
     assert first == again
     folder = job_dir(spark, "append_serving_table", scratch, root)
     table = os.path.join(folder, "serving")
-    assert any(d.startswith("window_hour=") for d in os.listdir(table))
+    assert len(hourly.current(spark, table).parts) > 1
     quarantine = spark.read.parquet(os.path.join(folder, "quarantine"))
     msgs = pd.read_parquet(os.path.join(root, "enriched_messages.parquet"))
     assert quarantine.count() + first == len(msgs)
@@ -36,10 +37,9 @@ def test_retention_drops_whole_expired_hours(spark, scratch):
     assert kept.where(F.col("window_start") < cutoff).count() == 0
     assert kept.count() == rows.where(F.col("window_start") >= cutoff).count()
     table = os.path.join(job_dir(spark, "apply_serving_retention", scratch, root), "serving")
-    for d in os.listdir(table):
-        if d.startswith("window_hour="):
-            hour = int(d.split("=")[1])
-            assert hour + 3_600_000 > cutoff
+    assert all(hour + 3_600_000 > cutoff for hour in hourly.current(spark, table).parts)
+    everything = spark.read.parquet(os.path.join(table, "rows"))
+    assert everything.count() == hourly.read(spark, table, serving.TABLE_SCHEMA).count() > 0
 
 
 def test_upsert_in_two_merges_equals_one_pass(spark, scratch):
@@ -47,10 +47,10 @@ def test_upsert_in_two_merges_equals_one_pass(spark, scratch):
     rows = jobs.rows_from_topic(spark, root, keep_arrival=True)
     middle = rows.agg(F.expr("timestamp_micros(cast(percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(arrived_at)) AS BIGINT))")).first()[0]
     table = os.path.join(scratch, "upsert")
-    jobs.merge_serving(spark, table, rows.where(F.col("arrived_at") <= F.lit(middle)), os.path.join(scratch, "s1"))
-    jobs.merge_serving(spark, table, rows.where(F.col("arrived_at") > F.lit(middle)), os.path.join(scratch, "s2"))
+    jobs.merge_serving(rows.where(F.col("arrived_at") <= F.lit(middle)), table)
+    jobs.merge_serving(rows.where(F.col("arrived_at") > F.lit(middle)), table)
     once = serving.latest_per_key(rows)
-    twice = serving.read_serving(spark, table, serving.with_partition(once).schema).drop(serving.PARTITION)
+    twice = hourly.read(spark, table, hourly.with_partition(once).schema).drop(serving.PARTITION)
     assert twice.count() == once.count()
     assert twice.select(*once.columns).exceptAll(once).count() == 0
 
@@ -60,11 +60,11 @@ def test_backfill_rerun_leaves_table_unchanged(spark, scratch):
     enriched = enrichment.enriched_from_logs(spark, root)
     lo, hi = 1772449200000, 1772456400000  # an 11:00-13:00 range on the first day
     table = os.path.join(scratch, "serving")
-    serving.write_serving(enriched, table)
-    before = sorted(serving.read_serving(spark, table).drop(serving.PARTITION).collect())
-    enrichment.backfill(spark, enriched, table, os.path.join(scratch, "stage1"), lo + 60_000 * 7, hi)
-    enrichment.backfill(spark, enriched, table, os.path.join(scratch, "stage2"), lo + 60_000 * 7, hi)
-    after = sorted(serving.read_serving(spark, table).drop(serving.PARTITION).collect())
+    hourly.append(enriched, table)
+    before = sorted(hourly.read(spark, table, serving.TABLE_SCHEMA).drop(serving.PARTITION).collect())
+    enrichment.backfill(enriched, table, lo + 60_000 * 7, hi)
+    enrichment.backfill(enriched, table, lo + 60_000 * 7, hi)
+    after = sorted(hourly.read(spark, table, serving.TABLE_SCHEMA).drop(serving.PARTITION).collect())
     assert after == before
 
 
@@ -94,11 +94,11 @@ def test_backfill_replaces_only_the_range(spark, scratch):
     root = data_dir("sf0.01")
     enriched = enrichment.enriched_from_logs(spark, root)
     table = os.path.join(scratch, "serving")
-    serving.write_serving(enriched, table)
+    hourly.append(enriched, table)
     lo, hi = 1772449200000 + 420_000, 1772456400000 + 600_000  # neither end on an hour boundary
     changed = enriched.withColumn("click_count", F.col("click_count") + 1)
-    enrichment.backfill(spark, changed, table, os.path.join(scratch, "stage"), lo, hi)
-    after = serving.read_serving(spark, table).drop(serving.PARTITION)
+    enrichment.backfill(changed, table, lo, hi)
+    after = hourly.read(spark, table, serving.TABLE_SCHEMA).drop(serving.PARTITION)
     in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
     expected = changed.where(in_range).unionByName(enriched.where(~in_range))
     assert after.count() == expected.count()
@@ -108,8 +108,8 @@ def test_backfill_replaces_only_the_range(spark, scratch):
 def test_range_filter_prunes_hour_partitions(spark, scratch):
     root = data_dir("sf0.01")
     table = os.path.join(scratch, "serving")
-    serving.write_serving(jobs.rows_from_topic(spark, root), table)
-    stored = serving.read_serving(spark, table)
+    hourly.append(jobs.rows_from_topic(spark, root), table)
+    stored = hourly.read(spark, table, serving.TABLE_SCHEMA)
     plan = serving.since(stored, 1772496000123)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(window_hour" in plan and "(window_hour#" in plan
     assert ">= 1772496000000)" in plan  # the hour holding from_ms
@@ -122,7 +122,7 @@ def test_newest_window_end_reads_one_hour(spark, scratch):
     root = data_dir("odd")
     table = os.path.join(scratch, "serving")
     rows = jobs.rows_from_topic(spark, root)
-    serving.write_serving(rows, table)
+    hourly.append(rows, table)
     assert jobs.newest_window_end(spark, table) == rows.agg(F.max("window_end")).first()[0]
 
 

@@ -11,6 +11,7 @@ from clickpulse.functions.validation import only_valid
 from clickpulse.operators import serving, wire as codec
 from clickpulse.plans import enrichment, stored, wire
 from clickpulse.plans.serving import messages
+from clickpulse.sources import hourly
 from clickpulse.sources.landed import read_landed
 from clickpulse.sources.registry import Registry
 from tests.compare import assert_same
@@ -22,14 +23,14 @@ def test_loads_in_parts_and_again_give_the_same_table(spark, scratch):
     msgs = messages(spark, root)
     table = os.path.join(scratch, "serving")
     for part in (msgs.where("topic_offset % 3 = 0"), msgs, msgs):
-        stored.load_new_messages(spark, part, table, 0)
-    held = serving.read_serving(spark, table).select(*ENRICHED_COLUMNS)
+        stored.load_new_messages(part, table, 0)
+    held = hourly.read(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS)
     assert_same(held.toPandas(), serving.since(serving.serving_rows(msgs), 0).toPandas())
     middle = held.agg(F.expr("percentile_disc(0.5) within group (order by window_start)")).first()[0]
     cutoff = middle - middle % 3_600_000
     left = held.where(F.col("window_start") >= cutoff).count()
-    stored.expire_hours(spark, table, cutoff)
-    assert serving.read_serving(spark, table).count() == left > 0
+    hourly.expire(spark, table, serving.expired(cutoff))
+    assert hourly.read(spark, table, serving.TABLE_SCHEMA).count() == left > 0
 
 
 def test_repaired_table_equals_a_full_computation(spark, scratch):
@@ -38,7 +39,7 @@ def test_repaired_table_equals_a_full_computation(spark, scratch):
     expected = enrichment.enriched_from_logs(spark, root).toPandas()
     for _ in range(2):
         assert stored.correct_late_windows(spark, root, table=table, out=scratch).count() > 0
-        assert_same(serving.read_serving(spark, table).select(*ENRICHED_COLUMNS).toPandas(), expected)
+        assert_same(hourly.read(spark, table, serving.TABLE_SCHEMA).select(*ENRICHED_COLUMNS).toPandas(), expected)
 
 
 def test_published_messages_decode_to_the_landed_rows(spark, scratch):

@@ -1,21 +1,19 @@
-"""Streaming jobs: equal to batch when nothing is late, and exactly once across restarts."""
+"""Streams over landed topics: equal to batch when nothing is late, exactly once across restarts, late rows counted."""
 
 from __future__ import annotations
 
 import os
 import shutil
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
-from clickpulse.operators.lateness import late_event_drops
-from clickpulse.plans import enrichment, wire
-from clickpulse.plans import serving as serving_jobs
+from clickpulse.contracts import CLICKS
+from clickpulse.plans import enrichment
+from clickpulse.plans.common import job_dir
 from clickpulse.streaming import jobs
+from clickpulse.streaming.runs import read_progress
 from tests.conftest import data_dir
 
 
@@ -84,159 +82,70 @@ def test_windowed_streams_emit_closed_windows_once(spark, scratch):
         assert fn(spark, folder, out=scratch).exceptAll(view(spark, root)).count() == 0
 
 
-@pytest.mark.parametrize(
-    "stream_job,batch_job",
-    [
-        (jobs.read_click_topic_stream, wire.read_click_topic),
-        (jobs.read_payment_topic_stream, wire.read_payment_topic),
-        (jobs.read_server_metric_topic_stream, wire.read_server_metric_topic),
-    ],
-)
-def test_topic_stream_equals_batch_across_restarts(spark, scratch, stream_job, batch_job):
-    root = data_dir("odd")
-    folder = _copy_tables(root, os.path.join(scratch, "data"), ("topic_records", "schema_registry"))
-    streamed = stream_job(spark, folder, out=scratch)
-    restarted = stream_job(spark, folder, out=scratch)
-    batch = batch_job(spark, root, out=scratch)
-    assert streamed.count() == restarted.count() == batch.count()
-    assert restarted.exceptAll(batch).count() == 0
-
-
-def test_serving_ingest_stream_equals_batch_load(spark, scratch):
-    root = data_dir("odd")
-    folder = _copy_tables(root, os.path.join(scratch, "data"), ("enriched_messages",))
-    streamed = jobs.serving_ingest_stream(spark, folder, out=scratch)
-    restarted = jobs.serving_ingest_stream(spark, folder, out=scratch)
-    batch = serving_jobs.append_serving_table(spark, root, out=scratch)
-    assert streamed.count() == restarted.count() == batch.count()
-    assert restarted.exceptAll(batch).count() == 0
-    log = jobs.refresh_panels(spark, folder, out=scratch)
-    assert set(r.panel for r in log.collect()) == {
-        "clicks_by_device", "revenue_by_device", "active_users", "average_latency", "total_processed_spend", "latest_latency"
-    }
-
-
-def _simulate_drops(frames, trigger_ms=1000, size=300_000):
-    """Plain replay in arrival order: one watermark per slice of arrival time."""
-    rows = []
-    for contract, pdf in frames:
-        for r in pdf.itertuples():
-            t = getattr(r, contract.time_field)
-            rows.append((r.arrived_at.value // 1000 // (trigger_ms * 1000), contract.name, t, contract.delay_ms))
-    rows.sort()
-    newest: dict[str, int] = {}
-    dropped: dict[tuple, int] = {}
-    total: dict[tuple, int] = {}
-    i = 0
-    while i < len(rows):
-        slice_ = rows[i][0]
-        marks = [newest[s] - d for s, d in {(r[1], r[3]) for r in rows}.__iter__() if s in newest]
-        wm = min(marks) if marks else None
-        j = i
-        while j < len(rows) and rows[j][0] == slice_:
-            _, src, t, _ = rows[j]
-            ws = t - t % size
-            total[(src, ws)] = total.get((src, ws), 0) + 1
-            if wm is not None and ws + size <= wm:
-                dropped[(src, ws)] = dropped.get((src, ws), 0) + 1
-            j += 1
-        for k in range(i, j):
-            _, src, t, _ = rows[k]
-            newest[src] = max(newest.get(src, t), t)
-        i = j
-    return total, dropped
-
-
-def test_late_event_drops_match_a_plain_replay(spark):
-    root = data_dir("sf0.001")
-    frames, inputs = [], []
-    for c in (CLICKS, PAYMENTS, READINGS):
-        pdf = pd.read_parquet(os.path.join(root, f"{c.name}.parquet")).dropna(subset=c.field_names)
-        frames.append((c, pdf))
-        inputs.append((c, spark.createDataFrame(pdf, c.landed_schema)))
-    total, dropped = _simulate_drops(frames)
-    for block in (3600, 7):  # small blocks exercise the carry across blocks
-        got = late_event_drops(inputs, block=block).collect()
-        assert {(r.source, r.window_start): r.rows_in_window for r in got} == total
-        assert {(r.source, r.window_start): r.dropped_rows for r in got if r.dropped_rows} == dropped
-    assert sum(dropped.values()) > 0
-
-
 def test_streams_over_empty_topics_return_empty_tables(spark, scratch):
     root = data_dir("sf0.001")
     folder = os.path.join(scratch, "empty")
-    for name in ("click_log", "payment_log", "server_readings", "enriched_messages"):
+    for name in ("click_log", "payment_log", "server_readings"):
         os.makedirs(os.path.join(folder, f"{name}.parquet"))
         base = pq.read_table(os.path.join(root, f"{name}.parquet"))
         pq.write_table(base.slice(0, 0), os.path.join(folder, f"{name}.parquet", "part-0.parquet"))
     assert jobs.windowed_clicks_stream(spark, folder, out=scratch).count() == 0
     assert jobs.enrich_events_stream(spark, folder, out=scratch).count() == 0
-    assert jobs.serving_ingest_stream(spark, folder, out=scratch).count() == 0
 
 
-def test_late_click_is_dropped_and_counted(spark, scratch):
-    from clickpulse.plans.common import job_dir
+def made_up_clicks(schema, arrived, clicks):
+    """Clicks made up for the test: user, device and event time."""
+    rows = [
+        dict(event_id=f"e{i}", user_id=u, session_id="s", page_url="/p", event_ts=t, device_type=d, topic_partition=0, topic_offset=i, arrived_at=arrived)
+        for i, (u, d, t) in enumerate(clicks)
+    ]
+    return pa.Table.from_pylist(rows, schema=schema)
 
-    root = data_dir("sf0.001")
-    base = pq.read_table(os.path.join(root, "click_log.parquet"))
+
+def test_late_clicks_are_dropped_and_all_counted(spark, scratch):
     folder = os.path.join(scratch, "late")
-    os.makedirs(os.path.join(folder, "click_log.parquet"))
+    for name in ("click_log", "payment_log", "server_readings"):
+        base = pq.read_table(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        pq.write_table(base.slice(0, 0), os.path.join(folder, f"{name}.parquet", "part-0.parquet"))
+        if name == "click_log":
+            schema, arrived = base.schema, base.column("arrived_at")[0].as_py()
     t0 = 1_704_067_200_000
-    arrived = base.column("arrived_at")[0].as_py()
-
-    def clicks(rows):
-        # Made-up clicks for the test: user, device, event offset from t0 in ms.
-        return pa.Table.from_pylist(
-            [dict(event_id=f"e{i}", user_id=u, session_id="s", page_url="/p", event_ts=t0 + t, device_type=d,
-                  topic_partition=0, topic_offset=i, arrived_at=arrived) for i, (u, d, t) in rows],
-            schema=base.schema,
-        )
-
-    pq.write_table(clicks([(0, ("u1", "mobile", 0)), (1, ("tick", "tick", 400_000))]),
-                   os.path.join(folder, "click_log.parquet", "part-0.parquet"))
-    first = jobs.windowed_clicks_stream(spark, folder, out=scratch).where("user_id = 'u1'").collect()
-    assert [(r.window_start - t0, r.click_count) for r in first] == [(0, 1)]
-    pq.write_table(clicks([(2, ("u1", "tablet", 1_000))]), os.path.join(folder, "click_log.parquet", "part-1.parquet"))
-    second = jobs.windowed_clicks_stream(spark, folder, out=scratch).where("user_id = 'u1'").collect()
-    assert [(r.window_start - t0, r.click_count, r.device_type) for r in second] == [(0, 1, "mobile")]
-    progress = spark.read.parquet(os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
-    assert progress.agg(F.sum("dropped_by_watermark")).first()[0] == 1
-
-
-def test_upsert_stream_equals_one_pass(spark, scratch):
-    from clickpulse.operators import serving as serving_ops
-
-    root = data_dir("odd")
-    folder = os.path.join(scratch, "data")
-    os.makedirs(os.path.join(folder, "enriched_messages.parquet"))
-    msgs = pq.read_table(os.path.join(root, "enriched_messages.parquet"))
-    half = msgs.num_rows // 2
-    pq.write_table(msgs.slice(0, half), os.path.join(folder, "enriched_messages.parquet", "part-0.parquet"))
-    jobs.serving_upsert_stream(spark, folder, out=scratch)
-    pq.write_table(msgs.slice(half), os.path.join(folder, "enriched_messages.parquet", "part-1.parquet"))
-    streamed = jobs.serving_upsert_stream(spark, folder, out=scratch)
-    once = serving_ops.latest_per_key(serving_jobs.rows_from_topic(spark, root, keep_arrival=True)).select(*streamed.columns)
-    assert streamed.count() == once.count()
-    assert streamed.exceptAll(once).count() == 0
-
-
-def test_end_to_end_stream_emits_final_rows_of_the_batch_result(spark, scratch):
-    from clickpulse.plans import end_to_end
-
-    root = data_dir("odd")
-    folder = _copy_tables(root, os.path.join(scratch, "data"), ("topic_records", "schema_registry"))
-    streamed = jobs.end_to_end_stream(spark, folder, out=scratch)
-    batch = end_to_end.end_to_end_dashboard(spark, root, out=scratch)
-    n = streamed.count()
-    assert 0.9 * batch.count() <= n <= batch.count()
-    assert streamed.exceptAll(batch).count() == 0  # every emitted row is final
-    again = jobs.end_to_end_stream(spark, folder, out=scratch)
-    assert again.count() == n  # a restart repeats nothing
+    parts = [
+        [("u1", "mobile", t0), ("tick", "tick", t0 + 400_000)],
+        [("tick", "tick", t0 + 410_000)],
+        [("u1", "tablet", t0 + i) for i in range(50)] + [("u2", "mobile", t0 + 5)],
+        *[[("tick", "tick", t0 + 500_000 + i)] for i in range(6)],
+    ]
+    # Spark remembers two batches only; the log must know them all.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for n, clicks in enumerate(parts):
+            path = os.path.join(folder, "click_log.parquet", f"part-{n + 1}.parquet")
+            pq.write_table(made_up_clicks(schema, arrived, clicks), path)
+            os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+        os.utime(os.path.join(folder, "click_log.parquet", "part-0.parquet"), (1_600_000_000,) * 2)
+        first = jobs.windowed_clicks_stream(spark, folder, out=scratch, max_files=1).where("user_id like 'u%'").collect()
+        drops = jobs.late_event_drops(spark, folder, out=scratch, max_files=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert [(r.window_start - t0, r.click_count, r.device_type) for r in first] == [(0, 1, "mobile")]
+    assert [(r.source, r.window_start - t0, r.rows_in_window, r.dropped_rows) for r in drops] == [("click_log", 0, 52, 51)]
+    log = read_progress(spark, os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
+    assert log.where("input_rows > 0").count() == len(parts)
+    assert log.agg(F.sum("input_rows")).first()[0] == sum(map(len, parts))
+
+
+def test_a_passed_in_stream_resumes(spark, scratch):
+    folder = _copy_tables(data_dir("sf0.001"), os.path.join(scratch, "data"), ("click_log",))
+    clicks = lambda: {CLICKS.topic: spark.readStream.schema(CLICKS.landed_schema).parquet(os.path.join(folder, "click_log.parquet"))}
+    nowhere = os.path.join(scratch, "no-table-here")
+    first = jobs.windowed_clicks_stream(spark, nowhere, out=scratch, streams=clicks()).count()
+    again = jobs.windowed_clicks_stream(spark, nowhere, out=scratch, streams=clicks()).count()
+    assert first == again == jobs.windowed_clicks_stream(spark, folder, out=scratch).count() > 0
 
 
 def test_max_files_bounds_each_micro_batch(spark, scratch):
-    from clickpulse.plans.common import job_dir
-
     root = data_dir("sf0.001")
     folder = os.path.join(scratch, "data")
     os.makedirs(os.path.join(folder, "click_log.parquet"))
@@ -246,6 +155,6 @@ def test_max_files_bounds_each_micro_batch(spark, scratch):
         part = table.slice(i * third, third if i < 2 else table.num_rows - 2 * third)
         pq.write_table(part, os.path.join(folder, "click_log.parquet", f"part-{i}.parquet"))
     out = jobs.windowed_clicks_stream(spark, folder, out=scratch, max_files=1)
-    progress = spark.read.parquet(os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
+    progress = read_progress(spark, os.path.join(job_dir(spark, "windowed_clicks_stream", scratch, folder), "progress"))
     assert progress.where("input_rows > 0").count() == 3
     assert out.count() > 0
