@@ -3,26 +3,25 @@
 The frame header is checked with built-in expressions: the reasons
 ``null_value``, ``short_header``, ``bad_magic``, ``unknown_schema`` and
 ``subject_mismatch`` are decided in the JVM. Only messages that pass reach
-the body decoder, which walks the writer schema's fields over Arrow
-batches in a Python task (``mapInArrow``), because Spark has no built-in
-Avro reader without the external Avro module. The decoder is a small
-helper: Spark partitions the messages, and every other step stays in
-DataFrame expressions.
+the body decoder, which reads whole Arrow batches in a Python task (see
+``functions.avro``); every other step stays in DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import struct
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.contracts import TopicContract
+from clickpulse.functions.avro import decode_bodies
 from clickpulse.sources.registry import Registry
 
 # Ship the decoder to Python workers by value, so tasks do not need this
@@ -57,177 +56,19 @@ def classify_headers(envelopes: DataFrame, registry: Registry) -> DataFrame:
     return envelopes.withColumn("schema_id", header_schema_id()).withColumn("reject_reason", header_reason(registry))
 
 
-class Truncated(Exception):
-    """The body ends before the last field, or holds invalid data."""
-
-
-# Errors that mean "this body is not a complete record".
-_BROKEN = (Truncated, IndexError, UnicodeDecodeError, struct.error)
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    """Zigzag varint at ``pos``; IndexError when the body ends inside it."""
-    b = buf[pos]
-    if b < 0x80:
-        return (b >> 1) ^ -(b & 1), pos + 1
-    acc = b & 0x7F
-    shift = 7
-    pos += 1
-    while True:
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if b < 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise Truncated
-    if acc >= 1 << 64:
-        raise Truncated
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
-    size, pos = _read_long(buf, pos)
-    end = pos + size
-    if size < 0 or end > len(buf):
-        raise Truncated
-    return buf[pos:end], end
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    raw, end = _read_bytes(buf, pos)
-    return raw.decode("utf-8"), end
-
-
-def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
-    return struct.unpack_from("<d", buf, pos)[0], pos + 8
-
-
-def _read_float(buf: bytes, pos: int) -> tuple[float, int]:
-    return struct.unpack_from("<f", buf, pos)[0], pos + 4
-
-
-def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
-    return buf[pos] != 0, pos + 1
-
-
-def _read_null(buf: bytes, pos: int) -> tuple[None, int]:
-    return None, pos
-
-
-_READERS = {
-    "long": _read_long,
-    "int": _read_long,
-    "string": _read_string,
-    "bytes": _read_bytes,
-    "double": _read_double,
-    "float": _read_float,
-    "boolean": _read_boolean,
-    "null": _read_null,
-}
-
-
-def _reader(kind):
-    """A function ``(buf, pos) -> (value, next_pos)`` for one Avro type."""
-    if isinstance(kind, tuple) and kind[0] == "union":
-        branches = [_reader(k) for k in kind[1]]
-
-        def read_union(buf: bytes, pos: int):
-            index, pos = _read_long(buf, pos)
-            if not 0 <= index < len(branches):
-                raise Truncated
-            return branches[index](buf, pos)
-
-        return read_union
-    return _READERS[kind]
-
-
-def _holds(kind, arrow_type: pa.DataType) -> bool:
-    """Whether values of an Avro type fit a reader column of ``arrow_type``."""
-    if isinstance(kind, tuple):
-        return all(_holds(k, arrow_type) for k in kind[1] if k != "null")
-    if pa.types.is_string(arrow_type):
-        return kind == "string"
-    if pa.types.is_integer(arrow_type):
-        return kind in ("int", "long")
-    if pa.types.is_floating(arrow_type):
-        return kind in ("int", "long", "float", "double")
-    return False
-
-
-def _plan(fields, names: list[str], arrow_types: list[pa.DataType]):
-    """Per writer field: its reader and the output column it fills (or -1).
-
-    A writer field whose type the reader column cannot hold fills nothing,
-    so the column stays null for that schema instead of failing the task.
-    """
-    steps = []
-    for name, kind in fields:
-        read = _reader(kind)
-        target = names.index(name) if name in names else -1
-        if target >= 0 and not _holds(kind, arrow_types[target]):
-            target = -1
-        if target >= 0 and pa.types.is_floating(arrow_types[target]) and kind in ("int", "long"):
-            inner = read
-
-            def read(buf, pos, inner=inner):
-                value, pos = inner(buf, pos)
-                return float(value), pos
-
-        steps.append((read, target))
-    return steps
-
-
-def decode_body(buf: bytes, fields) -> dict[str, object]:
-    """Decode an Avro body (after the 5-byte header) by the writer's fields.
-
-    Raises ``Truncated`` when the body is not a complete record.
-    """
-    pos = 5
-    out = {}
-    try:
-        for name, kind in fields:
-            out[name], pos = _reader(kind)(buf, pos)
-    except _BROKEN:
-        raise Truncated from None
-    return out
-
-
-def _decoder(plan: dict, names: list[str], arrow_types: list[pa.DataType]):
+def _decoder(schemas: dict, columns: dict[str, pa.DataType]):
     """mapInArrow function: decode bodies and tag the truncated ones."""
-    width = len(names)
-    empty = (None,) * width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = {sid: _plan(fields, names, arrow_types) for sid, fields in plan.items()}
         for batch in batches:
-            values = batch.column("msg_value").to_pylist()
-            ids = batch.column("schema_id").to_pylist()
-            reasons = batch.column("reject_reason").to_pylist()
-            rows = []
-            out_reason = []
-            for value, sid, reason in zip(values, ids, reasons):
-                row = empty
-                if reason is None:
-                    out = [None] * width
-                    pos = 5
-                    try:
-                        for read, target in steps[sid]:
-                            got, pos = read(value, pos)
-                            if target >= 0:
-                                out[target] = got
-                        row = tuple(out)
-                    except _BROKEN:
-                        reason = "truncated_body"
-                out_reason.append(reason)
-                rows.append(row)
-            columns = list(zip(*rows)) if rows and width else [[] for _ in names]
+            reason = batch.column("reject_reason")
+            sound = reason.is_null().to_numpy(zero_copy_only=False)
+            ids = np.where(sound, batch.column("schema_id").fill_null(-1).to_numpy(zero_copy_only=False), -1)
+            whole, found = decode_bodies(batch.column("msg_value"), ids, schemas, columns)
+            reason = pa.compute.if_else(pa.array(sound & ~whole), "truncated_body", reason)
             keep = [c for c in batch.schema.names if c != "reject_reason"]
-            arrays = [batch.column(c) for c in keep] + [pa.array(out_reason, pa.string())] + [
-                pa.array(list(col), t) for col, t in zip(columns, arrow_types)
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["reject_reason"] + names)
+            names = [*keep, "reject_reason", *columns]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), reason, *found], names=names)
 
     return run
 
@@ -249,9 +90,8 @@ def decode_messages(classified: DataFrame, registry: Registry, fields: list[tupl
         + [T.StructField("reject_reason", T.StringType(), True)]
         + [T.StructField(n, t, True) for n, t in fields]
     )
-    names = [n for n, _ in fields]
-    arrow_types = [_ARROW[type(t)] for _, t in fields]
-    return classified.mapInArrow(_decoder(registry.field_plan(), names, arrow_types), out_schema)
+    columns = {name: _ARROW[type(kind)] for name, kind in fields}
+    return classified.mapInArrow(_decoder(registry.field_plan(), columns), out_schema)
 
 
 def decode_topic(envelopes: DataFrame, registry: Registry, contract: TopicContract) -> DataFrame:

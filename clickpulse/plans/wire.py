@@ -156,14 +156,6 @@ def encode_server_metric_messages(
     return _encode(spark, root, READINGS, schema_id, out)
 
 
-def key_topic_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Message key of every landed row with a key; written per topic."""
-    folder = job_dir(spark, "key_topic_messages", out, root)
-    keyed = union_all([keyed_messages(read_landed(spark, root, c), c) for c in TOPICS])
-    stored = write_parquet(keyed, os.path.join(folder, "keyed"), ("topic",))
-    return stored.select("topic", "topic_partition", "topic_offset", "msg_key")
-
-
 def topic_messages(rows: DataFrame, contract: TopicContract, schema_id: int) -> DataFrame:
     """Complete messages, key and framed value, of the rows without a missing field."""
     return rows.where(reject_reason(contract).isNull()).select(
@@ -175,6 +167,20 @@ def topic_messages(rows: DataFrame, contract: TopicContract, schema_id: int) ->
     )
 
 
+def _store_topics(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the landed events as complete messages by topic, and rows with a missing field to ``quarantine``."""
+    registry = Registry.load(spark, root)
+    write_quarantine(spark, root, os.path.join(folder, "quarantine"))
+    events = [topic_messages(read_landed(spark, root, c), c, registry.latest_id(c.subject)) for c in TOPICS]
+    return write_parquet(union_all(events), os.path.join(folder, "topics"), ("topic",))
+
+
+def key_topic_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the landed events under their keys; returns the key of every row that has one."""
+    _store_topics(spark, root, job_dir(spark, "key_topic_messages", out, root))
+    return union_all([keyed_messages(read_landed(spark, root, c), c) for c in TOPICS])
+
+
 def publish_event_topics(
     spark: SparkSession, root: str, out: str | None = None, send: Callable[[DataFrame, str], object] | None = None
 ) -> DataFrame:
@@ -184,11 +190,7 @@ def publish_event_topics(
     topic's, for a live broker (see ``sources.kafka.publish_to_kafka``). Rows
     with a missing field go to ``quarantine`` with the reason.
     """
-    folder = job_dir(spark, "publish_event_topics", out, root)
-    registry = Registry.load(spark, root)
-    write_quarantine(spark, root, os.path.join(folder, "quarantine"))
-    events = [topic_messages(read_landed(spark, root, c), c, registry.latest_id(c.subject)) for c in TOPICS]
-    stored = write_parquet(union_all(events), os.path.join(folder, "topics"), ("topic",))
+    stored = _store_topics(spark, root, job_dir(spark, "publish_event_topics", out, root))
     if send:
         for c in TOPICS:
             send(stored.where(F.col("topic") == c.topic), c.topic)

@@ -6,12 +6,14 @@ import json
 import os
 import struct
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
-from clickpulse.functions.avro import framed_record
+from clickpulse.functions.avro import Cursor, decode_bodies, framed_record, varints
 from clickpulse.operators import wire as wire_ops
 from clickpulse.plans import wire
 from clickpulse.sources.registry import Registry
@@ -169,15 +171,38 @@ def test_message_keys(spark, scratch):
         assert row.msg_key.isna().all()
 
 
-@pytest.mark.parametrize("value", [0, 1, -1, 63, 64, -65, 2**31, 2**62, -(2**62), 2**63 - 1, -(2**63)])
-def test_long_edges_round_trip(spark, value):
-    from clickpulse.functions.avro import encode_long
-    from clickpulse.operators.wire import _read_long
-
-    encoded = spark.range(1).select(F.hex(encode_long(F.lit(value))).alias("h")).first().h
-    raw = bytes.fromhex(encoded)
-    assert len(raw) <= 10
-    assert _read_long(raw, 0) == (value, len(raw))
+def test_long_edges_round_trip():
+    values = np.array([0, 1, -1, 63, 64, -65, 2**31, 2**62, -(2**62), 2**63 - 1, -(2**63)], np.int64)
+    sizes, raw = varints(values)
+    ends = np.cumsum(sizes)
+    assert sizes.max() == 10 and len(raw) == ends[-1]
+    cursor = Cursor(raw, ends - sizes, ends, np.ones(len(values), bool))
+    assert (cursor.longs(np.arange(len(values))) == values).all() and cursor.whole.all() and (cursor.at == ends).all()
+    cut = Cursor(raw, ends - sizes, ends - 1, np.ones(len(values), bool))
+    cut.longs(np.arange(len(values)))
+    assert not cut.whole.any()
+
+
+def test_unions_other_types_and_broken_texts():
+    """Bodies made up for the test, written by hand from the Avro rules."""
+    schema = (("a", ("union", ["null", "string"])), ("b", "boolean"), ("c", "float"), ("d", "bytes"), ("e", ("union", ["long", "double"])))
+    rest = b"\1" + struct.pack("<f", 1.5) + b"\4xy"
+    bodies = {
+        b"\0" + rest + b"\0\x0d": (None, 1.5, -7.0),
+        b"\2\4ok" + rest + b"\2" + struct.pack("<d", 0.25): ("ok", 1.5, 0.25),
+        b"\2\4\xff\xff" + rest + b"\0\0": None,  # not UTF-8
+        b"\4" + rest + b"\0\0": None,  # no such branch
+        b"\2\3ok" + rest + b"\0\0": None,  # a negative length
+        b"\0" + rest + b"\0" + b"\xff" * 9 + b"\2": None,  # over 64 bits
+        b"\0" + rest: None,
+    }
+    values = pa.array([None, *(bytes(5) + body for body in bodies)], pa.binary())
+    ids = np.array([-1] + [4] * len(bodies))
+    columns = {"a": pa.string(), "c": pa.float64(), "e": pa.float64(), "d": pa.string(), "x": pa.int64()}
+    whole, found = decode_bodies(values, ids, {4: schema}, columns)
+    assert whole.tolist() == [False, *(row is not None for row in bodies.values())]
+    rows = list(zip(*(column.to_pylist() for column in found)))
+    assert rows == [(*(row or (None,) * 3), None, None) for row in [None, *bodies.values()]]
 
 
 def test_kafka_reader_reports_a_missing_connector(spark):
