@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -102,14 +102,14 @@ def slot_schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 def mix(sizes: DataFrame, targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """What each slot of the mix takes: ``slot``, ``row``, ``first`` word and ``words``.
 
-    ``sizes`` has ``row`` (a unique long), ``source`` and ``size``;
-    ``targets`` comes from ``source_targets``. Documents are shuffled by a
-    hash of their row number, so reruns agree.
+    ``sizes`` has ``row`` (a unique long), ``source``, ``size`` and ``order``,
+    a hash of the document by which it is shuffled, so that reruns agree
+    however the files are split; ``targets`` comes from ``source_targets``.
     """
     sized = sizes.filter("size > 0").join(
         small(targets.select(F.col("source").alias("_source"), "source_no")), F.col("source").eqNullSafe(F.col("_source"))
     )
-    shuffled = sized.select("row", "source_no", "size", spread("row").alias("order"))
+    shuffled = sized.select("row", "source_no", "size", "order")
     streams = running_total(shuffled, "source_no", ["order", "row"], "size", "start", sizes.count())
     covered = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))
     pieces = streams.withColumn("block", F.explode(covered))
@@ -124,10 +124,16 @@ def mix(sizes: DataFrame, targets: DataFrame, block: int = BLOCK_WORDS) -> DataF
     )
 
 
-def _sized(docs: DataFrame, *columns: str) -> DataFrame:
-    """Documents with a row number of their own and their word count, written once."""
-    numbered = docs.select("doc_id", "source", *columns, count_runs(F.col("text"), SPACE).alias("size"))
-    return materialise(numbered.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+def _sized(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Documents with a row number of their own, their hash and their word count, written once."""
+    measured = docs.select(
+        "doc_id",
+        "source",
+        spread("doc_id", "source", "text").alias("order"),
+        count_runs(F.col("text"), SPACE).alias("size"),
+        *columns,
+    )
+    return materialise(measured.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -155,18 +161,17 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     then the words of the second round. Documents taken nowhere, and those
     without words, are not part of the mix.
     """
-    columns = docs.columns
-    sizes = _sized(docs, *[c for c in columns if c not in ("doc_id", "source")])
+    sizes = _sized(docs, F.struct("*").alias("doc"))
     targets = materialise(source_targets(sizes), "source-targets")
     taken = mix(sizes, targets).groupBy("row").agg(F.sum("words").alias("taken"))
     size, copy = F.col("size"), F.col("copy")
     words = F.least(size, F.col("taken") - copy * size)
     between = f"(?<=[{SPACE}])(?=[^{SPACE}])"
-    trimmed = F.regexp_replace("text", f"^[{SPACE}]+", "")
+    trimmed = F.regexp_replace("doc.text", f"^[{SPACE}]+", "")
     part = F.array_join(F.slice(F.split(trimmed, between), F.lit(1), words.cast("int")), "")
     return (
         sizes.join(taken, "row")
         .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / size) - 1)))
-        .withColumn("text", F.when(words == size, F.col("text")).otherwise(part))
-        .select(*columns)
+        .select(F.col("doc").withField("text", F.when(words == size, F.col("doc.text")).otherwise(part)).alias("doc"))
+        .select("doc.*")
     )

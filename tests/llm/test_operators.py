@@ -97,6 +97,20 @@ def test_mix_meets_targets(spark, docs):
     assert sum(r.target for r in wanted.values()) == pytest.approx(1.5 * sum(r.source_size for r in wanted.values()))
 
 
+def test_a_mix_doesnt_depend_on_how_files_are_split(spark, docs, scratch):
+    # Made up for the test: extra columns that bear the mixer's own names.
+    named = docs.withColumns({"row": F.lit("r"), "order": F.lit("o"), "words": F.lit("w")})
+    named.coalesce(1).write.parquet(os.path.join(scratch, "one"))
+    named.repartition(6).write.parquet(os.path.join(scratch, "six"))
+    found = []
+    for name in ("one", "six"):
+        mixed = mixing.mixed_texts(spark.read.parquet(os.path.join(scratch, name)))
+        assert mixed.columns == named.columns
+        found.append(sorted(mixed.collect(), key=str))
+    assert found[0] == found[1] and {(r["row"], r["order"], r["words"]) for r in found[0]} == {("r", "o", "w")}
+    assert mixing.mixed_texts(named.limit(0)).count() == 0
+
+
 def test_packing_is_gapless_and_ids_match(docs):
     from tokenizers import Tokenizer
 
