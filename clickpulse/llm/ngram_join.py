@@ -10,8 +10,8 @@ overlap is counted in every fragment separately, and the counts are summed.
 A long text is thus spread over tasks, and no task needs whole sets.
 
 Groups of copies don't become all their pairs. Texts with equal sets are
-compared once. Of texts that share an n-gram, each is first compared with
-the one that has the fewest n-grams of its own, mostly their origin. Pairs
+compared once. Each text is first compared with one other: of those it shares
+n-grams with, the one with the fewest of its own, mostly their origin. Pairs
 are listed only across the groups that these links leave apart, and only
 where a link is still possible: n-grams that nobody else has can't overlap,
 and two texts that differ from one origin in their own ways differ from each
@@ -227,41 +227,37 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         ),
         "ngram-fragments",
     )
-    sets = fragments.groupBy("doc_id").agg(F.min("n").alias("n"), F.min("digest").alias("digest"))
-    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    sets = materialise(sets.join(firsts, "digest").select("doc_id", "n", "first"), "ngram-sets")
+    # Both are written first, so that Spark can split their join where one set has very many copies.
+    sets = materialise(fragments.groupBy("doc_id").agg(F.min("n").alias("n"), F.min("digest").alias("digest")), "digests")
+    firsts = materialise(sets.groupBy("digest").agg(F.min("doc_id").alias("first")), "first-copies")
+    sets = sets.join(firsts, "digest")
+    sets = materialise(sets.select("doc_id", "n", "first"), "ngram-sets")
     distinct = sets.filter("doc_id = first").select("doc_id", "n")
 
-    kept = fragments.join(distinct.select("doc_id"), "doc_id", "left_semi")
-    own = (
-        kept.select("doc_id", F.explode("grams").alias("gram"))
-        .groupBy("gram")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-        .filter("doc_id = last")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
-    )
-    bounded = distinct.join(own, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-    shown = materialise(shared.distinct().join(bounded.filter(F.col("common") * 100 >= F.col("n") * percent), "doc_id"), "ngram-postings")
-
-    origin = shown.groupBy("gram").agg(F.min(F.struct((-F.col("common") / F.col("n")).alias("rank"), "doc_id", "n", "common")).alias("o"))
-    room = _can_link(F.least("common", "other"), percent)
+    # Of its first n-grams, an origin shares nearly all; a copy doesn't share its own changes.
+    seen = shared.distinct()
+    shown = seen.groupBy("doc_id").count().join(distinct, "doc_id")
+    shown = shown.select("doc_id", "n", (-F.col("count") / F.col("n")).alias("rank"))
+    shown = materialise(seen.join(shown, "doc_id"), "ngram-postings")
+    origin = shown.groupBy("gram").agg(F.min(F.struct("rank", "doc_id", "n")).alias("o"))
+    likeliest = F.max(F.struct("shared", (-F.col("a")).alias("_a"), "a", "n", "m")).alias("best")
     near = (
-        shown.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("common").alias("other"))
-        .join(origin.select("gram", F.col("o.doc_id").alias("a"), F.col("o.n").alias("n"), F.col("o.common").alias("common")), "gram")
+        shown.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"))
+        .join(materialise(origin.select("gram", F.col("o.doc_id").alias("a"), F.col("o.n").alias("n")), "ngram-origins"), "gram")
         .filter("a <> b")
-        .filter(room)
-        .select("a", "n", "b", "m")
-        .distinct()
+        .filter(_can_link(F.least("n", "m"), percent))
+        .groupBy("a", "n", "b", "m")
+        .agg(F.count("*").alias("shared"))
+        .groupBy("b")
+        .agg(likeliest)
+        .select("best.a", "best.n", "b", "best.m")
     )
-    near = materialise(_overlaps(near, kept), "near-overlaps")
+    near = materialise(_overlaps(near, fragments), "near-overlaps")
     linked = _can_link(F.col("overlap"), percent)
     links = near.filter(linked).select("a", "b")
     groups = materialise(components(links), "near-groups")
-    # Every text's closest origin, and in how many n-grams they differ.
-    apart = (F.col("n") + F.col("m") - 2 * F.col("overlap")).alias("apart")
-    origins = near.groupBy("b").agg(F.max(F.struct("overlap", -F.col("a"), F.col("a").alias("origin"), apart)).alias("o"))
-
+    # The origin that every text was compared with, and in how many n-grams they differ.
+    origins = near.select("b", F.col("a").alias("origin"), (F.col("n") + F.col("m") - 2 * F.col("overlap")).alias("apart"))
     placed = (
         shown.join(groups, F.col("doc_id") == F.col("node"), "left")
         .join(origins, F.col("doc_id") == F.col("b"), "left")
@@ -269,16 +265,31 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             "gram",
             "doc_id",
             "n",
-            "common",
             F.coalesce("component", "doc_id").alias("group"),
-            F.coalesce("o.origin", "doc_id").alias("origin"),
-            F.coalesce("o.apart", F.lit(0)).alias("apart"),
+            F.coalesce("origin", "doc_id").alias("origin"),
+            F.coalesce("apart", F.lit(0)).alias("apart"),
         )
     )
-    apart = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("gram")
-    placed = materialise(placed.join(apart, "gram"), "open-postings")
+    placed = materialise(placed, "placed-postings")
+    open_grams = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("gram")
+    placed = materialise(placed.join(materialise(open_grams, "open-ngrams"), "gram"), "open-postings")
+
+    # N-grams that no other text in question has can't overlap; most texts are in no question by now.
+    asked = placed.select("doc_id", "n").distinct()
+    kept = materialise(fragments.join(asked.select("doc_id"), "doc_id", "left_semi"), "open-fragments")
+    own = (
+        kept.select("doc_id", F.explode("grams").alias("gram"))
+        .groupBy("gram")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .filter("doc_id = last")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    bounded = asked.join(own, "doc_id", "left").select("doc_id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    bounded = materialise(bounded, "common-ngrams")
+    placed = placed.join(bounded, "doc_id").filter(F.col("common") * 100 >= F.col("n") * percent)
     own_ways = F.greatest(F.lit(0), F.col("apart") - F.col("n") + F.col("common"))
-    placed = placed.withColumn("shareable", own_ways)
+    placed = materialise(placed.withColumn("shareable", own_ways), "last-postings")
     # Differences from a common origin that both must have for a link.
     needed = F.col("x.apart") + F.col("y.apart") - (F.col("x.n") + F.col("y.n")) * ((100 - percent) / (100 + percent)) - 1e-6
     possible = (F.col("x.origin") != F.col("y.origin")) | (2 * F.least("x.shareable", "y.shareable") >= needed)
