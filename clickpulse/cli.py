@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.plans import end_to_end, enrichment, quality, serving, sessions, stored, views, wire
+from clickpulse.plans import end_to_end, enrichment, quality, sales, serving, sessions, stored, views, wire
 from clickpulse.session import configure
 from clickpulse.streaming import jobs as streaming, topics
 
-MODULES = (enrichment, serving, stored, quality, wire, end_to_end, views, sessions, streaming, topics)
+MODULES = (enrichment, serving, stored, quality, wire, end_to_end, views, sessions, sales, streaming, topics)
 
 # Builders that return something other than a finished result.
 NOT_JOBS = {"enrichment_stream", "register_views"}

@@ -8,7 +8,7 @@ ones. A key that holds a large part of all rows is so shared by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import hour_of
@@ -52,3 +52,19 @@ def with_latest(
         .join(hours, ["_key", "_hour"])
         .select("_event.*", F.coalesce("_found", "_carried").alias(into))
     )
+
+
+def with_last_before(rows: DataFrame, key: str, time: str, wanted: Column, into: str) -> DataFrame:
+    """Add ``into`` to ``rows``: time and position of the last ``wanted`` row of the same key strictly before.
+
+    Rows are ordered by time, then topic position. As in ``with_latest``, a
+    key's hours are shared by many tasks.
+    """
+    hour = hour_of(time).alias("_hour")
+    marked = rows.select("*", hour, F.when(wanted, F.struct(time, *POSITION)).alias("_mark"))
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = marked.groupBy(key, "_hour").agg(F.max("_mark").alias("_mark"))
+    hours = hours.select(key, "_hour", F.last("_mark", ignorenulls=True).over(earlier).alias("_carried"))
+    inside = Window.partitionBy(key, "_hour").orderBy(time, *POSITION).rowsBetween(Window.unboundedPreceding, -1)
+    found = marked.withColumn("_found", F.last("_mark", ignorenulls=True).over(inside)).join(hours, [key, "_hour"])
+    return found.select(*rows.columns, F.coalesce("_found", "_carried").alias(into))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpulse.plans import enrichment, quality, reference_sql, serving, sessions, stored, wire
+from clickpulse.plans import enrichment, quality, reference_sql, sales, serving, sessions, stored, wire
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -46,6 +46,10 @@ JOBS = {
     "session_funnel": sessions.session_funnel,
     "session_journeys": sessions.session_journeys,
     "purchase_context": sessions.purchase_context,
+    "customer_value_scores": sales.customer_value_scores,
+    "campaign_revenue": sales.campaign_revenue,
+    "spend_by_latency": sales.spend_by_latency,
+    "latency_incidents": sales.latency_incidents,
     "serve_stored_dashboard": stored.serve_stored_dashboard,
     "correct_late_windows": stored.correct_late_windows,
 }
