@@ -8,4 +8,4 @@ retention, and answers the dashboard queries over it. The same DataFrame
 transforms run as batch jobs and under Structured Streaming.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
