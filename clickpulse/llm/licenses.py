@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import ascii_lower, count_runs, materialise, read_documents
 
 THRESHOLD = 0.9
+# Words that may stand between those of a notice: a stretch of this many times its length is searched.
+LOOSENESS = 1.5
 
 # Phrases located word by word, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -60,11 +62,18 @@ def word_order(blocks: DataFrame, templates: dict[str, str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
+def _closest(words: Column, template: Column, reach: Column) -> Column:
+    """The most words of a template that stand within ``reach`` words of each other."""
+    starts = F.filter(F.transform(words, lambda word, i: F.when(F.array_contains(template, word), i)), lambda i: i.isNotNull())
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i + 1, reach), template))))
+
+
 def contained_templates(blocks: DataFrame, templates: dict[str, str], threshold: float = THRESHOLD) -> DataFrame:
     """Join ``blocks`` (with an array ``words``) to every template they contain.
 
     Adds ``label`` and ``containment`` (share of the template's distinct
     words, at least ``threshold``); a row per block and matching template.
+    The words must stand in a stretch little longer than the template.
     """
     order = word_order(blocks, templates)
     rank = {w: i for i, w in enumerate(order)}
@@ -73,10 +82,10 @@ def contained_templates(blocks: DataFrame, templates: dict[str, str], threshold:
         ranked = sorted(set(text.split()), key=rank.get)
         least = ceil(threshold * len(ranked) - 1e-9)
         for at, word in enumerate(ranked[: len(ranked) - least + 1]):
-            rows.append((word, at, ranked, least, label))
-    prefixes = blocks.sparkSession.createDataFrame([], "word string, at int, template array<string>, least int, label string")
+            rows.append((word, at, ranked, least, ceil(len(text.split()) * LOOSENESS), label))
+    prefixes = blocks.sparkSession.createDataFrame([], "word string, at int, template array<string>, least int, reach int, label string")
     if rows:
-        row = [F.struct(F.lit(w).alias("word"), F.lit(a).alias("at"), _strings(t).alias("template"), F.lit(n).alias("least"), F.lit(b).alias("label")) for w, a, t, n, b in rows]
+        row = [F.struct(F.lit(w).alias("word"), F.lit(a).alias("at"), _strings(t).alias("template"), F.lit(n).alias("least"), F.lit(r).alias("reach"), F.lit(b).alias("label")) for w, a, t, n, r, b in rows]
         prefixes = blocks.sparkSession.range(1).select(F.inline(F.array(*row)))
     first_words = _strings(sorted({r[0] for r in rows}))
     known = F.array_intersect(_strings(order), F.col("words"))  # in global order
@@ -87,10 +96,11 @@ def contained_templates(blocks: DataFrame, templates: dict[str, str], threshold:
         .join(F.broadcast(prefixes), "word")  # a constant of the library, a few rows per template
         .filter(F.size("known") >= F.col("least"))
         .filter(F.least("place", "at") + F.least(F.size("known") - F.col("place"), F.size("template") - F.col("at")) >= F.col("least"))
-        .withColumn("common", F.size(F.array_intersect("known", "template")))
+        .filter(F.size(F.array_intersect("known", "template")) >= F.col("least"))
+        .withColumn("common", _closest(F.col("words"), F.col("template"), F.col("reach")))
         .filter(F.col("common") >= F.col("least"))
         .withColumn("containment", F.col("common") / F.size("template"))
-        .drop("known", "place", "word", "at", "template", "least", "common")
+        .drop("known", "place", "word", "at", "template", "least", "reach", "common")
         .distinct()
     )
 

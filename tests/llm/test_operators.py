@@ -202,10 +202,12 @@ def test_wrapped_licence_notices(spark):
         (3, "This Source Code Form is subject to the terms of the Mozilla Public\r\nLicense, v. 2.0. If a copy"),
         (4, "\n".join("redistribution and use in source and binary forms with or without modification are permitted".split())),
         (5, "released under the\n\nmit license"),
+        (6, "Researchers at MIT said the driving license rules were released under pressure."),
+        (7, "This code was released by us under the MIT license."),
     ]
     found = {r.doc_id: r for r in licenses.scan_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [found[i].labels for i in range(1, 6)] == ["mit", "mit", "mpl-2.0", "bsd", ""]
-    assert [found[i].score for i in range(1, 6)] == [1.0, 1.0, 1.0, 1.0, 0.0]
+    assert [found[i].labels for i in range(1, 8)] == ["mit", "mit", "mpl-2.0", "bsd", "", "", "mit"]
+    assert [found[i].score for i in range(1, 8)] == [1.0, 1.0, 1.0, 1.0, 0.0, 0.0, 1.0]
 
 
 def test_language_model_prefers_its_language(docs, spark):
