@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from clickpulse.contracts import CLICKS, PAYMENTS, READINGS
 from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
-from clickpulse.plans.common import job_dir, write_parquet
+from clickpulse.plans.common import job_dir, side_by_side, write_parquet
 from clickpulse.plans.enrichment import ROW_KEY, publish_enriched
 from clickpulse.plans.wire import stage_decoded, typed_rows
 from clickpulse.sources import hourly
@@ -43,9 +44,11 @@ def end_to_end_dashboard(
     decoded = stage_decoded(spark, root, folder)
     inputs = [only_valid(typed_rows(decoded, c), c) for c in (CLICKS, PAYMENTS, READINGS)]
     enriched = write_parquet(enrich(*inputs), os.path.join(folder, "enriched"))
-    publish_enriched(enriched, os.path.join(folder, "enriched_topic"))
     table = os.path.join(folder, "serving")
-    hourly.append_missing(enriched, table, ROW_KEY)
-    for name, panel in dashboard(hourly.read(spark, table, serving.TABLE_SCHEMA), from_ms).items():
-        write_parquet(panel, os.path.join(folder, "panels", name))
+    side_by_side(
+        lambda: hourly.append_missing(enriched, table, ROW_KEY),
+        lambda: publish_enriched(enriched, os.path.join(folder, "enriched_topic")),
+    )
+    found = dashboard(hourly.read(spark, table, serving.TABLE_SCHEMA), from_ms)
+    side_by_side(*(partial(write_parquet, panel, os.path.join(folder, "panels", name)) for name, panel in found.items()))
     return enriched

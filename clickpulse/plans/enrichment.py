@@ -13,7 +13,7 @@ from clickpulse.functions.validation import only_valid
 from clickpulse.operators import panels, serving, windowed
 from clickpulse.operators.enrich import enrich, join_activity, spend_with_latency
 from clickpulse.operators.publish import enriched_json
-from clickpulse.plans.common import job_dir, valid_inputs, valid_rows, write_parquet, write_quarantine
+from clickpulse.plans.common import job_dir, side_by_side, valid_inputs, valid_rows, write_parquet, write_quarantine
 from clickpulse.sources import hourly
 from clickpulse.sources.landed import read_landed
 
@@ -45,10 +45,14 @@ def enrich_events(spark: SparkSession, root: str, out: str | None = None) -> Dat
     the landed topics have moved on. Returns the rows of this run.
     """
     folder = job_dir(spark, "enrich_events", out, root)
-    write_quarantine(spark, root, os.path.join(folder, "quarantine"))
-    enriched = write_parquet(enriched_from_logs(spark, root), os.path.join(folder, "enriched"))
-    hourly.append_missing(enriched, os.path.join(folder, "serving"), ROW_KEY)
-    publish_enriched(enriched, os.path.join(folder, "enriched_topic"))
+    enriched, _ = side_by_side(
+        lambda: write_parquet(enriched_from_logs(spark, root), os.path.join(folder, "enriched")),
+        lambda: write_quarantine(spark, root, os.path.join(folder, "quarantine")),
+    )
+    side_by_side(
+        lambda: hourly.append_missing(enriched, os.path.join(folder, "serving"), ROW_KEY),
+        lambda: publish_enriched(enriched, os.path.join(folder, "enriched_topic")),
+    )
     return enriched
 
 

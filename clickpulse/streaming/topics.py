@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from clickpulse.operators import panels, serving
 from clickpulse.operators.enrich import enrich
 from clickpulse.operators.publish import enriched_message
 from clickpulse.operators.wire import decode_topic
-from clickpulse.plans.common import job_dir, write_parquet
+from clickpulse.plans.common import job_dir, side_by_side, write_parquet
 from clickpulse.plans.enrichment import ROW_KEY
 from clickpulse.plans.serving import load_new_messages, merge_serving, newest_in_table
 from clickpulse.plans.stored import late_corrections, replace_rows
@@ -210,10 +210,12 @@ def _refresh(spark: SparkSession, lookback_ms: int) -> Callable[[str, str, int],
         if not any(hour is not None for hour in hourly.current(spark, table).parts):
             return
         from_ms, found = current_panels(spark, table, os.path.join(folder, "totals"), lookback_ms)
-        entries = []
-        for name, panel in found.items():
+
+        def store(name: str, panel: DataFrame) -> tuple:
             stored = write_parquet(panel, os.path.join(folder, "panels", name))
-            entries.append((from_ms + int(lookback_ms), from_ms, name, stored.count()))
+            return from_ms + int(lookback_ms), from_ms, name, stored.count()
+
+        entries = side_by_side(*(partial(store, *named) for named in found.items()))
         log = spark.createDataFrame(entries, REFRESH_SCHEMA.rpartition(",")[0])
         write_batch(log.coalesce(1), os.path.join(folder, "refresh_log"), batch_id)
 
