@@ -217,3 +217,22 @@ def test_language_model_prefers_its_language(docs, spark):
     scores = {r.doc_id: r for r in language_model.score_texts(both, F.col("doc_id") >= 100).collect()}
     assert len(scores) == 67 and scores[102].n_tokens == 1
     assert scores[100].bits_per_byte < scores[101].bits_per_byte
+
+
+def test_every_word_fills_the_counts_and_the_mixer(spark):
+    # Words made up for the test.
+    words = [f"{a}{b}{c}".encode() for a in "bdfgk" for b in ("an", "el", "or", "ist") for c in ("", "en", "isch", "um")]
+    table = spark.createDataFrame([(bytearray(w), 1 + len(w)) for w in words] + [(bytearray(b"unlearned"), 0)], "word binary, count long")
+    mixer = language_model.train_mixer(table.repartition(3))
+    owners, events = language_model.byte_events(words)
+    weight = np.log1p([1 + len(w) for w in words])[owners]
+    assert np.isclose(mixer.counts.sum(), weight.sum() * 8 * language_model.CONTEXTS)
+    # The same steps over all words at once.
+    once, at = np.unique(events, return_inverse=True)
+    every = once, np.bincount(at), np.bincount(at, weight)
+    whole = language_model.ContextMixer(mixer.counts)
+    for _ in range(language_model.CORRECTIONS):
+        whole.correct(whole.slopes(*every))
+    whole.refine(whole.outcomes(*every))
+    assert np.allclose(mixer.weights, whole.weights, atol=1e-3) and np.abs(whole.weights - 0.4).max() > 0.5
+    assert np.allclose(mixer.refined, whole.refined, atol=1e-3)
