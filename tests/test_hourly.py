@@ -73,7 +73,7 @@ def test_small_writes_are_gathered(spark, scratch, monkeypatch):
 def copied(root, folder, names):
     os.makedirs(folder)
     for name in names:
-        shutil.copy(os.path.join(root, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(root, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 

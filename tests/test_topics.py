@@ -86,7 +86,8 @@ def test_a_schema_registered_between_batches_is_used(spark, scratch):
 
 def test_messages_written_twice_count_once(spark, scratch):
     root, folder = data_dir("sf0.001"), os.path.join(scratch, "data")
-    shutil.copytree(root, folder, ignore=lambda _, names: [n for n in names if n != "schema_registry.parquet"])
+    os.makedirs(folder)
+    shutil.copyfile(os.path.join(root, "schema_registry.parquet"), os.path.join(folder, "schema_registry.parquet"))
     put(folder, "topic_records", table(root, "topic_records"), "a")
     put(folder, "enriched_messages", table(root, "enriched_messages"), "a")
     batch = serving_jobs.append_serving_table(spark, root, out=scratch)
