@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, exact_dedup, langid, language_model, licenses, line_dedup, mixing, ngram_join, packing, topk
+from clickpulse.llm import chat, common, exact_dedup, langid, language_model, licenses, line_dedup, mixing, ngram_join, packing, topk
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 
@@ -171,6 +171,29 @@ def test_near_copies_as_by_brute_force(docs):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_only_one_of_equal_texts_is_compared(spark, monkeypatch):
+    rng, stored = random.Random(7), {}
+    text = sentences(rng, 200)
+    rows = [(i, text) for i in range(30)] + [(30, text + " more")] + [(i, sentences(rng, 100)) for i in range(31, 40)]
+
+    def store(df, name):
+        stored[name] = common.materialise(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(ngram_join, "materialise", store)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 0 if i <= 30 else i for i in range(40)}
+    compared = {r.doc_id for r in stored["ngram-fragments"].select("doc_id").collect()}
+    assert {0, 30} <= compared and len(compared) < 10
+
+
+def test_filter_by_ids_keeps_all_of_them_and_few_others(spark):
+    ids = spark.range(0, 30_000, 3)
+    left = {r.id for r in spark.range(-1, 30_000).filter(common.mostly_in(ids)("id")).collect()}
+    assert left >= set(range(0, 30_000, 3)) and len(left) < 12_000
+    assert spark.range(9).filter(common.mostly_in(ids.limit(0))("id")).count() == 0
+
+
 def test_exact_copies_across_two_runs(spark, docs, scratch):
     path, state = os.path.join(scratch, "docs"), os.path.join(scratch, "state")
     docs.filter("doc_id < 50").write.parquet(path)
