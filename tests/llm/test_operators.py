@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +189,35 @@ def test_only_one_of_equal_texts_is_compared(spark, monkeypatch):
     assert {0, 30} <= compared and len(compared) < 10
 
 
+def test_hashing_takes_little_memory():
+    rng = random.Random(8)
+    batch = pd.DataFrame({"doc_id": range(1500), "text": [sentences(rng, 600) for _ in range(1500)]})
+    tracemalloc.start()
+    try:
+        for _ in ngram_join._posted(4, 85, 4)(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_texts_with_only_a_passage_in_common_are_not_compared(spark, monkeypatch):
+    rng, stored = random.Random(9), []
+    parts = [sentences(rng, 60) for _ in range(40)]
+    rows = [(i, " ".join(rng.sample(parts, 10))) for i in range(60)]
+
+    def store(df, name):
+        table = common.materialise(df, name)
+        if name == "pairs":
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(ngram_join, "materialise", store)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(60)}
+    assert stored[1] < 100
+
+
 def test_filter_by_ids_keeps_all_of_them_and_few_others(spark):
     ids = spark.range(0, 30_000, 3)
     left = {r.id for r in spark.range(-1, 30_000).filter(common.mostly_in(ids)("id")).collect()}
