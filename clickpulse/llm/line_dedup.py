@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import materialise, read_documents
+from clickpulse.llm.common import discard, materialise, read_documents
 from clickpulse.llm.components import components
 
 # Words that a removed passage has at least.
@@ -94,13 +94,16 @@ def _near_copies(pairs: DataFrame, found: DataFrame, sizes: DataFrame, copy_shar
     held = materialise(alike.join(found.select(*_KEY, "hash", "words"), _KEY), "alike-chunks")
     kept = found.join(held.select(F.col("keeper").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("keeper"), "hash").distinct()
     common = F.col("common")
+    kept = materialise(kept, "alike-keepers")
     near = (
-        held.join(materialise(kept, "alike-keepers"), ["keeper", "hash"])
+        held.join(kept, ["keeper", "hash"])
         .groupBy(*_KEY, "keeper", "all_words", "keeper_words")
         .agg(F.sum("words").alias("common"))
         .filter(common >= (F.col("all_words") + F.col("keeper_words") - common) * copy_share)
     )
-    return components(near.select(F.col("doc_id").alias("a"), F.col("keeper").alias("b")))
+    groups = components(near.select(F.col("doc_id").alias("a"), F.col("keeper").alias("b")))
+    discard(held, kept)
+    return groups
 
 
 def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share: float = COPY_SHARE) -> DataFrame:
@@ -125,8 +128,10 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         "shared-hashes",
     )
     found = materialise(pieces.join(shared, "hash"), "shared-chunks")
+    discard(shared)
     again = F.col("doc_id") != F.col("keeper")
     sizes = materialise(pieces.groupBy(*_KEY).agg(F.sum("words").alias("all_words")), "chunked-sizes")
+    discard(pieces)
     pairs = found.filter(again).groupBy(*_KEY, "keeper").agg(F.sum("words").alias("repeated"))
     enough = F.sum("repeated").over(W.partitionBy(*_KEY)) >= least / 4
     pairs = materialise(pairs.withColumn("enough", enough).filter("enough").select(*_KEY, "keeper", "repeated"), "shared-pairs")
@@ -140,20 +145,32 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         .select(*_KEY, "keeper")
     )
     copied = materialise(found.filter(again).join(partly, [*_KEY, "keeper"]).select(*found.columns), "copied-chunks")
-    kept = found.filter(~again).join(copied.select("hash").distinct(), "hash")
-    hit = F.struct("k", "hash", "keeper")
-    found = copied.unionByName(kept).groupBy(*_KEY).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-    chunked = texts.join(found, _KEY).select(*_KEY, "hits", line_chunks(F.col("text")).alias("chunks"))
+    discard(sizes, pairs, groups)
+    kept = found.filter(~again).join(copied.select("hash").distinct(), "hash").withColumns({"opens": F.lit(True), "closes": F.lit(True)})
+    # A match is extended only where its neighbour isn't one, so only there the text around it is needed.
+    inside = W.partitionBy(*_KEY).orderBy("k")
+    before, after = F.coalesce(F.lag("k").over(inside), F.lit(-2)), F.coalesce(F.lead("k").over(inside), F.lit(-2))
+    # Documents that come twice have every chunk twice; each of these may begin or end a match.
+    opens = (before != F.col("k") - 1) | (after == F.col("k"))
+    closes = (after != F.col("k") + 1) | (before == F.col("k"))
+    hit = F.struct("k", "hash", "keeper", "opens", "closes")
+    hits = copied.withColumns({"opens": opens, "closes": closes}).unionByName(kept)
+    hits = materialise(hits.groupBy(*_KEY).agg(F.sort_array(F.collect_list(hit)).alias("hits")), "chunk-hits")
+    discard(found, copied)
+    chunked = texts.join(hits, _KEY).select(*_KEY, "hits", line_chunks(F.col("text")).alias("chunks"))
     candidates = materialise(
         chunked.select(*_KEY, "chunks", F.explode("hits").alias("hit")).select(
             *_KEY,
-            "hit.*",
+            "hit.k",
+            "hit.hash",
+            "hit.keeper",
             F.get("chunks", F.col("hit.k")).alias("text"),
-            F.substr(F.reverse(F.get("chunks", F.col("hit.k") - 1)), F.lit(1), F.lit(255)).alias("before"),
-            F.substr(F.get("chunks", F.col("hit.k") + 1), F.lit(1), F.lit(255)).alias("after"),
+            F.when(F.col("hit.opens"), F.substr(F.reverse(F.get("chunks", F.col("hit.k") - 1)), F.lit(1), F.lit(255))).alias("before"),
+            F.when(F.col("hit.closes"), F.substr(F.get("chunks", F.col("hit.k") + 1), F.lit(1), F.lit(255))).alias("after"),
         ),
         "repeated-chunks",
     )
+    discard(hits)
     originals = materialise(
         candidates.filter("doc_id = keeper")
         .groupBy("hash")
@@ -177,11 +194,10 @@ def repeated_passages(texts: DataFrame, least: int = PASSAGE_WORDS, copy_share:
         .withColumn("words", F.col("words") + _words(F.col("from.left")) + _words(F.col("to.right")) - 2)
     )
     span = F.struct(F.col("from.k").alias("first"), F.col("to.k").alias("last"), F.length("from.left").alias("left"), F.length("to.right").alias("right"))
-    return (
-        spans.filter(F.col("words") >= least)
-        .groupBy(*_KEY)
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    )
+    spans = spans.filter(F.col("words") >= least).groupBy(*_KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    spans = materialise(spans, "passages")
+    discard(candidates, originals)
+    return spans
 
 
 def _without(parts: Column) -> Column:

@@ -218,6 +218,21 @@ def test_texts_with_only_a_passage_in_common_are_not_compared(spark, monkeypatch
     assert stored[1] < 100
 
 
+def test_passages_leave_only_what_the_result_reads(spark, monkeypatch):
+    rng, stored = random.Random(10), {}
+    passage = sentences(rng, 70)
+    rows = [(i, f"{sentences(rng, 150)} {passage} {sentences(rng, 150)}") for i in range(4)]
+
+    def store(df, name):
+        stored[name] = common.materialise(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(line_dedup, "materialise", store)
+    cleaned = line_dedup.remove_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = {name for name, table in stored.items() if table in common._folders}
+    assert left == {"passages"} and sum(len(r.text.split()) < 320 for r in cleaned.collect()) == 3
+
+
 def test_filter_by_ids_keeps_all_of_them_and_few_others(spark):
     ids = spark.range(0, 30_000, 3)
     left = {r.id for r in spark.range(-1, 30_000).filter(common.mostly_in(ids)("id")).collect()}
