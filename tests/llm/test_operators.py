@@ -189,6 +189,29 @@ def test_only_one_of_equal_texts_is_compared(spark, monkeypatch):
     assert {0, 30} <= compared and len(compared) < 10
 
 
+def test_few_rows_are_shuffled_to_drop_the_few_others(spark, monkeypatch):
+    rows = spark.range(3000).withColumnRenamed("id", "doc_id")
+    table, maps = rows.unionByName(rows.filter("doc_id < 5")), []
+
+    def mapped(ids):
+        maps.append(common.mostly_in(ids))
+        return maps[-1]
+
+    monkeypatch.setattr(ngram_join, "mostly_in", mapped)
+    left = ngram_join._only(table, rows.filter("doc_id % 100 <> 1"))
+    assert sorted(r.doc_id for r in left.collect()) == sorted([i for i in range(3000) if i % 100 != 1] + [0, 2, 3, 4])
+    (doubtful,) = maps
+    assert 30 <= table.filter(doubtful("doc_id")).count() < 600
+
+
+def test_rows_that_come_twice_are_grouped_once(spark):
+    rng = random.Random(11)
+    text = sentences(rng, 200)
+    rows = [(0, text), (1, text + " more"), (2, text), (3, None), (4, ""), *((i, sentences(rng, 100)) for i in range(5, 20))]
+    found = [(r.doc_id, r.component_id) for r in ngram_join.similar_groups(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()]
+    assert sorted(found) == sorted([(i, 0 if i < 3 else i) for i in range(20)] * 2)
+
+
 def test_hashing_takes_little_memory():
     rng = random.Random(8)
     batch = pd.DataFrame({"doc_id": range(1500), "text": [sentences(rng, 600) for _ in range(1500)]})
