Exact dedup: shuffle only texts that have copies

Symptom: Finding exact copies shuffled more data than it read, mostly texts that occur once.
Evidence: The join of documents with their text groups carried every text: 121 of 139 MB shuffled for 51,282 documents.
Fix: Documents without copies are joined by digest alone. For the others, Spark's Bloom filter of bounded size drops texts without copies before the shuffle; copies are still compared byte by byte.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 256 -> 288 s, shuffle 0.87 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 2.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 136 -> 101 MB; at 6 GB of input CPU 646 -> 633 s, shuffle 8.72 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 14.02 -> 20.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 244 -> 255 s, shuffle 0.28 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.65 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,26 @@ _STATE_CONF = {
 }
 
 
+# Lets a join drop rows without a match before their shuffle, by a Bloom filter of bounded size, for tables of any size.
+_EARLY_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
+
+@contextmanager
+def _filtered_early(spark: SparkSession) -> Iterator[None]:
+    before = {k: spark.conf.get(k) for k in _EARLY_FILTER}
+    for key, value in _EARLY_FILTER.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _digested(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return docs.select(
@@ -94,23 +116,22 @@ def exact_duplicates(spark: SparkSession, path: str, state: str | None = None) -
     stays. Texts of equal digest but different bytes would all stay.
     """
     state = state or workspace(spark, "llm", f"text-groups-{uuid.uuid4().hex}")
-    groups = update_text_groups(spark, path, state)
-    copied = F.col("copies") > 1
-    found = materialise(
-        _digested(spark.read.parquet(path))
-        .join(groups, "digest")
-        .select("doc_id", "digest", "copies", "kept", (F.col("row") == F.col("kept")).alias("stays"), F.when(copied, F.col("text")).alias("text")),
-        "text-hits",
-    )
+    groups = materialise(update_text_groups(spark, path, state), "text-groups")
+    documents = _digested(spark.read.parquet(path))
     result = ["doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
-    unique = found.filter(~copied).select(
+    # Only texts that have copies are shuffled.
+    unique = documents.join(groups.filter("copies = 1"), "digest").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )
-    stays = found.filter(copied & F.col("stays")).select("digest", F.col("text").alias("kept_text"))
+    with _filtered_early(spark):
+        found = materialise(
+            documents.join(groups.filter("copies > 1"), "digest").select("doc_id", "digest", "copies", "kept", (F.col("row") == F.col("kept")).alias("stays"), "text"),
+            "text-hits",
+        )
+    stays = found.filter("stays").select("digest", F.col("text").alias("kept_text"))
     same = F.col("text") == F.col("kept_text")
     copies = (
-        found.filter(copied)
-        .join(stays, "digest")
+        found.join(stays, "digest")
         .select(
             "doc_id",
             F.when(same, F.col("kept.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),

@@ -277,6 +277,23 @@ def test_exact_copies_across_two_runs(spark, docs, scratch):
     assert hashlib.sha256(b"").hexdigest() in {r.text_sha256 for r in exact_dedup.exact_duplicates(spark, path, state).collect()}
 
 
+def test_only_texts_with_copies_are_shuffled(spark, scratch, monkeypatch):
+    path, plans, stored = os.path.join(scratch, "some-copies"), {}, {}
+    rows = [(i, f"text {i}") for i in range(300)] + [(300, "text 7"), (301, None), (302, ""), (9, "text 9"), (None, "text 8")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+
+    def store(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        stored[name] = common.materialise(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(exact_dedup, "materialise", store)
+    found = exact_dedup.exact_duplicates(spark, path).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 301
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found if r.group_size > 1} == {(7, 300, 2), (300, 300, 2), (301, 302, 2), (302, 302, 2), (9, 9, 2), (8, 8, 2), (None, 8, 2)}
+    assert stored["text-hits"].count() == 8 and "might_contain" in plans["text-hits"]
+
+
 def test_licence_phrases_and_templates(spark):
     rows = [(1, "x y\nReleased under the MIT license!\nAll  rights, reserved. CC-BY"), (2, None), (3, "the license of mit"), (4, "Licensed under CC BY-NC 4.0.")]
     found = {r.doc_id: r for r in licenses.scan_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
